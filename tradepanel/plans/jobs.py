@@ -7,10 +7,16 @@ reuse).  Parameters default to the values the analysis uses.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tradepanel.operators import clean, explore, forecast
+from tradepanel.operators import clean, explore, forecast, ingest
+from tradepanel.operators.ingest import IngestPlan, plan_update
+from tradepanel.plans import ingest as ingest_runs
 from tradepanel.plans.panel import materialize
+from tradepanel.session import scratch_path
+from tradepanel.sources import payloads
 from tradepanel.sources import store as store_io
 from tradepanel.sources.store import PriceStore
 
@@ -199,3 +205,72 @@ def backtest_five_items(spark: SparkSession, root: str) -> DataFrame:
     sampled = materialize(explore.sample_items(_panel(spark, root)))
     _pairs, mape = forecast.backtest(sampled)
     return mape
+
+
+# -- ingest ------------------------------------------------------------------
+RUN_TIME = datetime(2022, 8, 1, 23, 0, tzinfo=timezone.utc)  # run time of the landed batch
+
+
+def _plan(spark: SparkSession, root: str, as_of: datetime = RUN_TIME) -> IngestPlan:
+    s = _store(spark, root)
+    return plan_update(s.prices(), s.blacklist(), s.snapshots(), as_of)
+
+
+def hour_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.hour_calendar(_store(spark, root).snapshots())
+
+
+def stored_hours(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.stored_hours(_store(spark, root).prices())
+
+
+def missing_hours(spark: SparkSession, root: str, as_of: datetime = RUN_TIME) -> DataFrame:
+    return _plan(spark, root, as_of).work_hours
+
+
+def classify_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.classify_payloads(_store(spark, root).snapshots())
+
+
+def parse_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.parse_snapshots(_store(spark, root).snapshots())
+
+
+def drop_incomplete_quotes(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.drop_incomplete_quotes(payloads.parse_snapshots(_store(spark, root).snapshots()))
+
+
+def parse_item_mapping(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.parse_item_mapping(_store(spark, root).mapping_pages()).select("id", "name")
+
+
+def update_prices(spark: SparkSession, root: str, as_of: datetime = RUN_TIME) -> DataFrame:
+    """The rows an update at ``as_of`` appends (planned, not written)."""
+    return _plan(spark, root, as_of).new_rows
+
+
+def blacklist_empty_hours(spark: SparkSession, root: str, as_of: datetime = RUN_TIME) -> DataFrame:
+    return _plan(spark, root, as_of).blacklist_hours()
+
+
+def failed_fetch_hours(spark: SparkSession, root: str, as_of: datetime = RUN_TIME) -> DataFrame:
+    return _plan(spark, root, as_of).failed_hours()
+
+
+def ingest_summary(spark: SparkSession, root: str, as_of: datetime = RUN_TIME) -> DataFrame:
+    return _plan(spark, root, as_of).summary()
+
+
+def union_batches(spark: SparkSession, root: str, as_of: datetime = RUN_TIME) -> DataFrame:
+    return ingest.union_batches(_store(spark, root).prices(), _plan(spark, root, as_of).new_rows)
+
+
+def bootstrap_store(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Create a new store from the landed catalogue pages and payloads; return its items.
+
+    ``target`` defaults to a new folder under the shared checkpoint folder.
+    """
+    s = _store(spark, root)
+    target = target or scratch_path(spark, "store")
+    created = ingest_runs.bootstrap_store(spark, target, s.mapping_pages(), s.snapshots())
+    return created.catalogue()
