@@ -11,10 +11,10 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradepanel.operators import clean, explore, forecast, ingest
+from tradepanel.operators import clean, cluster, explore, forecast, ingest
 from tradepanel.operators.ingest import IngestPlan, plan_update
 from tradepanel.plans import ingest as ingest_runs
-from tradepanel.plans.panel import materialize
+from tradepanel.session import materialize
 from tradepanel.session import scratch_path
 from tradepanel.sources import payloads
 from tradepanel.sources import store as store_io
@@ -274,3 +274,47 @@ def bootstrap_store(spark: SparkSession, root: str, target: str | None = None) -
     target = target or scratch_path(spark, "store")
     created = ingest_runs.bootstrap_store(spark, target, s.mapping_pages(), s.snapshots())
     return created.catalogue()
+
+
+# -- clustering ----------------------------------------------------------------
+TARGET_ITEM = 9  # item whose look-alikes are searched
+
+
+def _series(spark: SparkSession, root: str) -> DataFrame:
+    """Scaled six-hourly series, one row per item, checkpointed for the DTW rounds."""
+    return materialize(cluster.spread(cluster.series_arrays(explore.standardize(_panel(spark, root)))))
+
+
+def series_arrays(spark: SparkSession, root: str) -> DataFrame:
+    return cluster.series_arrays(explore.standardize(_panel(spark, root)))
+
+
+def dtw_distance_to_item(spark: SparkSession, root: str, item_id: int = TARGET_ITEM) -> DataFrame:
+    return cluster.dtw_distance_to_item(_series(spark, root), item_id)
+
+
+def dtw_assign(spark: SparkSession, root: str) -> DataFrame:
+    return cluster.dtw_assign(_series(spark, root))
+
+
+def dba_centroids(spark: SparkSession, root: str) -> DataFrame:
+    return cluster.dba_centroids(_series(spark, root))
+
+
+def dtw_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    return cluster.dtw_kmeans(_series(spark, root))
+
+
+def cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
+    return cluster.cluster_sizes(cluster.dtw_assign(_series(spark, root)))
+
+
+def sample_per_cluster(spark: SparkSession, root: str) -> DataFrame:
+    return cluster.sample_per_cluster(cluster.dtw_assign(_series(spark, root)))
+
+
+def cluster_series(spark: SparkSession, root: str) -> DataFrame:
+    scaled = materialize(explore.standardize(_panel(spark, root)))
+    series = materialize(cluster.spread(cluster.series_arrays(scaled)))
+    sampled = cluster.sample_per_cluster(cluster.dtw_assign(series))
+    return cluster.cluster_series(scaled, sampled)

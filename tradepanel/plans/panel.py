@@ -8,20 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tradepanel.operators import clean, explore
-from tradepanel.session import checkpoint_root
+from tradepanel.session import materialize
 from tradepanel.sources.store import PriceStore
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the files.
-
-    Cuts the lineage, so later stages and lost executors re-read the written
-    result instead of recomputing the whole cleaning chain.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 class PricePanel:
     """Serving view of the flagship panel.
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC session clock (timestamps are instants) and
 # adaptive execution, which coalesces small shuffles, splits skewed partitions
@@ -57,3 +58,35 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused location under the checkpoint folder for a written table."""
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the files.
+
+    Cuts the lineage, so later stages and lost executors re-read the written
+    result instead of recomputing everything upstream.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Operators that run Python in tasks (``mapInPandas``) call this; it does
+    what ``--py-files`` does at submit time, so a cluster whose executors
+    lack the package still runs them.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="tradepanel-py-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "tradepanel"), "zip", root_dir=os.path.dirname(package_dir), base_dir="tradepanel"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
