@@ -155,3 +155,9 @@ PREPROCESS_SQL = resample_sql(6)
 
 # The six-hourly panel as a CTE named ``panel`` for the analysis queries.
 PANEL_CTE = _LOAD + "," + _ZSCORE + "," + _REMOVE + "," + _GRID + "," + _FILL + "," + _resample("fm", 6) + ", panel AS (SELECT * FROM rs)"
+
+
+def panel_ctes_over(source: str, n_hours: int = 6) -> str:
+    """The cleaning CTE chain (ending in ``rs``) reading quotes from ``source`` instead of ``prices``."""
+    first = _LOAD.replace("q AS (SELECT DISTINCT * FROM prices)", f"q AS (SELECT DISTINCT * FROM {source})")
+    return ",".join([first, _ZSCORE, _REMOVE, _GRID, _FILL, _resample("fm", n_hours)])

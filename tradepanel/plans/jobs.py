@@ -19,6 +19,7 @@ from tradepanel.session import scratch_path
 from tradepanel.sources import payloads
 from tradepanel.sources import store as store_io
 from tradepanel.sources.store import PriceStore
+from tradepanel.streaming.snapshot_stream import SnapshotStream, read_snapshot_stream
 
 SERVING_START = "2022-03-01T00:00:00+00:00"  # time window the serving example asks for
 SERVING_END = "2022-03-31T18:00:00+00:00"
@@ -318,3 +319,17 @@ def cluster_series(spark: SparkSession, root: str) -> DataFrame:
     series = materialize(cluster.spread(cluster.series_arrays(scaled)))
     sampled = cluster.sample_per_cluster(cluster.dtw_assign(series))
     return cluster.cluster_series(scaled, sampled)
+
+
+# -- streaming -------------------------------------------------------------------
+def stream_ingest_snapshots(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    """Drain the landed payloads through the streaming ingest; return the upserted quotes.
+
+    The payload log and stream checkpoint live under ``state_root`` (default:
+    a new folder under the shared checkpoint folder); the store is only read.
+    """
+    state_root = state_root or scratch_path(spark, "stream")
+    stream = SnapshotStream(_store(spark, root), state_root, RUN_TIME)
+    query = stream.start(read_snapshot_stream(spark, _store(spark, root).path("snapshots")))
+    query.awaitTermination()
+    return stream.quotes()
