@@ -59,22 +59,30 @@ def dtw_distance(x: np.ndarray, y: np.ndarray) -> float:
     return float(dtw_distances([np.asarray(x, dtype=np.float64)], y)[0])
 
 
-def cost_matrix(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """The full accumulated-cost matrix D of shape (n + 1, m + 1)."""
-    x = np.asarray(x, dtype=np.float64)
-    y = np.asarray(y, dtype=np.float64)
+def _diagonals(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Accumulated costs stored by anti-diagonal: ``A[i + j, i] = D[i, j]``.
+
+    Each diagonal is one contiguous row, so every step is a slice, not a gather.
+    """
     n, m = len(x), len(y)
-    d = np.full((n + 1, m + 1), np.inf)
-    d[0, 0] = 0.0
+    a = np.full((n + m + 1, n + 1), np.inf)
+    a[0, 0] = 0.0
     for k in range(2, n + m + 1):
         lo, hi = max(1, k - m), min(n, k - 1)
         if lo > hi:
             continue
-        i = np.arange(lo, hi + 1)
-        j = k - i
-        best = np.minimum(np.minimum(d[i - 1, j], d[i, j - 1]), d[i - 1, j - 1])
-        d[i, j] = (x[i - 1] - y[j - 1]) ** 2 + best
-    return d
+        best = np.minimum(np.minimum(a[k - 1, lo - 1 : hi], a[k - 1, lo : hi + 1]), a[k - 2, lo - 1 : hi])
+        a[k, lo : hi + 1] = (x[lo - 1 : hi] - y[k - hi - 1 : k - lo][::-1]) ** 2 + best
+    return a
+
+
+def cost_matrix(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The full accumulated-cost matrix D of shape (n + 1, m + 1)."""
+    x = np.asarray(x, dtype=np.float64)
+    y = np.asarray(y, dtype=np.float64)
+    a = _diagonals(x, y)
+    i, j = np.meshgrid(np.arange(len(x) + 1), np.arange(len(y) + 1), indexing="ij")
+    return a[i + j, i]
 
 
 def warping_path(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int]]:
@@ -83,10 +91,12 @@ def warping_path(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int]]:
     Traced back from the last cell; on ties the diagonal step is preferred,
     then the step in x, then the step in y.
     """
-    d = cost_matrix(x, y)
+    x = np.asarray(x, dtype=np.float64)
+    y = np.asarray(y, dtype=np.float64)
     i, j = len(x), len(y)
     if i == 0 or j == 0:
         return []
+    a = _diagonals(x, y)
     path = [(i - 1, j - 1)]
     while (i, j) != (1, 1):
         if i == 1:
@@ -94,7 +104,8 @@ def warping_path(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int]]:
         elif j == 1:
             i -= 1
         else:
-            diag, up, left = d[i - 1, j - 1], d[i - 1, j], d[i, j - 1]
+            k = i + j
+            diag, up, left = a[k - 2, i - 1], a[k - 1, i - 1], a[k - 1, i]
             if diag <= up and diag <= left:
                 i, j = i - 1, j - 1
             elif up <= left:

@@ -13,6 +13,8 @@ de-duplication, before anything is keyed on the item alone.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,11 +127,9 @@ def load_price_data(
     before this: both thresholds depend on every stored row.
     """
     quotes = distinct_quotes(prices)
-    liquid = (
-        quotes.withColumn("_turnover", _turnover_over_item())
-        .withColumn("_n_rows", F.count(F.lit(1)).over(by_item()))
-        .where(F.col("_turnover") > F.lit(float(threshold)))
-    )
+    liquid = quotes.select(
+        "*", _turnover_over_item().alias("_turnover"), F.count(F.lit(1)).over(by_item()).alias("_n_rows")
+    ).where(F.col("_turnover") > F.lit(float(threshold)))
     covered = liquid.where(F.col("_n_rows") >= coverage_threshold(liquid, share)).select(*quotes.columns)
     named = attach_names(covered, catalogue)
     return price_measures(named).select(*PANEL_COLUMNS)
@@ -175,28 +175,66 @@ def remove_outliers(panel: DataFrame, z: float = OUTLIER_Z) -> DataFrame:
     return scored.where(~F.coalesce(F.col("zscore") > F.lit(float(z)), F.lit(False))).select(*panel.columns)
 
 
+def observed_hours(panel: DataFrame) -> tuple[Column, Column]:
+    """Sorted observed hours of the panel and an hour -> position lookup, as scalar subqueries.
+
+    ``hours`` is the sorted array of distinct hours (epoch seconds).
+    ``position`` has one entry per whole hour from the first observed hour
+    to the last: the index in ``hours`` of the latest observed hour at or
+    before it.  It is built from ``hours`` alone with array functions, so a
+    row finds its position with one array access instead of a join.  Both
+    arrays are bounded by the length of the history in hours.
+    """
+    epoch = M.epoch_seconds("datetime")
+    checked = F.assert_true(epoch % M.SECONDS_PER_HOUR == 0, "datetime must be a whole hour")
+    sorted_hours = panel.select(F.sort_array(F.collect_set(F.when(checked.isNull(), epoch))).alias("h"))
+    h = F.col("h")
+
+    def run_length(hour: Column, k: Column) -> Column:
+        following = F.coalesce(F.try_element_at(h, k + 2), hour + F.lit(M.SECONDS_PER_HOUR))
+        return F.array_repeat(k, ((following - hour) / F.lit(M.SECONDS_PER_HOUR)).cast("int"))
+
+    both = sorted_hours.select(
+        F.struct(h.alias("hours"), F.flatten(F.transform(h, run_length)).alias("position")).alias("s")
+    ).scalar()
+    return both["hours"], both["position"]
+
+
 def dense_grid(panel: DataFrame) -> DataFrame:
     """Every item of the panel at every hour the panel observes.
 
-    Hours are the panel's own distinct hours, not the calendar; their sorted
-    set is one scalar subquery whose size is bounded by the history span in
-    hours, so each item row explodes into that many grid rows without a cross
-    join.  The panel's rows are matched back on (item, hour); gaps get null
-    measures.
+    Hours are the panel's own distinct hours, not the calendar.  The grid is
+    generated inside each item's partition: every row emits itself and the
+    observed hours up to the item's next row (the item's first row also
+    emits the hours before it, its last row those after it), sliced out of
+    the sorted hour array.  No cross join, no join back and no shuffle
+    beyond the one on the item key.  Gap rows have null measures.
     """
-    hours = panel.select(F.sort_array(F.collect_set("datetime")).alias("hours")).scalar()
-    items = panel.select("item_id", "name").dropDuplicates(["item_id", "name"])
-    skeleton = items.select("item_id", "name", F.explode(hours).alias("datetime"))
-    values = panel.select("item_id", "datetime", "price", "margin", "volume")
-    return skeleton.join(values, ["item_id", "datetime"], "left").select(*PANEL_COLUMNS)
+    hours, position = observed_hours(panel)
+    epoch = M.epoch_seconds("datetime")
+    index = F.element_at(position, ((epoch - F.element_at(hours, 1)) / F.lit(M.SECONDS_PER_HOUR)).cast("int") + 1)
+    placed = panel.select("*", index.alias("_k")).select(
+        "*",
+        F.coalesce(F.lead("_k").over(by_item_in_time()), F.size(hours)).alias("_next"),
+        F.lag("_k").over(by_item_in_time()).isNull().alias("_first"),
+    )
+    before = F.when(F.col("_first"), F.slice(hours, 1, F.col("_k"))).otherwise(F.array().cast("array<bigint>"))
+    after = F.slice(hours, F.col("_k") + 2, F.col("_next") - F.col("_k") - 1)
+    own = F.array(F.lit(-1).cast("bigint"))  # marks the row's own hour
+    spread = placed.withColumn("_hour", F.explode(F.concat(before, own, after)))
+    mine = F.col("_hour") == F.lit(-1)
+    return spread.select(
+        "item_id",
+        "name",
+        F.when(mine, F.col("datetime")).otherwise(F.timestamp_seconds("_hour")).alias("datetime"),
+        *[F.when(mine, F.col(c)).alias(c) for c in ("price", "margin", "volume")],
+    )
 
 
 def impute_mean(grid: DataFrame, columns: tuple[str, ...] = ("price", "margin", "volume")) -> DataFrame:
     """Fill nulls with the item's mean of that column over its whole history."""
-    out = grid
-    for c in columns:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.avg(c).over(by_item())))
-    return out
+    filled = {c: F.coalesce(F.col(c), F.avg(c).over(by_item())).alias(c) for c in columns}
+    return grid.select(*[filled.get(c, F.col(c)) for c in grid.columns])
 
 
 def fill_missing(panel: DataFrame) -> DataFrame:
@@ -224,7 +262,7 @@ def resample(filled: DataFrame, n_hours: int = RESAMPLE_HOURS) -> DataFrame:
     anchor = M.day_start(F.min(epoch).over(by_item()))
     buckets = (
         filled.where(F.col("name").isNotNull())
-        .withColumn("_bucket", M.bucket_start(epoch, anchor, width))
+        .select("*", M.bucket_start(epoch, anchor, width).alias("_bucket"))
         .groupBy("item_id", "name", "_bucket")
         .agg(
             F.avg("price").alias("price"),
@@ -234,8 +272,8 @@ def resample(filled: DataFrame, n_hours: int = RESAMPLE_HOURS) -> DataFrame:
     )
     following = F.lead("_bucket").over(Window.partitionBy("item_id", "name").orderBy("_bucket"))
     last = F.coalesce(F.col("_next") - F.lit(width), F.col("_bucket"))
-    spread = buckets.withColumn("_next", following).withColumn(
-        "_start", F.explode(F.sequence(F.col("_bucket"), last, F.lit(width)))
+    spread = buckets.select("*", following.alias("_next")).select(
+        "*", F.explode(F.sequence(F.col("_bucket"), last, F.lit(width))).alias("_start")
     )
     own = F.col("_start") == F.col("_bucket")
     return spread.select(
@@ -255,8 +293,14 @@ def preprocess(
     threshold: float = LIQUIDITY_THRESHOLD,
     share: float = COVERAGE_SHARE,
     z: float = OUTLIER_Z,
+    keep: Callable[[DataFrame], DataFrame] = lambda df: df,
 ) -> DataFrame:
-    """Flagship panel: liquid, covered, cleaned, gap-filled and resampled prices."""
+    """Flagship panel: liquid, covered, cleaned, gap-filled and resampled prices.
+
+    ``keep`` receives the cleaned hourly panel, which both the grid's hour
+    set and the grid itself read; a checkpoint there (as the jobs pass) lets
+    them read it once instead of recomputing the filters twice.
+    """
     validate_hours(n_hours)
-    hourly = load_price_data(prices, catalogue, threshold, share)
-    return resample(fill_missing(remove_outliers(hourly, z)), n_hours)
+    hourly = keep(remove_outliers(load_price_data(prices, catalogue, threshold, share), z))
+    return resample(fill_missing(hourly), n_hours)

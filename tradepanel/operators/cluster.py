@@ -135,7 +135,8 @@ def _summer(centroids: list[np.ndarray]):
 def barycenter_update(members: DataFrame, centroids: list[np.ndarray], passes: int = BARYCENTER_PASSES) -> list[np.ndarray]:
     """Refine centroids by ``passes`` rounds of DTW barycenter averaging.
 
-    ``members`` has item_id, cluster and values.  Each round aligns every
+    ``members`` has item_id, cluster and values, spread over the task slots
+    (see ``spread``) and best checkpointed.  Each round aligns every
     member to its centroid in parallel, adds the aligned values per
     (cluster, position) with a ``groupBy``, and brings back k arrays.  A
     centroid without members stays as it is; lengths never change.
@@ -160,7 +161,8 @@ def centroid_rows(spark, centroids: list[np.ndarray]) -> DataFrame:
 def dba_centroids(series: DataFrame, passes: int = BARYCENTER_PASSES) -> DataFrame:
     """Stand-in centroids refined by barycenter averaging over their fixed members."""
     start = _centroid_list(standin_centroids(series))
-    members = materialize(spread(series).join(assign_to(spread(series), start).select("item_id", "cluster"), "item_id"))
+    labels = assign_to(spread(series), start).select("item_id", "cluster")
+    members = materialize(spread(series.join(labels, "item_id")))
     return centroid_rows(series.sparkSession, barycenter_update(members, start, passes))
 
 
@@ -226,7 +228,7 @@ def dtw_kmeans(
             changed = labels.alias("a").join(previous.alias("b"), "item_id").where(F.col("a.cluster") != F.col("b.cluster"))
             if changed.limit(1).count() == 0:
                 break
-        members = data.join(labels.select("item_id", "cluster"), "item_id")
+        members = materialize(spread(data.join(labels.select("item_id", "cluster"), "item_id")))
         centroids = barycenter_update(members, centroids, passes)
         previous = labels
     final = assign_to(data, centroids)

@@ -43,7 +43,7 @@ def _hourly(spark: SparkSession, root: str) -> DataFrame:
 
 def _panel(spark: SparkSession, root: str, n_hours: int = clean.RESAMPLE_HOURS) -> DataFrame:
     s = _store(spark, root)
-    return clean.preprocess(s.prices(), s.catalogue(), n_hours)
+    return clean.preprocess(s.prices(), s.catalogue(), n_hours, keep=materialize)
 
 
 # -- scans -----------------------------------------------------------------
@@ -108,15 +108,15 @@ def remove_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dense_grid(spark: SparkSession, root: str) -> DataFrame:
-    return clean.dense_grid(clean.remove_outliers(_hourly(spark, root)))
+    return clean.dense_grid(materialize(clean.remove_outliers(_hourly(spark, root))))
 
 
 def fill_missing(spark: SparkSession, root: str) -> DataFrame:
-    return clean.fill_missing(clean.remove_outliers(_hourly(spark, root)))
+    return clean.fill_missing(materialize(clean.remove_outliers(_hourly(spark, root))))
 
 
 def resample(spark: SparkSession, root: str, n_hours: int = 5) -> DataFrame:
-    return clean.resample(clean.fill_missing(clean.remove_outliers(_hourly(spark, root))), n_hours)
+    return clean.resample(clean.fill_missing(materialize(clean.remove_outliers(_hourly(spark, root)))), n_hours)
 
 
 def preprocess(spark: SparkSession, root: str, n_hours: int = clean.RESAMPLE_HOURS) -> DataFrame:

@@ -44,7 +44,6 @@ def mirror_fetcher(root: str) -> Fetcher:
     Serves replays and offline runs; an hour missing from the mirror yields
     no payload, like an hour never answered.
     """
-
     local_root = urllib.parse.urlparse(root).path if root.startswith("file:") else root
 
     def fetch(timestamp: int) -> list[str]:
