@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import json
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest derived lookup table (distinct hours, time steps, sampled items) that
@@ -40,3 +42,12 @@ def ordinal(values: DataFrame, column: str, out: str) -> DataFrame:
     return local.join(F.broadcast(offsets), "_part").select(
         column, (F.col("_local") + F.col("_offset")).cast("int").alias(out)
     )
+
+
+def long_array(values: list[int]) -> Column:
+    """A constant array<bigint> column from a short driver-side list.
+
+    Passed as one JSON text and folded to a constant at planning, so the
+    list is not sent element by element.
+    """
+    return F.from_json(F.lit(json.dumps([int(v) for v in values])), "array<bigint>")
