@@ -150,3 +150,11 @@ ranked AS (
   FROM objs WHERE obj.id IS NOT NULL)
 SELECT id, name FROM ranked WHERE rn = 1
 """
+
+INGEST_HOUR_OUTCOMES_SQL = (
+    _W
+    + """
+SELECT o.datetime, o.timestamp, o.outcome, f.n_payloads, o.n_failed, o.n_rows
+FROM outcomes o JOIN facts f USING (timestamp)
+"""
+)

@@ -333,3 +333,8 @@ def stream_ingest_snapshots(spark: SparkSession, root: str, state_root: str | No
     query = stream.start(read_snapshot_stream(spark, _store(spark, root).path("snapshots")))
     query.awaitTermination()
     return stream.quotes()
+
+
+def ingest_hour_outcomes(spark: SparkSession, root: str, as_of: datetime = RUN_TIME) -> DataFrame:
+    """Per requested work hour: stored, blacklisted or failed, with payload, failure and row counts."""
+    return _plan(spark, root, as_of).hour_outcomes
