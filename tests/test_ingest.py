@@ -200,3 +200,32 @@ def test_stream_matches_the_batch_update_across_restarts(spark, scratch_dir):
     assert stream.publish() == (2, 0)
     assert stream.publish() == (0, 0)
     assert store.prices().where(F.col("datetime") == F.lit(hour(2))).count() == 2
+
+
+def test_fetch_lands_responses_and_failures(spark):
+    from tradepanel.sources.fetch import fetch_snapshots
+
+    answer = body({"1": quote()})
+    second, third = E0 + 7200, E0 + 3 * 3600
+
+    def fetcher(timestamp):  # an invented service: hour 2 answers twice, hour 3 fails
+        if timestamp == third:
+            raise TimeoutError("no answer")
+        return [answer] * (2 if timestamp == second else 1)
+
+    hours = spark.createDataFrame([(E0 + 3600 * h,) for h in (1, 2, 3)], "timestamp bigint")
+    landed_rows = fetch_snapshots(hours, fetcher, max_concurrent=2)
+    assert landed_rows.schema == schemas.SNAPSHOTS
+    statuses = sorted((r["timestamp"], r["status"]) for r in P.classify_payloads(landed_rows).collect())
+    assert [s for _, s in statuses].count("error") == 1 and len(statuses) >= 3
+
+
+def test_mirror_fetcher_reads_one_body_per_line(scratch_dir):
+    from tradepanel.sources.fetch import mirror_fetcher
+
+    folder = os.path.join(scratch_dir, f"timestamp={E0}")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.txt"), "w", encoding="utf-8") as handle:
+        handle.write(body({}) + "\n" + body({"1": quote()}) + "\n")
+    fetch = mirror_fetcher("file:" + scratch_dir)
+    assert len(fetch(E0)) == 2 and fetch(E0 + 3600) == []

@@ -90,3 +90,16 @@ def test_grid_has_items_times_hours_rows(spark, store):
 def test_standardized_panel_keeps_every_row(spark, store):
     panel = clean.preprocess(store.prices(), store.catalogue())
     assert explore.standardize(panel).count() == panel.count()
+
+
+def test_serving_panel_filters_the_finished_panel(spark):
+    from tradepanel.plans.panel import PricePanel
+
+    served = PricePanel(spark, support.data_dir("sf0.001"))
+    total = served.prices.count()
+    march = served.filter_time_series(start="2022-03-01T00:00Z", end="2022-03-31T18:00Z").count()
+    assert 0 < march < total
+    names = [r["name"] for r in served.names().orderBy("position").collect()]
+    assert names == sorted(names) and served.series_by_name(names[:1]).count() > 0
+    with pytest.raises(ValueError):
+        PricePanel(spark, support.data_dir("sf0.001"), n_hours=1)

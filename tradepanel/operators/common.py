@@ -7,21 +7,11 @@ import json
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest derived lookup table (distinct hours, time steps, sampled items) that
-# is broadcast to every task; beyond it the join falls back to a shuffle.
+# Largest lookup table derived from the data (work hours of a run) that is
+# broadcast to every task; beyond it the join falls back to a shuffle.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_bounded(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``small`` for broadcast only after counting it.
-
-    Used for lookup tables derived from the data whose size is bounded by the
-    history span rather than by the data volume (distinct hours, time steps).
-    The count is one small job; a table over the limit is joined by shuffle.
-    """
-    return F.broadcast(small) if small.count() <= max_rows else small
-
-
 def ordinal(values: DataFrame, column: str, out: str) -> DataFrame:
     """Number the distinct values of ``column`` 0, 1, ... in ascending order.
 

@@ -9,49 +9,79 @@ at the ``lookback`` steps just before the test window, flat over the horizon.
 All folds run in one plan: each panel row is assigned by arithmetic on its
 step to the folds whose lookback or test window holds it, so no per-fold loop
 and no fold x panel join is needed.  The only lookup is the step of a time,
-from a table with one row per distinct time (bounded by the history span).
+from a table with one row per distinct time (bounded by the history span),
+so the fold count is a plain number known when the plan is built.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradepanel.functions import measures as M
-from tradepanel.operators.common import broadcast_if_bounded, ordinal
+from tradepanel.operators.common import ordinal
 
 INITIAL_STEPS = 500  # steps in the first training window
 HORIZON = 7  # steps predicted per fold
 LOOKBACK = 7  # training steps averaged by the baseline
+STEP_LOOKUP_LIMIT = 200_000  # distinct times numbered on the driver (136 years of 6-hour steps)
+
+
+@dataclass(frozen=True)
+class Steps:
+    """The step of every distinct panel time, and how many there are."""
+
+    table: DataFrame  # datetime, step
+    count: int
+    small: bool  # at most STEP_LOOKUP_LIMIT rows: safe to broadcast
+
+    def folds(self, initial: int = INITIAL_STEPS, horizon: int = HORIZON) -> int:
+        """Number of whole folds: max(0, floor((T - initial) / horizon))."""
+        return max(0, (self.count - initial) // horizon)
 
 
 def time_steps(panel: DataFrame) -> DataFrame:
     """Each distinct time of the panel with the number of earlier distinct times."""
-    return ordinal(panel, "datetime", "step")
+    return step_index(panel).table
 
 
-def fold_count(steps: DataFrame, initial: int = INITIAL_STEPS, horizon: int = HORIZON) -> Column:
-    """Number of whole folds, as a scalar subquery over the step table."""
-    n = F.floor((F.count(F.lit(1)) - F.lit(initial)) / F.lit(float(horizon)))
-    return steps.select(F.greatest(n, F.lit(0)).cast("int").alias("n_folds")).scalar()
+def step_index(panel: DataFrame) -> Steps:
+    """Number the panel's distinct times.
+
+    Their count is bounded by the history span, not by the number of items;
+    it is checked first, and a table within STEP_LOOKUP_LIMIT is numbered
+    from one sorted fetch.  Beyond it the distributed ``ordinal`` numbers them.
+    """
+    times = panel.select("datetime").distinct()
+    total = times.count()
+    spark = panel.sparkSession
+    if total > STEP_LOOKUP_LIMIT:
+        return Steps(ordinal(times, "datetime", "step"), total, False)
+    epochs = [r["t"] for r in times.select(F.unix_micros("datetime").alias("t")).orderBy("t").collect()]
+    table = spark.createDataFrame(list(enumerate(epochs)), "step int, micros bigint").select(
+        F.timestamp_micros("micros").alias("datetime"), "step"
+    )
+    return Steps(table, total, True)
 
 
-def cv_folds(steps: DataFrame, initial: int = INITIAL_STEPS, horizon: int = HORIZON) -> DataFrame:
+def cv_folds(steps: DataFrame | Steps, initial: int = INITIAL_STEPS, horizon: int = HORIZON) -> DataFrame:
     """One row per fold: its test window [test_start, test_end) of step indexes."""
-    n_folds = fold_count(steps, initial, horizon)
-    folds = steps.sparkSession.range(1).select(
-        F.explode(F.when(n_folds > 0, F.sequence(F.lit(0), n_folds - 1)).otherwise(F.array().cast("array<int>"))).alias("fold")
-    )
-    start = F.lit(initial) + F.lit(horizon) * F.col("fold")
-    return folds.select(
-        F.col("fold").cast("int"), start.cast("int").alias("test_start"), (start + F.lit(horizon)).cast("int").alias("test_end")
+    index = steps if isinstance(steps, Steps) else Steps(steps, steps.count(), False)
+    spark = index.table.sparkSession
+    start = F.lit(initial) + F.lit(horizon) * F.col("id")
+    return spark.range(index.folds(initial, horizon)).select(
+        F.col("id").cast("int").alias("fold"),
+        start.cast("int").alias("test_start"),
+        (start + F.lit(horizon)).cast("int").alias("test_end"),
     )
 
 
-def stepped(panel: DataFrame, steps: DataFrame | None = None) -> DataFrame:
-    """The panel with each row's global step; the step table is broadcast when bounded."""
-    steps = time_steps(panel) if steps is None else steps
-    return panel.join(broadcast_if_bounded(steps), "datetime")
+def stepped(panel: DataFrame, steps: Steps) -> DataFrame:
+    """The panel with each row's global step; a bounded step table is broadcast."""
+    table = F.broadcast(steps.table) if steps.small else steps.table
+    return panel.join(table, "datetime")
 
 
 def baseline_forecast(
@@ -59,7 +89,7 @@ def baseline_forecast(
     initial: int = INITIAL_STEPS,
     horizon: int = HORIZON,
     lookback: int = LOOKBACK,
-    steps: DataFrame | None = None,
+    steps: Steps | None = None,
 ) -> DataFrame:
     """Per item and fold, the mean non-null price over the ``lookback`` steps before the test window.
 
@@ -67,15 +97,15 @@ def baseline_forecast(
     ``initial + horizon*f - lookback <= s < initial + horizon*f``; those folds
     are generated from s directly and clipped to the existing folds.
     """
-    steps = time_steps(panel) if steps is None else steps
-    n_folds = fold_count(steps, initial, horizon)
-    rows = stepped(panel, steps)
+    steps = step_index(panel) if steps is None else steps
+    n_folds = steps.folds(initial, horizon)
     s = F.col("step")
     first = F.greatest(F.ceil((s + 1 - F.lit(initial)) / F.lit(float(horizon))), F.lit(0)).cast("int")
-    last = F.least(F.floor((s + F.lit(lookback) - F.lit(initial)) / F.lit(float(horizon))), n_folds - 1).cast("int")
+    last = F.least(F.floor((s + F.lit(lookback) - F.lit(initial)) / F.lit(float(horizon))), F.lit(n_folds - 1)).cast("int")
     folds = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
     return (
-        rows.withColumn("fold", F.explode(folds))
+        stepped(panel, steps)
+        .select("item_id", "price", F.explode(folds).alias("fold"))
         .groupBy("item_id", "fold")
         .agg(F.avg("price").alias("predicted"))
         .select("item_id", F.col("fold").cast("int"), "predicted")
@@ -83,16 +113,16 @@ def baseline_forecast(
 
 
 def test_rows(
-    panel: DataFrame, initial: int = INITIAL_STEPS, horizon: int = HORIZON, steps: DataFrame | None = None
+    panel: DataFrame, initial: int = INITIAL_STEPS, horizon: int = HORIZON, steps: Steps | None = None
 ) -> DataFrame:
     """Panel rows inside a fold's test window, with the fold and position in the window."""
-    steps = time_steps(panel) if steps is None else steps
-    n_folds = fold_count(steps, initial, horizon)
+    steps = step_index(panel) if steps is None else steps
+    n_folds = steps.folds(initial, horizon)
     offset = F.col("step") - F.lit(initial)
     fold = F.floor(offset / F.lit(float(horizon))).cast("int")
     return (
         stepped(panel, steps)
-        .where((offset >= 0) & (fold < n_folds))
+        .where((offset >= 0) & (fold < F.lit(n_folds)))
         .select(
             "item_id",
             fold.alias("fold"),
@@ -109,10 +139,10 @@ def forecast_vs_actual(
     initial: int = INITIAL_STEPS,
     horizon: int = HORIZON,
     lookback: int = LOOKBACK,
-    steps: DataFrame | None = None,
+    steps: Steps | None = None,
 ) -> DataFrame:
     """Each prediction paired with the actual price at every test time of its fold."""
-    steps = time_steps(panel) if steps is None else steps
+    steps = step_index(panel) if steps is None else steps
     if predictions is None:
         predictions = baseline_forecast(panel, initial, horizon, lookback, steps)
     actual = test_rows(panel, initial, horizon, steps)
@@ -134,6 +164,6 @@ def backtest(
     panel: DataFrame, initial: int = INITIAL_STEPS, horizon: int = HORIZON, lookback: int = LOOKBACK
 ) -> tuple[DataFrame, DataFrame]:
     """The per-pair rows and the error per horizon step of the baseline backtest."""
-    steps = time_steps(panel)
+    steps = step_index(panel)
     pairs = forecast_vs_actual(panel, None, initial, horizon, lookback, steps)
     return pairs, mape_by_step(pairs)

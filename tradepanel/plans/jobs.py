@@ -182,7 +182,7 @@ def time_steps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cv_folds(spark: SparkSession, root: str) -> DataFrame:
-    return forecast.cv_folds(forecast.time_steps(_panel(spark, root)))
+    return forecast.cv_folds(forecast.step_index(_panel(spark, root)))
 
 
 def baseline_forecast(spark: SparkSession, root: str) -> DataFrame:
