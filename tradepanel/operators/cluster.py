@@ -132,8 +132,14 @@ def _summer(centroids: list[np.ndarray]):
     return partial_sums
 
 
-def barycenter_update(members: DataFrame, centroids: list[np.ndarray], passes: int = BARYCENTER_PASSES) -> list[np.ndarray]:
-    """Refine centroids by ``passes`` rounds of DTW barycenter averaging.
+def barycenter_update(
+    members: DataFrame, centroids: list[np.ndarray], passes: int = BARYCENTER_PASSES, tol: float = 0.0
+) -> list[np.ndarray]:
+    """Refine centroids by up to ``passes`` rounds of DTW barycenter averaging.
+
+    Stops early once no centroid point moves by more than ``tol``; with the
+    default 0 that is only when a pass changed nothing, whose repeats would
+    change nothing either, so the result equals that of all passes.
 
     ``members`` has item_id, cluster and values, spread over the task slots
     (see ``spread``) and best checkpointed.  Each round aligns every
@@ -148,7 +154,10 @@ def barycenter_update(members: DataFrame, centroids: list[np.ndarray], passes: i
         updated = [c.copy() for c in current]
         for r in totals.collect():
             updated[r["cluster"]][r["position"]] = r["total"] / r["n"]
+        moved = max((float(np.max(np.abs(u - c))) for u, c in zip(updated, current) if len(c)), default=0.0)
         current = updated
+        if moved <= tol:
+            break
     return current
 
 
@@ -207,10 +216,12 @@ def dtw_kmeans(
     max_iter: int = MAX_ITER,
     passes: int = BARYCENTER_PASSES,
     seed: int = SEED,
+    tol: float = 1e-6,
 ) -> DataFrame:
     """k-means under DTW with barycenter centroids; one cluster label per item.
 
-    Rounds of (assign, barycenter update) stop early when no label changes.
+    Rounds of (assign, barycenter update) stop early when no label changes,
+    and an update's passes stop once no centroid point moves more than ``tol``.
     A cluster left empty is re-seeded with the series farthest from its
     centroid.  The series are checkpointed once and every round reads them.
     """
@@ -229,7 +240,7 @@ def dtw_kmeans(
             if changed.limit(1).count() == 0:
                 break
         members = materialize(spread(data.join(labels.select("item_id", "cluster"), "item_id")))
-        centroids = barycenter_update(members, centroids, passes)
+        centroids = barycenter_update(members, centroids, passes, tol)
         previous = labels
     final = assign_to(data, centroids)
     return data.select("item_id", "name").join(final, "item_id")
