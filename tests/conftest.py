@@ -11,11 +11,11 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from tradepanel.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from tradepanel.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="tradepanel-tests-")
     session = build_session(
         "local[4]",

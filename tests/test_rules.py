@@ -203,6 +203,31 @@ def test_backtest_of_a_rising_series(spark):
     assert errors[0] == pytest.approx(0.257143, abs=1e-6) and errors[1] == pytest.approx(0.364583, abs=1e-6)
 
 
+def test_backtest_by_item_separates_items(spark):
+    # Item 1 rises as above; item 2 is flat, so its forecast is exact.
+    rows = [(1, "a", 6 * h, float(h + 1), 0.0, 1.0) for h in range(8)]
+    rows += [(2, "b", 6 * h, 4.0, 0.0, 1.0) for h in range(8)]
+    pairs, _ = forecast.backtest(panel(spark, rows), initial=4, horizon=2, lookback=2)
+    errors = {(r["item_id"], r["step"]): (r["MAPE"], r["n_folds"]) for r in forecast.mape_by_item(pairs).collect()}
+    assert errors[(2, 0)] == (0.0, 2) and errors[(2, 1)] == (0.0, 2)
+    assert errors[(1, 0)][0] == pytest.approx(0.257143, abs=1e-6) and errors[(1, 0)][1] == 2
+
+
+def test_gap_report_counts_leading_inner_and_trailing_gaps(spark):
+    # Observed hours 0..9 (item 1 is quoted at all of them); item 2 lacks 0-1, 4-6 and 9,
+    # item 3 lacks 1-9 and has no name.
+    rows = [(1, "a", h, 1.0, 0.0, 1.0) for h in range(10)]
+    rows += [(2, "b", h, 1.0, 0.0, 1.0) for h in (2, 3, 7, 8)]
+    rows += [(3, None, 0, 1.0, 0.0, 1.0)]
+    report = {r["item_id"]: r for r in explore.item_gap_report(panel(spark, rows)).collect()}
+    assert {i: (r["observed_hours"], r["n_hours"], r["n_missing"], r["longest_gap"]) for i, r in report.items()} == {
+        1: (10, 10, 0, 0),
+        2: (10, 4, 6, 3),
+        3: (10, 1, 9, 9),
+    }
+    assert report[3]["name"] is None
+
+
 def test_no_folds_gives_no_rows(spark):
     df = panel(spark, [(1, "a", 6 * h, 1.0, 0.0, 1.0) for h in range(5)])
     pairs, mape = forecast.backtest(df)

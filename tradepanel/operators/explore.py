@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradepanel.functions import measures as M
 from tradepanel.operators import clean
-from tradepanel.operators.common import ordinal
+from tradepanel.operators.common import BROADCAST_ROW_LIMIT, ordinal
 
 HISTOGRAM_BINS = 500  # equal-width bins of an item's price changes
 SAMPLE_SEED = 42  # seed of the reproducible item samples
@@ -192,3 +192,40 @@ def pivot_wide(scaled: DataFrame, value: str = "price_scaled", item_ids: Sequenc
     ids = [r["item_id"] for r in items]
     wide = rows.groupBy("datetime").pivot("item_id", ids).agg(F.first(value))
     return wide.select("datetime", *[F.col(f"`{i}`").alias(labels[i]) for i in ids])
+
+
+def item_gap_report(hourly: DataFrame) -> DataFrame:
+    """Per item of the cleaned hourly panel: the observed hours it lacks and its longest run of them.
+
+    Observed hours are those at which any panel item is quoted; gap filling
+    gives every item a row at each of them from the item's mean.
+    ``longest_gap`` is the longest stretch of consecutive observed hours
+    without a row (before the first row, between two rows or after the last),
+    which shows where the imputed mean carries a series.
+
+    The observed hours are numbered once with the distributed ``ordinal``; a
+    gap is then a difference of numbers inside the item's own window
+    partition.  The numbering has one row per hour of the history, counted
+    before it is broadcast.
+    """
+    hours = ordinal(hourly, "datetime", "_h")
+    total = hours.count()
+    lookup = F.broadcast(hours) if total <= BROADCAST_ROW_LIMIT else hours
+    previous = F.lag("_h").over(Window.partitionBy("item_id").orderBy("_h"))
+    before = (F.col("_h") - F.coalesce(previous, F.lit(-1)) - 1).cast("long")
+    per_item = (
+        hourly.select("item_id", "name", "datetime")
+        .join(lookup, "datetime")
+        .select("item_id", "name", "_h", before.alias("_gap"))
+        .groupBy("item_id", "name")
+        .agg(F.count(F.lit(1)).alias("n_hours"), F.max("_gap").alias("_inner"), F.max("_h").alias("_last"))
+    )
+    after = (F.lit(total - 1) - F.col("_last")).cast("long")
+    return per_item.select(
+        "item_id",
+        "name",
+        F.lit(total).cast("long").alias("observed_hours"),
+        "n_hours",
+        (F.lit(total) - F.col("n_hours")).cast("long").alias("n_missing"),
+        F.greatest(F.col("_inner"), after).alias("longest_gap"),
+    )

@@ -4,7 +4,7 @@
 CTEs from ``clean_sql``; the constants state what each operator returns.
 """
 
-from tradepanel.operators.clean_sql import PANEL_CTE, _LOAD, _ZSCORE, _with
+from tradepanel.operators.clean_sql import PANEL_CTE, _LOAD, _REMOVE, _ZSCORE, _with
 
 _PANEL = "WITH " + PANEL_CTE
 
@@ -86,3 +86,18 @@ SELECT t.item_id, c.name, t.n_rows, t.amnt_traded_high,
        coalesce(t.amnt_traded_high > 10000000, false) AND t.n_rows >= cover.min_rows AS covered
 FROM t CROSS JOIN cover LEFT JOIN catalogue c ON c.id = t.item_id
 """
+
+ITEM_GAP_REPORT_SQL = (
+    _with(_LOAD, _ZSCORE, _REMOVE)
+    + """,
+oh AS (SELECT datetime, row_number() OVER (ORDER BY datetime) - 1 AS h FROM (SELECT DISTINCT datetime FROM ro)),
+n_oh AS (SELECT count(*) AS n FROM oh),
+st AS (
+  SELECT ro.item_id, ro.name, oh.h,
+         oh.h - coalesce(lag(oh.h) OVER (PARTITION BY ro.item_id ORDER BY oh.h), -1) - 1 AS gap
+  FROM ro JOIN oh USING (datetime))
+SELECT item_id, name, n_oh.n AS observed_hours, count(*) AS n_hours, n_oh.n - count(*) AS n_missing,
+       greatest(max(gap), n_oh.n - 1 - max(h)) AS longest_gap
+FROM st, n_oh GROUP BY item_id, name, n_oh.n
+"""
+)

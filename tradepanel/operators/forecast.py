@@ -160,6 +160,22 @@ def mape_by_step(pairs: DataFrame) -> DataFrame:
     )
 
 
+def mape_by_item(pairs: DataFrame) -> DataFrame:
+    """Per item and horizon step: mean absolute percentage error and the folds it pools.
+
+    Pairs without both values do not count.  One aggregation on (item, step);
+    the result has at most items x horizon rows.
+    """
+    return (
+        pairs.where(F.col("predicted").isNotNull() & F.col("actual").isNotNull())
+        .groupBy("item_id", "step")
+        .agg(
+            F.avg(M.absolute_percentage_error(F.col("actual"), F.col("predicted"))).alias("MAPE"),
+            F.count(F.lit(1)).alias("n_folds"),
+        )
+    )
+
+
 def backtest(
     panel: DataFrame, initial: int = INITIAL_STEPS, horizon: int = HORIZON, lookback: int = LOOKBACK
 ) -> tuple[DataFrame, DataFrame]:

@@ -57,3 +57,12 @@ sampled AS (SELECT * FROM panel WHERE item_id IN (SELECT item_id FROM chosen)),"
     + _backtest_ctes("sampled")
     + " SELECT * FROM mape"
 )
+
+BACKTEST_BY_ITEM_SQL = (
+    _PANEL
+    + _backtest_ctes("panel")
+    + """ SELECT item_id, step,
+       avg(abs(actual - predicted) / greatest(abs(actual), 2.220446049250313e-16)) AS MAPE,
+       count(*) AS n_folds
+FROM pairs WHERE actual IS NOT NULL AND predicted IS NOT NULL GROUP BY item_id, step"""
+)

@@ -129,6 +129,10 @@ def item_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return explore.item_quality_report(s.prices(), s.catalogue())
 
 
+def item_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    return explore.item_gap_report(materialize(clean.remove_outliers(_hourly(spark, root))))
+
+
 def duplicate_item_names(spark: SparkSession, root: str) -> DataFrame:
     return explore.duplicate_item_names(_store(spark, root).catalogue())
 
@@ -202,6 +206,10 @@ def backtest(spark: SparkSession, root: str) -> DataFrame:
     return mape
 
 
+def backtest_by_item(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.mape_by_item(forecast.forecast_vs_actual(materialize(_panel(spark, root))))
+
+
 def backtest_five_items(spark: SparkSession, root: str) -> DataFrame:
     sampled = materialize(explore.sample_items(_panel(spark, root)))
     _pairs, mape = forecast.backtest(sampled)
