@@ -60,6 +60,38 @@ def test_barycenter_of_two_members():
     assert list((s1 + s2) / (n1 + n2)) == [1.0, 11.0]
 
 
+small_ints = st.lists(st.integers(0, 2).map(float), min_size=1, max_size=8)
+
+
+@settings(max_examples=80, deadline=None)
+@given(centroid=small_ints, members=st.lists(small_ints, min_size=1, max_size=5))
+def test_batched_barycenter_sums_equal_the_sum_over_members(centroid, members):
+    # Values from {0, 1, 2} make ties between steps common.
+    c = np.array(centroid)
+    sums, counts = np.zeros(len(c)), np.zeros(len(c))
+    for m in members:
+        s, n = dtw.barycenter_sums(c, np.array(m))
+        sums, counts = sums + s, counts + n
+    got_sums, got_counts = dtw.batch_barycenter_sums(c, [np.array(m) for m in members])
+    assert list(got_counts) == list(counts)
+    assert got_sums == pytest.approx(sums, abs=1e-12)
+
+
+def test_distances_in_memory_bounded_chunks_are_unchanged(monkeypatch):
+    rng = np.random.default_rng(3)
+    xs = [rng.standard_normal(int(k)) for k in rng.integers(0, 25, 40)]
+    y = rng.standard_normal(17)
+    whole = dtw.dtw_distances(xs, y)
+    monkeypatch.setattr(dtw, "DISTANCE_BYTES", 40 * 26 * 3)  # three rows per chunk
+    assert np.array_equal(dtw.dtw_distances(xs, y), whole)
+
+
+def test_alignment_batches_shrink_with_the_history():
+    assert cluster.align_batch(800) == cluster.ALIGN_BATCH
+    assert cluster.align_batch(20_000) == 1
+    assert cluster.align_batch(3_000) * (2 * 3_000 + 1) * 3_001 <= cluster.ALIGN_BYTES
+
+
 def _planted(spark, n_each=6, length=40):
     """Shifted copies of a peak and of a trough (invented shapes)."""
     t = np.arange(length)

@@ -15,6 +15,17 @@ from __future__ import annotations
 
 import numpy as np
 
+DISTANCE_BYTES = 256 << 20  # working memory of one batch of distances
+
+
+def _padded(series: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Series as rows of one zero-padded matrix, with their lengths."""
+    lengths = np.array([len(x) for x in series], dtype=np.int64)
+    batch = np.zeros((len(series), int(lengths.max()) if len(series) else 0))
+    for b, x in enumerate(series):
+        batch[b, : len(x)] = x
+    return batch, lengths
+
 
 def dtw_distances(xs: list[np.ndarray], y: np.ndarray) -> np.ndarray:
     """DTW distance of every series in ``xs`` to ``y`` (no warping band).
@@ -22,36 +33,45 @@ def dtw_distances(xs: list[np.ndarray], y: np.ndarray) -> np.ndarray:
     Series may differ in length; shorter ones are padded, which cannot change
     their result because a cell depends only on cells with smaller indexes.
     Empty series give infinity.
+
+    Three diagonal buffers are reused in turn.  A diagonal reads its two
+    predecessors only inside their own cells and one cell on either side, so
+    only those two edge cells are reset; every step works on slices.
     """
     y = np.asarray(y, dtype=np.float64)
     m = len(y)
     out = np.full(len(xs), np.inf)
     if m == 0 or not xs:
         return out
-    lengths = np.array([len(x) for x in xs])
-    n = int(lengths.max())
+    rows = max(1, DISTANCE_BYTES // (40 * (max(len(x) for x in xs) + 1)))  # five row-sized buffers of doubles
+    if len(xs) > rows:
+        return np.concatenate([dtw_distances(xs[at : at + rows], y) for at in range(0, len(xs), rows)])
+    batch, lengths = _padded(xs)
+    n = batch.shape[1]
     if n == 0:
         return out
-    batch = np.zeros((len(xs), n))
-    for b, x in enumerate(xs):
-        batch[b, : len(x)] = x
     inf = np.inf
-    prev2 = np.full((len(xs), n + 1), inf)
-    prev2[:, 0] = 0.0  # diagonal 0 holds D[0, 0]
-    prev1 = np.full((len(xs), n + 1), inf)  # diagonal 1 is all boundary
+    y_rev = y[::-1].copy()  # the y values of a diagonal, in increasing i, are one slice of y reversed
+    prev2, prev1, cur = (np.full((len(xs), n + 1), inf) for _ in range(3))
+    prev2[:, 0] = 0.0  # diagonal 0 holds D[0, 0]; diagonal 1 is all boundary
+    best = np.empty((len(xs), n))
     finish = lengths + m  # diagonal holding D[n_b, m]
     for k in range(2, n + m + 1):
         lo, hi = max(1, k - m), min(n, k - 1)
-        cur = np.full((len(xs), n + 1), inf)
-        if lo <= hi:
-            i = np.arange(lo, hi + 1)
-            cost = (batch[:, i - 1] - y[k - i - 1]) ** 2
-            best = np.minimum(np.minimum(prev1[:, lo - 1 : hi], prev1[:, lo : hi + 1]), prev2[:, lo - 1 : hi])
-            cur[:, lo : hi + 1] = cost + best
+        cur[:, lo - 1] = inf
+        if hi < n:
+            cur[:, hi + 1] = inf
+        w = best[:, : hi - lo + 1]
+        np.minimum(prev1[:, lo - 1 : hi], prev1[:, lo : hi + 1], out=w)
+        np.minimum(w, prev2[:, lo - 1 : hi], out=w)
+        cell = cur[:, lo : hi + 1]
+        np.subtract(batch[:, lo - 1 : hi], y_rev[m - k + lo : m - k + hi + 1], out=cell)
+        np.multiply(cell, cell, out=cell)
+        cell += w
         done = np.nonzero((finish == k) & (lengths > 0))[0]
         if len(done):
             out[done] = cur[done, lengths[done]]
-        prev2, prev1 = prev1, cur
+        prev2, prev1, cur = prev1, cur, prev2
     return np.sqrt(out)
 
 
@@ -125,3 +145,64 @@ def barycenter_sums(centroid: np.ndarray, member: np.ndarray) -> tuple[np.ndarra
         sums[i] += member[j]
         counts[i] += 1
     return sums, counts
+
+
+def batch_barycenter_sums(centroid: np.ndarray, members: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """``barycenter_sums`` added over a batch of members aligned to one centroid.
+
+    The forward pass runs along anti-diagonals for the whole batch at once and
+    keeps only the step each cell came from (one byte: 0 diagonal, 1 in the
+    centroid, 2 in the member, with the tie order of ``warping_path``).  The
+    paths are then traced back for all members together, and the aligned
+    values are added per centroid point in one count.
+    """
+    centroid = np.asarray(centroid, dtype=np.float64)
+    n = len(centroid)
+    members = [np.asarray(v, dtype=np.float64) for v in members if len(v)]
+    if n == 0 or not members:
+        return np.zeros(n), np.zeros(n)
+    batch, lengths = _padded(members)
+    size, m = batch.shape
+    inf = np.inf
+    rev = batch[:, ::-1].copy()  # member values of a diagonal, in increasing i, are one slice of each reversed row
+    prev2, prev1, cur = (np.full((size, n + 1), inf) for _ in range(3))
+    prev2[:, 0] = 0.0
+    steps = np.zeros((n + m + 1, size, n + 1), dtype=np.int8)
+    best = np.empty((size, n))
+    flag = np.empty((size, n), dtype=bool)
+    for k in range(2, n + m + 1):
+        lo, hi = max(1, k - m), min(n, k - 1)
+        cur[:, lo - 1] = inf
+        if hi < n:
+            cur[:, hi + 1] = inf
+        diag, up, left = prev2[:, lo - 1 : hi], prev1[:, lo - 1 : hi], prev1[:, lo : hi + 1]
+        w = hi - lo + 1
+        side, low = best[:, :w], flag[:, :w]
+        np.minimum(up, left, out=side)
+        step = steps[k, :, lo : hi + 1]
+        np.greater(up, left, out=low)  # 1 + this: the step when the diagonal is not taken
+        np.add(low, 1, out=step, casting="unsafe")
+        np.greater(diag, side, out=low)  # the diagonal is taken unless another step is strictly lower
+        step *= low
+        cell = cur[:, lo : hi + 1]
+        np.subtract(centroid[lo - 1 : hi], rev[:, m - k + lo : m - k + hi + 1], out=cell)
+        np.multiply(cell, cell, out=cell)
+        np.minimum(side, diag, out=side)
+        cell += side
+        prev2, prev1, cur = prev1, cur, prev2
+    rows = np.arange(size)
+    i = np.full(size, n)
+    j = lengths.copy()
+    points, values = [i - 1], [batch[rows, j - 1]]
+    live = (i != 1) | (j != 1)
+    while live.any():
+        b, bi, bj = rows[live], i[live], j[live]
+        step = steps[bi + bj, b, bi]
+        bi = bi - (step != 2)
+        bj = bj - (step != 1)
+        i[live], j[live] = bi, bj
+        points.append(bi - 1)
+        values.append(batch[b, bj - 1])
+        live = (i != 1) | (j != 1)
+    at = np.concatenate(points)
+    return np.bincount(at, weights=np.concatenate(values), minlength=n), np.bincount(at, minlength=n).astype(np.float64)

@@ -113,15 +113,32 @@ def dtw_distance_to_item(series: DataFrame, item_id: int) -> DataFrame:
     return spread(series).select("item_id", "values").mapInPandas(distances, "item_id bigint, dtw double")
 
 
+ALIGN_BATCH = 32  # most members aligned together
+ALIGN_BYTES = 256 << 20  # budget of a batch's step table, one byte per cell of every member's cost matrix
+
+
+def align_batch(length: int) -> int:
+    """Members aligned together to a centroid of ``length`` points, within ALIGN_BYTES.
+
+    A member's step table has about (2 x length) x length cells for members
+    as long as the centroid, so long histories align fewer members at once
+    (at least one).
+    """
+    return max(1, min(ALIGN_BATCH, ALIGN_BYTES // max(1, (2 * length + 1) * (length + 1))))
+
+
 def _summer(centroids: list[np.ndarray]):
     def partial_sums(batches):
         sums = [np.zeros(len(c)) for c in centroids]
         counts = [np.zeros(len(c)) for c in centroids]
         for pdf in batches:
-            for cluster, values in zip(pdf["cluster"], pdf["values"]):
-                s, n = dtw.barycenter_sums(centroids[cluster], np.asarray(values, dtype=np.float64))
-                sums[cluster] += s
-                counts[cluster] += n
+            for cluster, group in pdf.groupby("cluster", sort=False):
+                values = _arrays(group["values"])
+                step = align_batch(len(centroids[cluster]))
+                for at in range(0, len(values), step):
+                    s, n = dtw.batch_barycenter_sums(centroids[cluster], values[at : at + step])
+                    sums[cluster] += s
+                    counts[cluster] += n
         for cluster, (s, n) in enumerate(zip(sums, counts)):
             used = np.nonzero(n)[0]
             if len(used):
