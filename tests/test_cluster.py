@@ -77,6 +77,19 @@ def test_batched_barycenter_sums_equal_the_sum_over_members(centroid, members):
     assert got_sums == pytest.approx(sums, abs=1e-12)
 
 
+@settings(max_examples=60, deadline=None)
+@given(pairs=st.lists(st.tuples(st.lists(st.integers(0, 2).map(float), max_size=7), small_ints), min_size=1, max_size=5))
+def test_aligned_points_follow_each_pairs_warping_path(pairs):
+    # Each pair has its own x, as members of different clusters do; an empty x has no path.
+    xs = [np.array(x) for x, _ in pairs]
+    ys = [np.array(y) for _, y in pairs]
+    owner, point, value = dtw.aligned_points(xs, ys)
+    expected = [
+        (b, i, float(ys[b][j])) for b in range(len(pairs)) if len(xs[b]) for i, j in dtw.warping_path(xs[b], ys[b])
+    ]
+    assert sorted(zip(owner.tolist(), point.tolist(), value.tolist())) == sorted(expected)
+
+
 def test_distances_in_memory_bounded_chunks_are_unchanged(monkeypatch):
     rng = np.random.default_rng(3)
     xs = [rng.standard_normal(int(k)) for k in rng.integers(0, 25, 40)]
@@ -141,3 +154,29 @@ def test_series_arrays_leave_out_nulls_in_time_order(spark):
     scaled = spark.createDataFrame(rows, "item_id bigint, name string, datetime timestamp, price_scaled double")
     out = cluster.series_arrays(scaled).collect()
     assert [list(r["values"]) for r in out] == [[1.0, 3.0]]
+
+
+def test_barycenter_centroids_match_a_plain_computation(spark):
+    # Invented series of unequal lengths; the five smallest ids start the clusters.
+    rng = np.random.default_rng(11)
+    rows = [(i, f"s{i}", [float(v) for v in rng.standard_normal(int(rng.integers(5, 12)))]) for i in range(20)]
+    series = spark.createDataFrame(rows, "item_id bigint, name string, values array<double>")
+    got = {}
+    for r in cluster.dba_centroids(series, passes=3).collect():
+        got.setdefault(r["cluster"], {})[r["position"]] = r["value"]
+
+    values = {i: np.array(v) for i, _, v in rows}
+    centroids = [values[i].copy() for i in range(5)]
+    labels = {i: int(np.argmin([dtw.dtw_distance(v, c) for c in centroids])) for i, v in values.items()}
+    for _ in range(3):
+        updated = [c.copy() for c in centroids]
+        for k, c in enumerate(centroids):
+            sums, counts = np.zeros(len(c)), np.zeros(len(c))
+            for i, v in values.items():
+                if labels[i] == k:
+                    s, n = dtw.barycenter_sums(c, v)
+                    sums, counts = sums + s, counts + n
+            updated[k][counts > 0] = sums[counts > 0] / counts[counts > 0]
+        centroids = updated
+    for k, c in enumerate(centroids):
+        assert [got[k][p] for p in range(len(c))] == pytest.approx(list(c), rel=1e-9, abs=1e-12)

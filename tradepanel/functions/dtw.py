@@ -148,23 +148,36 @@ def barycenter_sums(centroid: np.ndarray, member: np.ndarray) -> tuple[np.ndarra
 
 
 def batch_barycenter_sums(centroid: np.ndarray, members: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """``barycenter_sums`` added over a batch of members aligned to one centroid.
-
-    The forward pass runs along anti-diagonals for the whole batch at once and
-    keeps only the step each cell came from (one byte: 0 diagonal, 1 in the
-    centroid, 2 in the member, with the tie order of ``warping_path``).  The
-    paths are then traced back for all members together, and the aligned
-    values are added per centroid point in one count.
-    """
+    """``barycenter_sums`` added over a batch of members aligned to one centroid."""
     centroid = np.asarray(centroid, dtype=np.float64)
     n = len(centroid)
-    members = [np.asarray(v, dtype=np.float64) for v in members if len(v)]
-    if n == 0 or not members:
-        return np.zeros(n), np.zeros(n)
-    batch, lengths = _padded(members)
-    size, m = batch.shape
+    _, point, value = aligned_points([centroid] * len(members), members)
+    return np.bincount(point, weights=value, minlength=n), np.bincount(point, minlength=n).astype(np.float64)
+
+
+def aligned_points(xs: list[np.ndarray], ys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every cell of the optimal warping path of each pair (xs[b], ys[b]).
+
+    Returns three equal-length arrays: the pair b, the index i into xs[b], and
+    the value ys[b][j] aligned to it, one entry per path cell (the cells of
+    ``warping_path``).  Pairs with an empty side have no cells.
+
+    The forward pass runs along anti-diagonals for all pairs at once and
+    keeps only the step each cell came from (one byte: 0 diagonal, 1 in x, 2
+    in y, with the tie order of ``warping_path``); the paths are then traced
+    back for all pairs together.  Each pair may have its own x, so members of
+    different clusters share one batch.
+    """
+    kept = [b for b in range(len(xs)) if len(xs[b]) and len(ys[b])]
+    if not kept:
+        nothing = np.zeros(0, dtype=np.int64)
+        return nothing, nothing, np.zeros(0)
+    x, x_len = _padded([np.asarray(xs[b], dtype=np.float64) for b in kept])
+    y, y_len = _padded([np.asarray(ys[b], dtype=np.float64) for b in kept])
+    size, n = x.shape
+    m = y.shape[1]
     inf = np.inf
-    rev = batch[:, ::-1].copy()  # member values of a diagonal, in increasing i, are one slice of each reversed row
+    y_rev = y[:, ::-1].copy()  # y values of a diagonal, in increasing i, are one slice of each reversed row
     prev2, prev1, cur = (np.full((size, n + 1), inf) for _ in range(3))
     prev2[:, 0] = 0.0
     steps = np.zeros((n + m + 1, size, n + 1), dtype=np.int8)
@@ -185,15 +198,15 @@ def batch_barycenter_sums(centroid: np.ndarray, members: list[np.ndarray]) -> tu
         np.greater(diag, side, out=low)  # the diagonal is taken unless another step is strictly lower
         step *= low
         cell = cur[:, lo : hi + 1]
-        np.subtract(centroid[lo - 1 : hi], rev[:, m - k + lo : m - k + hi + 1], out=cell)
+        np.subtract(x[:, lo - 1 : hi], y_rev[:, m - k + lo : m - k + hi + 1], out=cell)
         np.multiply(cell, cell, out=cell)
         np.minimum(side, diag, out=side)
         cell += side
         prev2, prev1, cur = prev1, cur, prev2
     rows = np.arange(size)
-    i = np.full(size, n)
-    j = lengths.copy()
-    points, values = [i - 1], [batch[rows, j - 1]]
+    i = x_len.copy()
+    j = y_len.copy()
+    owners, points, values = [rows], [i - 1], [y[rows, j - 1]]
     live = (i != 1) | (j != 1)
     while live.any():
         b, bi, bj = rows[live], i[live], j[live]
@@ -201,8 +214,8 @@ def batch_barycenter_sums(centroid: np.ndarray, members: list[np.ndarray]) -> tu
         bi = bi - (step != 2)
         bj = bj - (step != 1)
         i[live], j[live] = bi, bj
+        owners.append(b)
         points.append(bi - 1)
-        values.append(batch[b, bj - 1])
+        values.append(y[b, bj - 1])
         live = (i != 1) | (j != 1)
-    at = np.concatenate(points)
-    return np.bincount(at, weights=np.concatenate(values), minlength=n), np.bincount(at, minlength=n).astype(np.float64)
+    return np.asarray(kept)[np.concatenate(owners)], np.concatenate(points), np.concatenate(values)

@@ -128,22 +128,32 @@ def align_batch(length: int) -> int:
 
 
 def _summer(centroids: list[np.ndarray]):
+    """Per (cluster, centroid point): sums and counts of the member values aligned to it, per task.
+
+    The task aligns its members in batches whatever their clusters; a
+    flat index (cluster offset + point) collects the sums of all clusters.
+    """
+    offsets = np.cumsum([0] + [len(c) for c in centroids])
+    slots = int(offsets[-1])
+    step = align_batch(max((len(c) for c in centroids), default=0))
+
     def partial_sums(batches):
-        sums = [np.zeros(len(c)) for c in centroids]
-        counts = [np.zeros(len(c)) for c in centroids]
+        sums, counts = np.zeros(slots), np.zeros(slots)
         for pdf in batches:
-            for cluster, group in pdf.groupby("cluster", sort=False):
-                values = _arrays(group["values"])
-                step = align_batch(len(centroids[cluster]))
-                for at in range(0, len(values), step):
-                    s, n = dtw.batch_barycenter_sums(centroids[cluster], values[at : at + step])
-                    sums[cluster] += s
-                    counts[cluster] += n
-        for cluster, (s, n) in enumerate(zip(sums, counts)):
-            used = np.nonzero(n)[0]
+            clusters = pdf["cluster"].to_numpy(dtype=np.int64)
+            values = _arrays(pdf["values"])
+            for at in range(0, len(values), step):
+                mine = clusters[at : at + step]
+                owner, point, value = dtw.aligned_points([centroids[c] for c in mine], values[at : at + step])
+                flat = offsets[mine[owner]] + point
+                sums += np.bincount(flat, weights=value, minlength=slots)
+                counts += np.bincount(flat, minlength=slots)
+        for cluster in range(len(centroids)):
+            lo, hi = offsets[cluster], offsets[cluster + 1]
+            used = np.nonzero(counts[lo:hi])[0]
             if len(used):
                 yield pd.DataFrame(
-                    {"cluster": np.int32(cluster), "position": used.astype("int32"), "total": s[used], "n": n[used]}
+                    {"cluster": np.int32(cluster), "position": used.astype("int32"), "total": sums[lo:hi][used], "n": counts[lo:hi][used]}
                 )
 
     return partial_sums
@@ -187,8 +197,8 @@ def centroid_rows(spark, centroids: list[np.ndarray]) -> DataFrame:
 def dba_centroids(series: DataFrame, passes: int = BARYCENTER_PASSES) -> DataFrame:
     """Stand-in centroids refined by barycenter averaging over their fixed members."""
     start = _centroid_list(standin_centroids(series))
-    labels = assign_to(spread(series), start).select("item_id", "cluster")
-    members = materialize(spread(series.join(labels, "item_id")))
+    unlabelled = spread(series.select("item_id", "name", "values")).withColumn("cluster", F.lit(None).cast("int"))
+    members = materialize(unlabelled.mapInPandas(_relabeler(start), ROUND_SCHEMA))
     return centroid_rows(series.sparkSession, barycenter_update(members, start, passes))
 
 
@@ -227,6 +237,33 @@ def kmeans_plus_plus(series: DataFrame, k: int, seed: int = SEED) -> list[np.nda
     return seeds
 
 
+ROUND_SCHEMA = "item_id bigint, name string, values array<double>, cluster int, distance double, moved boolean"
+
+
+def _relabeler(centroids: list[np.ndarray]):
+    """Nearest centroid per series, carried with the series and whether its label changed."""
+
+    def relabel(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            dist = np.vstack([dtw.dtw_distances(_arrays(pdf["values"]), c) for c in centroids])
+            best = dist.argmin(axis=0)  # first minimum: ties go to the lowest cluster
+            before = pd.to_numeric(pdf["cluster"], errors="coerce").to_numpy(dtype=np.float64)
+            yield pd.DataFrame(
+                {
+                    "item_id": pdf["item_id"].astype("int64"),
+                    "name": pdf["name"],
+                    "values": pdf["values"],
+                    "cluster": best.astype("int32"),
+                    "distance": dist[best, np.arange(len(pdf))],
+                    "moved": np.isnan(before) | (before != best),
+                }
+            )
+
+    return relabel
+
+
 def dtw_kmeans(
     series: DataFrame,
     k: int = N_CLUSTERS,
@@ -240,27 +277,35 @@ def dtw_kmeans(
     Rounds of (assign, barycenter update) stop early when no label changes,
     and an update's passes stop once no centroid point moves more than ``tol``.
     A cluster left empty is re-seeded with the series farthest from its
-    centroid.  The series are checkpointed once and every round reads them.
+    centroid.
+
+    Each round relabels the series where they lie: the task that finds a
+    series' nearest centroid also emits the series and whether its label
+    moved, and that result is checkpointed once.  The barycenter passes read
+    it as is, so a round needs no join and no repartition; one aggregate of
+    k rows gives the cluster sizes and the number of moved labels.
     """
-    data = materialize(spread(series.select("item_id", "name", "values")))
+    data = materialize(spread(series.select("item_id", "name", "values"))).withColumn(
+        "cluster", F.lit(None).cast("int")
+    )
     centroids = kmeans_plus_plus(data, k, seed)
-    previous = None
-    labels = None
-    for _ in range(max_iter):
-        labels = materialize(assign_to(data, centroids))
-        sizes = {r["cluster"]: r["count"] for r in labels.groupBy("cluster").count().collect()}
-        for empty in [c for c in range(len(centroids)) if c not in sizes]:
-            far = labels.orderBy(F.desc("distance"), "item_id").limit(1).join(data, "item_id").collect()
-            centroids[empty] = np.asarray(far[0]["values"], dtype=np.float64)
-        if previous is not None:
-            changed = labels.alias("a").join(previous.alias("b"), "item_id").where(F.col("a.cluster") != F.col("b.cluster"))
-            if changed.limit(1).count() == 0:
-                break
-        members = materialize(spread(data.join(labels.select("item_id", "cluster"), "item_id")))
-        centroids = barycenter_update(members, centroids, passes, tol)
-        previous = labels
-    final = assign_to(data, centroids)
-    return data.select("item_id", "name").join(final, "item_id")
+    final = None
+    for round_no in range(max_iter):
+        labelled = materialize(data.mapInPandas(_relabeler(centroids), ROUND_SCHEMA))
+        stats = labelled.groupBy("cluster").agg(F.sum(F.col("moved").cast("long")).alias("moved")).collect()
+        sizes = {r["cluster"] for r in stats}
+        empty = [c for c in range(len(centroids)) if c not in sizes]
+        for c in empty:
+            far = labelled.orderBy(F.desc("distance"), "item_id").select("values").limit(1).collect()
+            centroids[c] = np.asarray(far[0]["values"], dtype=np.float64)
+        if round_no > 0 and sum(r["moved"] for r in stats) == 0:
+            final = None if empty else labelled
+            break
+        centroids = barycenter_update(labelled, centroids, passes, tol)
+        data = labelled.select("item_id", "name", "values", "cluster")
+    if final is None:
+        final = data.select("item_id", "name", "values", "cluster").mapInPandas(_relabeler(centroids), ROUND_SCHEMA)
+    return final.select("item_id", "name", "cluster", "distance")
 
 
 def cluster_sizes(assignment: DataFrame) -> DataFrame:
