@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradepanel.llm import decontaminate, line_dedup, quality
+from tradepanel.llm import decontaminate, line_dedup, packing, quality, simhash, substring_dedup, token_files
+from tradepanel.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +42,32 @@ def repeated_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the three-line windows that occur earlier, with the lines it lost."""
     cleaned = line_dedup.remove_repeated_lines(_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "text", "n_lines_removed")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the group of near copies it belongs to."""
+    found = simhash.near_duplicates(_table(spark, folder, "documents"))
+    return found.select("doc_id", simhash.as_hex("print").alias("fingerprint"), "component_id")
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Place of every tokenised document, or piece of one, in training sequences of 2,048 tokens."""
+    tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.token_pieces(_table(spark, folder, "documents"), tokenizer)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def stored_token_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write all documents as token files, read them back, and list what each document holds there."""
+    tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = scratch_path(spark, "token-files")
+    token_files.write_token_files(_table(spark, folder, "documents"), path, tokenizer, end_id=2)
+    stored = token_files.read_token_files(spark, path)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its words, how many lie in 20-word passages seen earlier, and a digest of the rest."""
+    cleaned = substring_dedup.remove_repeated_passages(_table(spark, folder, "documents"))
+    kept = F.sha2(F.coalesce("text", F.lit("")), 256)
+    return cleaned.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
