@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradepanel.llm import decontaminate, line_dedup, packing, quality, simhash, substring_dedup, token_files
+from tradepanel.llm import decontaminate, line_dedup, packing, quality, simhash, substring_dedup, token_files, toxicity
 from tradepanel.session import scratch_path
 
 
@@ -71,3 +71,14 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = substring_dedup.remove_repeated_passages(_table(spark, folder, "documents"))
     kept = F.sha2(F.coalesce("text", F.lit("")), 256)
     return cleaned.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labels, by a checksum of the id, is held out for testing."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.train(docs, labels.where(~held_out))
+    return toxicity.score(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )

@@ -47,26 +47,35 @@ def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
 _BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
-def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word between white space, and where each text's words start (one more entry than texts)."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All UTF-8 bytes of a text column, and where each text starts; a null is an empty text."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
+    if not len(texts):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]] if len(texts) else np.zeros(0, np.uint8)
-    offsets = offsets - offsets[0]
-    white = WHITE[data]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    return data, offsets - offsets[0]
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every word; ``between`` tells for each byte value whether it parts words."""
+    apart = between[data]
     before, after = np.ones(len(data), bool), np.ones(len(data), bool)
-    before[1:], after[:-1] = white[:-1], white[1:]
+    before[1:], after[:-1] = apart[:-1], apart[1:]
     before[offsets[offsets < len(data)]] = True
     after[offsets[offsets > 0] - 1] = True
-    starts, ends = np.flatnonzero(~white & before), np.flatnonzero(~white & after) + 1
-    hashes = np.concatenate(
-        [_hashed_bytes(data, starts[i : i + PIECE], ends[i : i + PIECE]) for i in range(0, len(starts), PIECE)]
-        or [np.zeros(0, np.uint64)]
-    )
-    return hashes, np.searchsorted(starts, offsets)
+    return np.flatnonzero(~apart & before), np.flatnonzero(~apart & after) + 1
+
+
+def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word between white space, and where each text's words start (one more entry than texts)."""
+    data, offsets = text_bytes(texts)
+    starts, ends = word_spans(data, offsets, WHITE)
+    return hashed_spans(data, starts, ends), np.searchsorted(starts, offsets)
 
 
-def _hashed_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hashed_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of data[start:end] for spans in ascending order."""
     result, first = np.empty(len(starts), np.uint64), 0
     while first < len(starts):  # the bytes grow eightfold, so they are taken in pieces
         at = starts[first]
