@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradepanel.llm import decontaminate, line_dedup, packing, quality, simhash, substring_dedup, token_files, toxicity
+from tradepanel.llm import decontaminate, line_dedup, packing, personal_data, quality, simhash, substring_dedup, token_files, toxicity
 from tradepanel.session import scratch_path
 
 
@@ -82,3 +82,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, and how many of the certain spans are of each kind."""
+    found = personal_data.find(_table(spark, folder, "documents"))
+    count = lambda kind: F.size(F.filter("certain", lambda s: s["kind"] == personal_data.KINDS.index(kind)))
+    return found.select(
+        "doc_id", *[count(kind).cast("bigint").alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(personal_data.listed("certain"), 256).alias("base_sha256"), personal_data.listed("spans").alias("spans"),
+    )
