@@ -15,10 +15,11 @@ from functools import lru_cache
 import numpy as np
 
 BLOCK = 1024  # ids in a block
-SLOTS = 1024  # remembered contexts per block and order
+SLOTS = 1024  # remembered contexts per block and order, a power of two
 SHARE_BITS = 13
-TOP, LOW = np.uint64(1 << 48), np.uint64(1 << 44)
-U64, SIXTEEN = np.uint64, np.uint64(16)
+U64 = np.uint64
+WORD = U64(32)  # bits written at a time
+TOP, LOW = U64(1 << 32), U64(1 << 31)
 
 
 @lru_cache(maxsize=2)
@@ -36,87 +37,97 @@ class Predictors:
     """The three guesses of every block and the shares they have earned."""
 
     def __init__(self, blocks: int):
-        self.row = np.arange(blocks) * SLOTS
+        self.blocks = np.arange(blocks)
+        self.row = self.blocks * SLOTS
         self.after_two = np.full(blocks * SLOTS, -1, np.int32)
         self.after_one = np.full(blocks * SLOTS, -1, np.int32)
         self.leader, self.lead = np.full(blocks, -1, np.int32), np.zeros(blocks, np.int32)
         self.last, self.before = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
         self.rates = np.full((3, blocks), 1 << 11, np.int32)  # of 2^13: how often a guess was right
-
-    def guess(self) -> tuple[np.ndarray, np.ndarray]:
-        """Guessed ids (order 2, 1, 0) and where their shares end, cumulatively."""
-        self.two = self.row + ((self.last * 40503 + self.before * 30011) >> 3) % SLOTS
-        self.one = self.row + self.last * 40503 % SLOTS
-        self.guesses = np.stack([self.after_two[self.two], self.after_one[self.one], self.leader])
-        ends = np.zeros((4, len(self.row)), np.int64)
+        self.guesses = np.empty((4, blocks), np.int32)  # the last row is the id itself, for ids not guessed
+        self.ends = np.zeros((5, blocks), np.int32)
+        self.ends[4] = 1 << SHARE_BITS
+
+    def guess(self) -> None:
+        """Set ``guesses`` (order 2, 1, 0) and, cumulatively, where their shares end."""
+        mixed = self.last * 40503
+        self.one = self.row + (mixed >> 3 & SLOTS - 1)
+        self.two = self.row + (mixed + self.before * 30011 >> 3 & SLOTS - 1)
+        two, one, zero = self.guesses[0], self.guesses[1], self.guesses[2]
+        np.take(self.after_two, self.two, out=two)
+        np.take(self.after_one, self.one, out=one)
+        zero[:] = self.leader
+        self.known = self.guesses[:3] >= 0
+        rates = self.rates * self.known
+        rates[1] *= one != two  # a guess made already earns nothing
+        rates[2] *= (zero != one) & (zero != two)
         for k in range(3):  # a later guess shares what the earlier ones leave
-            new = self.guesses[k] >= 0
-            for j in range(k):
-                new &= self.guesses[k] != self.guesses[j]
-            rest = (1 << SHARE_BITS) - 64 - ends[k]
-            ends[k + 1] = ends[k] + (rest * self.rates[k] >> SHARE_BITS) * new
-        return self.guesses, ends.astype(np.uint64)
+            rest = (1 << SHARE_BITS) - 64 - self.ends[k]
+            np.add(self.ends[k], rest * rates[k] >> SHARE_BITS, out=self.ends[k + 1])
+
+    def interval(self, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of the share of each block's guess, or of what the guesses leave."""
+        start = self.ends[kind, self.blocks]
+        return start.astype(U64), (self.ends[kind + 1, self.blocks] - start).astype(U64)
 
     def learn(self, ids: np.ndarray) -> None:
-        right = self.guesses == ids
-        self.rates += ((right * ((1 << SHARE_BITS) - 1) - self.rates) >> 4) * (self.guesses >= 0)
+        right = self.guesses[:3] == ids
+        self.rates += ((right * np.int32((1 << SHARE_BITS) - 1) - self.rates) >> 4) * self.known
         self.after_two[self.two] = ids
         self.after_one[self.one] = ids
-        self.lead += np.where(right[2], 1, -1)
-        lost = self.lead < 0
+        self.lead += 2 * right[2].astype(np.int32) - 1
+        lost = np.flatnonzero(self.lead < 0)
         self.leader[lost], self.lead[lost] = ids[lost], 1
         self.before, self.last = self.last, ids.astype(np.int64)
 
 
-def _narrow(low, width, start, share, bits):
-    """Narrow the interval of every block to [start, start + share) of 2^bits."""
-    unit = width >> U64(bits)
-    return low + unit * start, unit * share
+def _settle(low: np.ndarray, width: np.ndarray) -> np.ndarray:
+    """Blocks whose next 32 bits are known, after cutting intervals that are too narrow to go on.
 
-
-def _settled(low, width):
-    """Blocks whose next 16 bits are known, after cutting intervals that are too narrow to go on."""
+    An id takes fewer than 32 bits, so one word per step is enough.
+    """
     same = (low ^ (low + width)) < TOP
-    tight = ~same & (width < LOW)
-    if tight.any():
-        width = np.where(tight, (~low + U64(1)) & (LOW - U64(1)), width)
-    return np.flatnonzero(same | tight), width
+    tight = np.flatnonzero((width < LOW) & ~same)
+    if len(tight):
+        width[tight] = (~low[tight] + U64(1)) & (LOW - U64(1))
+        same[tight] = True
+    return np.flatnonzero(same)
 
 
 def encode(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
-    """Encode rows of ids, one block a row; returns the 16-bit words of all blocks and the words per block."""
+    """Encode rows of ids, one block a row; returns the 32-bit words of all blocks and the words per block."""
     blocks, steps = ids.shape
     starts, _, prior_bits = _prior(vocabulary)
-    bits = SHARE_BITS + prior_bits
-    model = Predictors(blocks)
+    columns = np.ascontiguousarray(ids.T).astype(np.int32)
+    model, prior = Predictors(blocks), U64(prior_bits)
     low, width = np.zeros(blocks, U64), np.full(blocks, (1 << 64) - 1, U64)
-    out, sizes = np.zeros((blocks, 3 * steps + 4), "<u2"), np.zeros(blocks, np.int64)
+    out, sizes = np.zeros((blocks, steps + 2), "<u4"), np.zeros(blocks, np.int64)
     with np.errstate(over="ignore"):
-        for step in range(steps):
-            now = ids[:, step].astype(np.int32)
-            guesses, ends = model.guess()
-            start = ends[3] << U64(prior_bits)
-            rest = U64(1 << SHARE_BITS) - ends[3]
-            start += rest * starts[now]
-            share = rest * (starts[now + 1] - starts[now])
-            for k in (2, 1, 0):
-                hit = (guesses[k] == now) & (ends[k + 1] > ends[k])
-                start = np.where(hit, ends[k] << U64(prior_bits), start)
-                share = np.where(hit, (ends[k + 1] - ends[k]) << U64(prior_bits), share)
-            low, width = _narrow(low, width, start, share, bits)
-            while True:
-                ready, width = _settled(low, width)
-                if not len(ready):
-                    break
-                out[ready, sizes[ready]] = low[ready] >> U64(48)
-                sizes[ready] += 1
-                low[ready] <<= SIXTEEN
-                width[ready] <<= SIXTEEN
+        for now in columns:
+            model.guess()
+            model.guesses[3] = now
+            hit = model.guesses == now
+            hit[:3] &= model.ends[1:4] > model.ends[:3]
+            kind = hit.argmax(0)
+            start, share = model.interval(kind)
+            start, free = start << prior, np.flatnonzero(kind == 3)
+            first = starts[now[free]]
+            start[free] += share[free] * first
+            size = share << prior
+            size[free] = share[free] * (starts[now[free] + 1] - first)
+            unit = width >> U64(SHARE_BITS + prior_bits)
+            low += unit * start
+            width = unit * size
+            ready = _settle(low, width)
+            out[ready, sizes[ready]] = low[ready] >> WORD
+            sizes[ready] += 1
+            low[ready] <<= WORD
+            width[ready] <<= WORD
             model.learn(now)
-        for _ in range(4):
-            out[np.arange(blocks), sizes] = low >> U64(48)
+        for _ in range(2):
+            out[model.blocks, sizes] = low >> WORD
             sizes += 1
-            low = low << SIXTEEN
+            low <<= WORD
     return out[np.arange(out.shape[1]) < sizes[:, None]], sizes
 
 
@@ -124,40 +135,36 @@ def decode(words: np.ndarray, sizes: np.ndarray, steps: int, vocabulary: int) ->
     """The rows of ids that ``encode`` was given."""
     blocks = len(sizes)
     starts, at, prior_bits = _prior(vocabulary)
-    bits = SHARE_BITS + prior_bits
-    model = Predictors(blocks)
-    ids = np.zeros((blocks, steps), np.uint32)
-    words = np.concatenate([words, np.zeros(4, "<u2")]).astype(U64)
+    model, prior = Predictors(blocks), U64(prior_bits)
+    columns = np.zeros((steps, blocks), np.uint32)
+    words = np.concatenate([words, np.zeros(2, "<u4")]).astype(U64)
     next_word = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
-    low, width, code = np.zeros(blocks, U64), np.full(blocks, (1 << 64) - 1, U64), np.zeros(blocks, U64)
+    low, width = np.zeros(blocks, U64), np.full(blocks, (1 << 64) - 1, U64)
+    code = words[next_word] << WORD | words[next_word + 1]
+    next_word += 2
     with np.errstate(over="ignore"):
-        for _ in range(4):
-            code = code << SIXTEEN | words[next_word]
-            next_word += 1
-        for step in range(steps):
-            guesses, ends = model.guess()
-            point = (code - low) // (width >> U64(bits))
-            share_point = point >> U64(prior_bits)
-            rest = U64(1 << SHARE_BITS) - ends[3]
-            free = share_point >= ends[3]
-            inside = np.where(free, (point - (ends[3] << U64(prior_bits))) // rest, U64(0))
-            now = at[np.minimum(inside, U64(len(at) - 1)).astype(np.int64)].astype(np.int32)
-            start = (ends[3] << U64(prior_bits)) + rest * starts[now]
-            share = rest * (starts[now + 1] - starts[now])
-            for k in (2, 1, 0):
-                hit = (share_point >= ends[k]) & (share_point < ends[k + 1])
-                now = np.where(hit, guesses[k], now)
-                start = np.where(hit, ends[k] << U64(prior_bits), start)
-                share = np.where(hit, (ends[k + 1] - ends[k]) << U64(prior_bits), share)
-            low, width = _narrow(low, width, start, share, bits)
-            while True:
-                ready, width = _settled(low, width)
-                if not len(ready):
-                    break
-                code[ready] = code[ready] << SIXTEEN | words[np.minimum(next_word[ready], len(words) - 1)]
-                next_word[ready] += 1
-                low[ready] <<= SIXTEEN
-                width[ready] <<= SIXTEEN
-            ids[:, step] = now
+        for column in columns:
+            model.guess()
+            unit = width >> U64(SHARE_BITS + prior_bits)
+            point = (code - low) // unit
+            kind = (model.ends[1:4] <= (point >> prior).astype(np.int32)).sum(0)
+            start, share = model.interval(kind)
+            start, free = start << prior, np.flatnonzero(kind == 3)
+            inside = (point[free] - start[free]) // share[free]
+            found = at[np.minimum(inside, U64(len(at) - 1)).astype(np.int64)]
+            model.guesses[3, free] = found
+            now = model.guesses[kind, model.blocks]
+            first = starts[found]
+            size = share << prior
+            size[free] = share[free] * (starts[found + 1] - first)
+            start[free] += share[free] * first
+            low += unit * start
+            width = unit * size
+            ready = _settle(low, width)
+            code[ready] = code[ready] << WORD | words[np.minimum(next_word[ready], len(words) - 1)]
+            next_word[ready] += 1
+            low[ready] <<= WORD
+            width[ready] <<= WORD
+            column[:] = now
             model.learn(now)
-    return ids
+    return np.ascontiguousarray(columns.T)

@@ -85,7 +85,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                words = np.frombuffer(row["payload"], "<u2")
+                words = np.frombuffer(row["payload"], "<u4")
                 blocks = range_coder.decode(words, np.array(row["sizes"]), range_coder.BLOCK, row["vocabulary"])
                 if [zlib.crc32(block) for block in blocks] != row["checksums"]:
                     raise ValueError(f"damaged token block in part {row['part']}")
