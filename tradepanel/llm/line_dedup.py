@@ -44,7 +44,10 @@ def remove_repeated_lines(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     later = windows.join(repeated, ["key", "check"]).where(F.struct("doc_id", "at") > F.col("first"))
     found = later.groupBy("doc_id").agg(F.collect_set("at").alias("_windows"))
 
-    joined = attach(docs, found).withColumn("_lines", F.split("text", "\n"))
+    # Other columns travel in one, where their names can't clash with those used here.
+    others = [name for name in docs.columns if name.lower() not in ("doc_id", "text", "n_lines_removed")]
+    packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_none"), *others).alias("_others"))
+    joined = attach(packed, found).withColumn("_lines", F.split("text", "\n"))
     filled = F.filter(indexes(F.size("_lines")), lambda i: F.get("_lines", i).rlike(NOT_BLANK))
     joined = joined.withColumn("_filled", F.when(F.col("_windows").isNotNull(), filled))
     gone = F.array_distinct(
@@ -55,5 +58,7 @@ def remove_repeated_lines(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     removed = F.coalesce(F.size("_gone"), F.lit(0)).cast("bigint")
     result = joined.withColumns({"text": text, "n_lines_removed": F.when(F.col("_gone").isNull(), 0).otherwise(removed)})
-    order = [name for name in docs.columns if name.lower() != "n_lines_removed"]
-    return result.select(*order, "n_lines_removed")
+    own = ("doc_id", "text")
+    columns = [name if name.lower() in own else F.col("_others")[name].alias(name) for name in docs.columns
+               if name.lower() != "n_lines_removed"]
+    return result.select(*columns, "n_lines_removed")

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
 from functools import lru_cache
-
-import numpy as np
+from struct import pack
 
 REMEMBERED = 400_000  # words whose ids a worker keeps
 
@@ -31,7 +29,7 @@ class TokenIds:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        return [pack(f"<{len(x)}I", *x.ids) for x in found]
 
     def _learn(self, parts: list[str]) -> dict[str, bytes]:
         """Ids of parts not remembered; a stop or comma behind a letter is encoded apart."""
@@ -61,14 +59,3 @@ class TokenIds:
 def token_ids(path: str) -> TokenIds:
     """One encoder per worker and tokenizer file, so its memory serves many batches."""
     return TokenIds(path)
-
-
-def slices(sizes: Iterable[int], most: int) -> list[tuple[int, int]]:
-    """Cut a row of sizes into runs [first, last) of about ``most`` in sum, one item at least."""
-    runs, first, total, n = [], 0, 0, 0
-    for n, size in enumerate(sizes, 1):
-        if n - 1 > first and total + size > most:
-            runs.append((first, n - 1))
-            first, total = n - 1, 0
-        total += size
-    return [*runs, (first, n)] if n else []
