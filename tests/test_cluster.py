@@ -180,3 +180,10 @@ def test_barycenter_centroids_match_a_plain_computation(spark):
         centroids = updated
     for k, c in enumerate(centroids):
         assert [got[k][p] for p in range(len(c))] == pytest.approx(list(c), rel=1e-9, abs=1e-12)
+
+
+def test_centroid_distances(spark):
+    """[0, 1] and [0, 1, 1] warp onto each other; [3] lies 3 and 2 from the points of [0, 1]."""
+    centroids = [np.array(x, float) for x in ([0, 1], [0, 1, 1], [3])]
+    found = {(r.cluster_a, r.cluster_b): r.distance for r in cluster.centroid_distances(spark, centroids).collect()}
+    assert found == {(0, 1): 0.0, (0, 2): pytest.approx(13**0.5), (1, 2): pytest.approx(17**0.5)}

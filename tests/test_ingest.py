@@ -229,3 +229,13 @@ def test_mirror_fetcher_reads_one_body_per_line(scratch_dir):
         handle.write(body({}) + "\n" + body({"1": quote()}) + "\n")
     fetch = mirror_fetcher("file:" + scratch_dir)
     assert len(fetch(E0)) == 2 and fetch(E0 + 3600) == []
+
+
+def test_a_part_file_of_another_shape_is_rejected(spark, scratch_dir):
+    path = f"{scratch_dir}/prices.parquet"
+    good = spark.createDataFrame([], schemas.PRICES)
+    good.write.parquet(path)
+    PriceStore(spark, scratch_dir).prices()
+    good.withColumnRenamed("avgLowPrice", "low").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        PriceStore(spark, scratch_dir).prices()

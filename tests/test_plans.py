@@ -46,10 +46,12 @@ def test_loader_shuffles_twice_and_prunes_the_catalogue(spark, store, capsys):
     assert "ReadSchema: struct<id:bigint,name:string>" in main
 
 
-def test_grid_on_a_checkpointed_panel_needs_at_most_one_exchange(spark, store, capsys):
+def test_grid_deals_out_the_panel_once(spark, store, capsys):
     panel = jobs._panel(spark, support.data_dir("sf0.001"))
     text = plan_text(panel, capsys)
-    assert "Subqueries" not in text and shuffles(text) <= 1
+    dealt = re.findall(r"^Arguments: (\w+).*ENSURE_REQUIREMENTS", text, flags=re.MULTILINE)
+    # The others gather the set of observed times into one row.
+    assert dealt.count("hashpartitioning") == 1 and set(dealt) <= {"hashpartitioning", "SinglePartition"}
     assert not any(node in text for node in CARTESIAN_NODES)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tradepanel import schemas
 from tradepanel.operators import clean, explore, forecast
+from tradepanel.sources import payloads
 
 T0 = datetime(2022, 1, 1, tzinfo=timezone.utc)
 
@@ -244,12 +245,37 @@ def test_training_precedes_testing(spark):
         assert step_of[r["datetime"]] >= folds[r["fold"]]
 
 
-def test_grid_fallback_for_long_histories_gives_the_same_rows(spark, monkeypatch):
-    df = panel(
-        spark,
-        [(1, "A", 0, 1.0, 1.0, 1.0), (1, "A", 5, 2.0, 1.0, 1.0), (2, None, 3, 3.0, 0.0, 2.0), (3, "C", 9, 4.0, 0.0, 1.0)],
-    )
-    inline = sorted(map(tuple, clean.dense_grid(df).collect()), key=str)
-    monkeypatch.setattr(clean, "HOUR_LOOKUP_LIMIT", 0)
-    joined = sorted(map(tuple, clean.dense_grid(df).collect()), key=str)
-    assert inline == joined and len(inline) == 12
+def test_grid_takes_times_between_hours(spark):
+    """A quote at 01:30 is a time of its own for every item."""
+    df = panel(spark, [(1, "A", 0, 1.0, 1.0, 1.0), (2, None, 3, 3.0, 0.0, 2.0)])
+    half = df.where("item_id = 1").withColumn("datetime", F.col("datetime") + F.expr("interval 90 minutes"))
+    grid = clean.dense_grid(df.union(half)).collect()
+    times = {r["datetime"] for r in grid}
+    assert len(grid) == 6 and len(times) == 3
+    assert sum(r["price"] is not None for r in grid) == 3
+
+
+def test_wide_columns_that_differ_by_case_can_be_stored(spark, scratch_dir):
+    rows = [(1, "Ore", 0, 1.0), (2, "ore", 0, 2.0), (3, "Datetime", 0, 3.0), (4, "Log", 0, 4.0)]
+    df = spark.createDataFrame(rows, "item_id bigint, name string, h int, price_scaled double")
+    df = df.withColumn("datetime", F.timestamp_seconds("h"))
+    explore.pivot_wide(df).write.parquet(f"{scratch_dir}/wide")
+    stored = spark.read.parquet(f"{scratch_dir}/wide")
+    assert stored.columns == ["datetime", "Ore [1]", "ore [2]", "Datetime [3]", "Log"]
+    assert tuple(stored.first())[1:] == (1.0, 2.0, 3.0, 4.0)
+
+
+def test_only_whole_json_bodies_count_and_bad_entries_cost_only_themselves(spark):
+    """Deliberately malformed payloads, made up for the test."""
+    quote = '{"avgHighPrice": 1, "highPriceVolume": 2, "avgLowPrice": 3, "lowPriceVolume": 4}'
+    bodies = {
+        1: f'{{"data": {{"1": {quote}}}}} and more',
+        2: f'{{"data": {{"1": {quote}, "2": 5}}}}',
+        3: '{"data": 5}',
+        4: '{"data": {}}  ',
+        5: f'{{"data": {{"1": {quote}}}',
+    }
+    df = spark.createDataFrame([(k, v, 0) for k, v in bodies.items()], "timestamp bigint, body string, t int")
+    df = df.select("timestamp", "body", F.timestamp_seconds("t").alias("fetched_at"))
+    found = {r["timestamp"]: (r["status"], r["n_quotes"], r["n_complete"]) for r in payloads.classify_payloads(df).collect()}
+    assert found == {1: ("not_json", 0, 0), 2: ("ok", 2, 1), 3: ("error", 0, 0), 4: ("empty", 0, 0), 5: ("not_json", 0, 0)}

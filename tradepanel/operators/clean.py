@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradepanel.functions import measures as M
-from tradepanel.operators.common import long_array
 from tradepanel.schemas import PANEL_COLUMNS, QUOTE_FIELDS
 
 LIQUIDITY_THRESHOLD = 10_000_000.0  # mean high-side value traded per hour
@@ -176,92 +175,38 @@ def remove_outliers(panel: DataFrame, z: float = OUTLIER_Z) -> DataFrame:
     return scored.where(~F.coalesce(F.col("zscore") > F.lit(float(z)), F.lit(False))).select(*panel.columns)
 
 
-HOUR_LOOKUP_LIMIT = 1_000_000  # observed hours inlined as a lookup (about 114 years of hours)
-
-
-def observed_hours(panel: DataFrame) -> list[int] | None:
-    """The panel's sorted distinct hours (epoch seconds), or None beyond HOUR_LOOKUP_LIMIT.
-
-    The hour set is bounded by the length of the history, not by the number
-    of items; it is counted first and fetched only when within the limit.
-    Every hour must be a whole hour, which the fetch checks.
-    """
-    epoch = M.epoch_seconds("datetime")
-    hours = panel.select(epoch.alias("h")).distinct()
-    if hours.count() > HOUR_LOOKUP_LIMIT:
-        return None
-    checked = F.assert_true(F.col("h") % M.SECONDS_PER_HOUR == 0, "datetime must be a whole hour")
-    row = hours.select(F.sort_array(F.collect_list(F.when(checked.isNull(), F.col("h")))).alias("hours")).first()
-    return list(row["hours"]) if row else []
-
-
-def _positions(hours: list[int]) -> list[int]:
-    """For every whole hour from the first observed to the last, the index of the latest observed one."""
-    out: list[int] = []
-    for k, h in enumerate(hours):
-        following = hours[k + 1] if k + 1 < len(hours) else h + M.SECONDS_PER_HOUR
-        out.extend([k] * ((following - h) // M.SECONDS_PER_HOUR))
-    return out
-
-
 def dense_grid(panel: DataFrame) -> DataFrame:
-    """Every item of the panel at every hour the panel observes.
+    """Every item of the panel at every time the panel observes.
 
-    Hours are the panel's own distinct hours, not the calendar.  The grid is
+    Times are the panel's own distinct ones, not the calendar.  The grid is
     generated inside each item's partition: every row emits itself and the
-    observed hours up to the item's next row (the item's first row also
-    emits the hours before it, its last row those after it), sliced from the
-    sorted hour array.  A row finds its place in that array with one access
-    to an hour -> position array.  No cross join, no join back and no
-    shuffle beyond the one on the item key.  Gap rows have null measures.
-    Beyond HOUR_LOOKUP_LIMIT hours the grid is built with equi-joins instead.
+    observed times up to the item's next row (the item's first row also
+    emits the times before it, its last row those after it), sliced from
+    their sorted array.  No cross join, no join back and no shuffle beyond
+    the one on the item key.  Gap rows have null measures.  The array grows
+    with the length of the history, not with the number of items or rows.
     """
-    listed = observed_hours(panel)
-    if listed is None:
-        return _grid_by_join(panel)
-    hours = long_array(listed)
-    position = long_array(_positions(listed))
-    first_hour = F.lit(listed[0] if listed else 0).cast("long")
-    epoch = M.epoch_seconds("datetime")
-    index = F.element_at(position, ((epoch - first_hour) / F.lit(M.SECONDS_PER_HOUR)).cast("int") + 1).cast("int")
-    placed = panel.select("*", index.alias("_k")).select(
+    observed = panel.agg(F.sort_array(F.collect_set("datetime")).alias("times"))
+    times = observed.scalar()
+    numbered = observed.select(F.posexplode("times").alias("_k", "datetime"))
+    placed = panel.join(F.broadcast(numbered), "datetime").select(
         "*",
-        F.coalesce(F.lead("_k").over(by_item_in_time()), F.lit(len(listed))).alias("_next"),
+        F.coalesce(F.lead("_k").over(by_item_in_time()), F.size(times)).alias("_next"),
         F.lag("_k").over(by_item_in_time()).isNull().alias("_first"),
     )
-    before = F.when(F.col("_first"), F.slice(hours, 1, F.col("_k"))).otherwise(F.array().cast("array<bigint>"))
-    after = F.slice(hours, F.col("_k") + 2, F.col("_next") - F.col("_k") - 1)
-    own = F.array(F.lit(-1).cast("bigint"))  # marks the row's own hour
-    spread = placed.select("*", F.explode(F.concat(before, own, after)).alias("_hour"))
-    mine = F.col("_hour") == F.lit(-1)
+    before = F.when(F.col("_first"), F.slice(times, 1, F.col("_k"))).otherwise(F.array().cast("array<timestamp>"))
+    after = F.slice(times, F.col("_k") + 2, F.greatest(F.col("_next") - F.col("_k") - 1, F.lit(0)))
+    own = F.array(F.lit(None).cast("timestamp"))  # marks the row's own time
+    spread = placed.select("*", F.explode(F.concat(before, own, after)).alias("_time"))
+    mine = F.col("_time").isNull()
     return spread.select(
         "item_id",
         "name",
-        F.when(mine, F.col("datetime")).otherwise(F.timestamp_seconds("_hour")).alias("datetime"),
+        F.coalesce("_time", "datetime").alias("datetime"),
         *[F.when(mine, F.col(c)).alias(c) for c in ("price", "margin", "volume")],
     )
 
 
-def _grid_by_join(panel: DataFrame) -> DataFrame:
-    """The same grid from equi-joins, for hour sets too long to inline.
-
-    Each item explodes the whole hours of the history span, a semi-join keeps
-    the observed ones, and a left join on (item, hour) brings the values back.
-    """
-    epoch = M.epoch_seconds("datetime")
-    span = panel.select(F.min(epoch).alias("lo"), F.max(epoch).alias("hi")).first()
-    observed = panel.select("datetime").distinct()
-    items = panel.select("item_id", "name").dropDuplicates(["item_id", "name"])
-    every_hour = F.sequence(F.lit(span["lo"]), F.lit(span["hi"]), F.lit(M.SECONDS_PER_HOUR))
-    skeleton = (
-        items.select("item_id", "name", F.explode(every_hour).alias("_h"))
-        .select("item_id", "name", F.timestamp_seconds("_h").alias("datetime"))
-        .join(observed, "datetime", "left_semi")
-    )
-    values = panel.select("item_id", "datetime", "price", "margin", "volume")
-    return skeleton.join(values, ["item_id", "datetime"], "left").select(*PANEL_COLUMNS)
-
-
 def impute_mean(grid: DataFrame, columns: tuple[str, ...] = ("price", "margin", "volume")) -> DataFrame:
     """Fill nulls with the item's mean of that column over its whole history."""
     filled = {c: F.coalesce(F.col(c), F.avg(c).over(by_item())).alias(c) for c in columns}

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradepanel.functions import dtw
@@ -262,18 +262,16 @@ def _relabeler(centroids: list[np.ndarray]):
     return relabel
 
 
-def dtw_kmeans(
+def fit_dtw_kmeans(
     series: DataFrame,
     k: int = N_CLUSTERS,
     max_iter: int = MAX_ITER,
     passes: int = BARYCENTER_PASSES,
     seed: int = SEED,
-    tol: float = 1e-6,
-) -> DataFrame:
-    """k-means under DTW with barycenter centroids; one cluster label per item.
+) -> tuple[DataFrame, list[np.ndarray]]:
+    """k-means under DTW with barycenter centroids: one cluster label per item, and the centroids.
 
-    Rounds of (assign, barycenter update) stop early when no label changes,
-    and an update's passes stop once no centroid point moves more than ``tol``.
+    Rounds of (assign, barycenter update) stop early when no label changes.
     A cluster left empty is re-seeded with the series farthest from its
     centroid.
 
@@ -293,17 +291,32 @@ def dtw_kmeans(
         stats = labelled.groupBy("cluster").agg(F.sum(F.col("moved").cast("long")).alias("moved")).collect()
         sizes = {r["cluster"] for r in stats}
         empty = [c for c in range(len(centroids)) if c not in sizes]
-        for c in empty:
-            far = labelled.orderBy(F.desc("distance"), "item_id").select("values").limit(1).collect()
-            centroids[c] = np.asarray(far[0]["values"], dtype=np.float64)
+        far = labelled.orderBy(F.desc("distance"), "item_id").select("values").limit(len(empty)).collect() if empty else []
+        for c, row in zip(empty, far):  # a series of its own for each
+            centroids[c] = np.asarray(row["values"], dtype=np.float64)
         if round_no > 0 and sum(r["moved"] for r in stats) == 0:
             final = None if empty else labelled
             break
-        centroids = barycenter_update(labelled, centroids, passes, tol)
+        centroids = barycenter_update(labelled, centroids, passes)
         data = labelled.select("item_id", "name", "values", "cluster")
     if final is None:
         final = data.select("item_id", "name", "values", "cluster").mapInPandas(_relabeler(centroids), ROUND_SCHEMA)
-    return final.select("item_id", "name", "cluster", "distance")
+    return final.select("item_id", "name", "cluster", "distance"), centroids
+
+
+def dtw_kmeans(series: DataFrame, k: int = N_CLUSTERS) -> DataFrame:
+    """The cluster of every item, by ``fit_dtw_kmeans``."""
+    return fit_dtw_kmeans(series, k)[0]
+
+
+def centroid_distances(spark: SparkSession, centroids: list[np.ndarray]) -> DataFrame:
+    """DTW distance between every two of the few centroids of a clustering."""
+    rows = [
+        (a, b, float(dtw.dtw_distances([centroids[a]], centroids[b])[0]), centroids[a].tolist(), centroids[b].tolist())
+        for a in range(len(centroids)) for b in range(a + 1, len(centroids))
+    ]
+    columns = "cluster_a int, cluster_b int, distance double, centroid_a array<double>, centroid_b array<double>"
+    return spark.createDataFrame(rows, columns)
 
 
 def cluster_sizes(assignment: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,6 @@ from tradepanel.operators.common import BROADCAST_ROW_LIMIT, ordinal
 HISTOGRAM_BINS = 500  # equal-width bins of an item's price changes
 SAMPLE_SEED = 42  # seed of the reproducible item samples
 SAMPLE_ITEMS = 5  # items drawn for the forecasting study
-PIVOT_MAX_COLUMNS = 10_000  # widest reshape accepted (one column per item)
 
 
 def filter_time_series(
@@ -45,11 +45,8 @@ def filter_time_series(
 
 
 def _as_timestamp(value: datetime | str) -> datetime:
-    if isinstance(value, datetime):
-        return value
-    from datetime import timezone
-
-    parsed = datetime.fromisoformat(str(value).replace("Z", "+00:00"))
+    """A time with its zone; UTC where none is given."""
+    parsed = value if isinstance(value, datetime) else datetime.fromisoformat(str(value).replace("Z", "+00:00"))
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
 
 
@@ -173,25 +170,19 @@ def item_quality_report(
 def pivot_wide(scaled: DataFrame, value: str = "price_scaled", item_ids: Sequence[int] | None = None) -> DataFrame:
     """One row per time, one column per item holding ``value``.
 
-    Columns are keyed on item_id and labelled with the item's name; a name
-    shared by several of the chosen items gets the id appended, so two items
-    never fold into one column.  The reshape is wide by nature: the list of
-    chosen items (at most PIVOT_MAX_COLUMNS) is read to name the columns.
+    Columns are keyed on item_id and labelled with the item's name.  Names
+    that differ at most in case, or equal the time column's, get the id
+    appended, so no two columns clash in a stored table.  The reshape is wide
+    by nature: the chosen items are read to name the columns.
     """
     rows = scaled if item_ids is None else scaled.where(F.col("item_id").isin([int(i) for i in item_ids]))
-    items = item_key(rows).orderBy("item_id").limit(PIVOT_MAX_COLUMNS + 1).collect()
-    if len(items) > PIVOT_MAX_COLUMNS:
-        raise ValueError(f"pivot_wide makes one column per item; choose at most {PIVOT_MAX_COLUMNS} items")
-    counts: dict[str | None, int] = {}
-    for r in items:
-        counts[r["name"]] = counts.get(r["name"], 0) + 1
-    labels = {
-        r["item_id"]: (r["name"] if counts[r["name"]] == 1 and r["name"] is not None else f"{r['name']} [{r['item_id']}]")
-        for r in items
-    }
-    ids = [r["item_id"] for r in items]
-    wide = rows.groupBy("datetime").pivot("item_id", ids).agg(F.first(value))
-    return wide.select("datetime", *[F.col(f"`{i}`").alias(labels[i]) for i in ids])
+    items = item_key(rows).orderBy("item_id").collect()
+    plain = Counter((r["name"] or "").lower() for r in items)
+    plain["datetime"] += 1
+    clashes = lambda r: r["name"] is None or plain[r["name"].lower()] > 1
+    labels = {r["item_id"]: f"{r['name']} [{r['item_id']}]" if clashes(r) else r["name"] for r in items}
+    wide = rows.groupBy("datetime").pivot("item_id", list(labels)).agg(F.first(value))
+    return wide.select("datetime", *[F.col(f"`{i}`").alias(label) for i, label in labels.items()])
 
 
 def item_gap_report(hourly: DataFrame) -> DataFrame:

@@ -21,12 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradepanel.functions import measures as M
-from tradepanel.operators.common import ordinal
+from tradepanel.session import materialize
 
 INITIAL_STEPS = 500  # steps in the first training window
 HORIZON = 7  # steps predicted per fold
 LOOKBACK = 7  # training steps averaged by the baseline
-STEP_LOOKUP_LIMIT = 200_000  # distinct times numbered on the driver (136 years of 6-hour steps)
 
 
 @dataclass(frozen=True)
@@ -35,7 +34,6 @@ class Steps:
 
     table: DataFrame  # datetime, step
     count: int
-    small: bool  # at most STEP_LOOKUP_LIMIT rows: safe to broadcast
 
     def folds(self, initial: int = INITIAL_STEPS, horizon: int = HORIZON) -> int:
         """Number of whole folds: max(0, floor((T - initial) / horizon))."""
@@ -50,25 +48,17 @@ def time_steps(panel: DataFrame) -> DataFrame:
 def step_index(panel: DataFrame) -> Steps:
     """Number the panel's distinct times.
 
-    Their count is bounded by the history span, not by the number of items;
-    it is checked first, and a table within STEP_LOOKUP_LIMIT is numbered
-    from one sorted fetch.  Beyond it the distributed ``ordinal`` numbers them.
+    They are numbered from their sorted set, which grows with the length of
+    the history, not with the number of items or rows.
     """
-    times = panel.select("datetime").distinct()
-    total = times.count()
-    spark = panel.sparkSession
-    if total > STEP_LOOKUP_LIMIT:
-        return Steps(ordinal(times, "datetime", "step"), total, False)
-    epochs = [r["t"] for r in times.select(F.unix_micros("datetime").alias("t")).orderBy("t").collect()]
-    table = spark.createDataFrame(list(enumerate(epochs)), "step int, micros bigint").select(
-        F.timestamp_micros("micros").alias("datetime"), "step"
-    )
-    return Steps(table, total, True)
+    observed = panel.agg(F.sort_array(F.collect_set("datetime")).alias("times"))
+    table = materialize(observed.select(F.posexplode("times").alias("step", "datetime")).select("datetime", "step"))
+    return Steps(table, table.count())
 
 
 def cv_folds(steps: DataFrame | Steps, initial: int = INITIAL_STEPS, horizon: int = HORIZON) -> DataFrame:
     """One row per fold: its test window [test_start, test_end) of step indexes."""
-    index = steps if isinstance(steps, Steps) else Steps(steps, steps.count(), False)
+    index = steps if isinstance(steps, Steps) else Steps(steps, steps.count())
     spark = index.table.sparkSession
     start = F.lit(initial) + F.lit(horizon) * F.col("id")
     return spark.range(index.folds(initial, horizon)).select(
@@ -80,7 +70,7 @@ def cv_folds(steps: DataFrame | Steps, initial: int = INITIAL_STEPS, horizon: in
 
 def stepped(panel: DataFrame, steps: Steps) -> DataFrame:
     """The panel with each row's global step; a bounded step table is broadcast."""
-    table = F.broadcast(steps.table) if steps.small else steps.table
+    table = F.broadcast(steps.table)  # one row per time of the history
     return panel.join(table, "datetime")
 
 

@@ -314,6 +314,11 @@ def dtw_kmeans(spark: SparkSession, root: str) -> DataFrame:
     return cluster.dtw_kmeans(_series(spark, root))
 
 
+def cluster_centroid_distances(spark: SparkSession, root: str) -> DataFrame:
+    """How far apart the shape clusters are: distances between all their centroids."""
+    return cluster.centroid_distances(spark, cluster.fit_dtw_kmeans(_series(spark, root))[1])
+
+
 def cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
     return cluster.cluster_sizes(cluster.dtw_assign(_series(spark, root)))
 

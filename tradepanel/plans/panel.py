@@ -22,7 +22,7 @@ class PricePanel:
     def __init__(self, spark: SparkSession, store_root: str, n_hours: int = clean.RESAMPLE_HOURS):
         clean.validate_hours(n_hours)
         store = PriceStore(spark, store_root)
-        self.prices = materialize(clean.preprocess(store.prices(), store.catalogue(), n_hours))
+        self.prices = materialize(clean.preprocess(store.prices(), store.catalogue(), n_hours, keep=materialize))
         self.item_key = explore.item_key(self.prices)
 
     def filter_time_series(

@@ -23,15 +23,26 @@ def _complete(quote: Column) -> Column:
     return cond
 
 
+def _one_json_value(body: Column) -> Column:
+    """The body as it is if it holds one JSON value and nothing else, else null."""
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
+    return F.when(F.size(values) == 1, body)
+
+
 def decode_snapshots(snapshots: DataFrame) -> DataFrame:
     """Distinct payloads with their ``data`` map and validity flags.
 
-    ``data`` is null when the body is not JSON or has no object ``data``;
-    such a payload has ``failed`` set.  ``n_quotes`` counts data entries and
-    ``n_complete`` the entries with an integer key and all four fields.
+    ``data`` is null when the body is not one whole JSON value (``is_json``
+    is false then) or has no object ``data``; such a payload has ``failed``
+    set.  Entries are decoded one by one, so an entry that is no quote costs
+    only itself.  ``n_quotes`` counts data entries and ``n_complete`` the
+    entries with an integer key and all four fields.
     """
-    decoded = snapshots.dropDuplicates(["timestamp", "body", "fetched_at"]).withColumn(
-        "data", F.from_json("body", schemas.SNAPSHOT_BODY)["data"]
+    entries = F.from_json("_json", "data map<string, string>")["data"]
+    decoded = (
+        snapshots.dropDuplicates(["timestamp", "body", "fetched_at"])
+        .withColumn("_json", _one_json_value(F.col("body")))
+        .withColumn("data", F.transform_values(entries, lambda _, entry: F.from_json(entry, schemas.QUOTE)))
     )
     complete_entries = F.filter(
         F.map_entries("data"), lambda e: e["key"].try_cast("long").isNotNull() & _complete(e["value"])
@@ -41,6 +52,7 @@ def decode_snapshots(snapshots: DataFrame) -> DataFrame:
         "body",
         "fetched_at",
         "data",
+        F.col("_json").isNotNull().alias("is_json"),
         F.col("data").isNull().alias("failed"),
         F.coalesce(F.size("data"), F.lit(0)).cast("int").alias("n_quotes"),
         F.coalesce(F.size(complete_entries), F.lit(0)).cast("int").alias("n_complete"),
@@ -49,16 +61,14 @@ def decode_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def classify_payloads(snapshots: DataFrame) -> DataFrame:
     """Status of every distinct payload: not_json, error, empty, one_sided or ok."""
-    decoded = decode_snapshots(snapshots)
-    is_json = F.try_parse_json("body").isNotNull()
     status = (
-        F.when(~is_json, "not_json")
+        F.when(~F.col("is_json"), "not_json")
         .when(F.col("failed"), "error")
         .when(F.col("n_quotes") == 0, "empty")
         .when(F.col("n_complete") == 0, "one_sided")
         .otherwise("ok")
     )
-    return decoded.select("timestamp", "fetched_at", status.alias("status"), "n_quotes", "n_complete")
+    return decode_snapshots(snapshots).select("timestamp", "fetched_at", status.alias("status"), "n_quotes", "n_complete")
 
 
 def explode_quotes(decoded: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

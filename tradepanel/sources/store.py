@@ -48,13 +48,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def read_table(spark: SparkSession, path: str, schema: T.StructType, check: bool = True) -> DataFrame:
     """Read Parquet at ``path`` with a declared schema.
 
-    With ``check`` the file footers are compared with the declaration first, so
-    a renamed or retyped column fails loudly instead of reading as nulls.  Only
-    metadata is touched for the check.
+    With ``check`` the footers of all files are compared with the declaration
+    first, so a renamed, added or retyped column in any of them fails loudly
+    instead of reading as nulls.  Spark merges the footers in tasks; no rows
+    are read for the check.
     """
     if check:
-        found = _shape(spark.read.parquet(path).schema)
         wanted = _shape(schema)
+        try:
+            found = _shape(spark.read.option("mergeSchema", "true").parquet(path).schema)
+        except Exception as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error):
+                raise
+            raise SchemaMismatch(f"{path}: the files differ in their column types") from error
         if found != wanted:
             raise SchemaMismatch(f"{path}: expected columns {wanted}, found {found}")
     return spark.read.schema(schema).parquet(path)

@@ -33,7 +33,7 @@ from tradepanel.sources.store import PriceStore, _exists
 DECODED_SCHEMA = (
     "timestamp bigint, body string, fetched_at timestamp, "
     "data map<string, struct<avgHighPrice: bigint, highPriceVolume: bigint, avgLowPrice: bigint, lowPriceVolume: bigint>>, "
-    "failed boolean, n_quotes int, n_complete int"
+    "is_json boolean, failed boolean, n_quotes int, n_complete int"
 )
 
 
