@@ -37,3 +37,14 @@ def covered(starts: Column, length: int) -> Column:
         ),
     )
     return grown["n"]
+
+
+def computed_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns that a later filter reads as they are.
+
+    Otherwise the optimizer moves such a filter below the columns, and with it
+    a copy of all that they are computed from, once for every array element.
+    """
+    values = F.struct(*[column.alias(name) for name, column in columns.items()])
+    kept = [name for name in rows.columns if name not in columns]
+    return rows.select(*kept, F.explode(F.array(values)).alias("_values")).select(*kept, "_values.*")

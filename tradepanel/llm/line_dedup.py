@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradepanel.llm.common import NOT_BLANK, attach, indexes
+from tradepanel.llm.common import NOT_BLANK, attach, computed_once, indexes
 from tradepanel.session import materialize
 
 WINDOW = 3
@@ -57,7 +57,8 @@ def remove_repeated_lines(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     kept = F.transform(F.array_except(indexes(F.size("_lines")), "_gone"), lambda i: F.get("_lines", i))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     removed = F.coalesce(F.size("_gone"), F.lit(0)).cast("bigint")
-    result = joined.withColumns({"text": text, "n_lines_removed": F.when(F.col("_gone").isNull(), 0).otherwise(removed)})
+    removed = F.when(F.col("_gone").isNull(), 0).otherwise(removed)
+    result = computed_once(joined, {"text": text, "n_lines_removed": removed})
     own = ("doc_id", "text")
     columns = [name if name.lower() in own else F.col("_others")[name].alias(name) for name in docs.columns
                if name.lower() != "n_lines_removed"]

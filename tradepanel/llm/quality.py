@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradepanel.llm.common import NOT_BLANK, covered, indexes, words
+from tradepanel.llm.common import NOT_BLANK, computed_once, covered, indexes, words
 
 PHRASE = 3  # words in a phrase that may repeat
 
@@ -85,7 +85,7 @@ def measurements(docs: DataFrame) -> DataFrame:
     repeated = F.filter(at, lambda x, i: same(x["phrase"], i - 1) | same(x["phrase"], i + 1))
     starts = F.sort_array(F.transform(repeated, lambda x: x["at"]))
     n_repeat = F.coalesce(covered(starts, PHRASE), F.lit(0)).cast("bigint")
-    return ordered.withColumn("n_repeat_words", n_repeat).drop("placed")
+    return computed_once(ordered, {"n_repeat_words": n_repeat}).drop("placed")
 
 
 def ledger(docs: DataFrame) -> DataFrame:
