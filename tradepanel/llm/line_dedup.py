@@ -21,7 +21,9 @@ def _windows(docs: DataFrame, size: int) -> DataFrame:
         indexes(F.size("lines") - size + 1),
         lambda i: F.struct(F.xxhash64(run(i)).alias("key"), F.hash(run(i)).alias("check")),
     )
-    return lines.select("doc_id", F.posexplode(hashed).alias("at", "of")).select("doc_id", "at", "of.key", "of.check")
+    # The outer form, as for the other the optimizer adds a test for emptiness below, which hashes line by line anew.
+    placed = lines.select("doc_id", F.posexplode_outer(hashed).alias("at", "of")).where(F.col("at").isNotNull())
+    return placed.select("doc_id", "at", "of.key", "of.check")
 
 
 def remove_repeated_lines(docs: DataFrame, size: int = WINDOW) -> DataFrame:
