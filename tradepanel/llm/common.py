@@ -47,4 +47,4 @@ def computed_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
     kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.explode(F.array(values)).alias("_values")).select(*kept, "_values.*")
+    return rows.select(*kept, F.explode_outer(F.array(values)).alias("_values")).select(*kept, "_values.*")

@@ -49,13 +49,13 @@ def remove_repeated_lines(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     # Other columns travel in one, where their names can't clash with those used here.
     others = [name for name in docs.columns if name.lower() not in ("doc_id", "text", "n_lines_removed")]
     packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_none"), *others).alias("_others"))
-    joined = attach(packed, found).withColumn("_lines", F.split("text", "\n"))
+    joined = computed_once(attach(packed, found), {"_lines": F.split("text", "\n")})
     filled = F.filter(indexes(F.size("_lines")), lambda i: F.get("_lines", i).rlike(NOT_BLANK))
-    joined = joined.withColumn("_filled", F.when(F.col("_windows").isNotNull(), filled))
+    joined = computed_once(joined, {"_filled": F.when(F.col("_windows").isNotNull(), filled)})
     gone = F.array_distinct(
         F.flatten(F.transform("_windows", lambda at: F.array(*[F.get("_filled", at + k) for k in range(size)])))
     )
-    joined = joined.withColumn("_gone", gone)
+    joined = computed_once(joined, {"_gone": gone})
     kept = F.transform(F.array_except(indexes(F.size("_lines")), "_gone"), lambda i: F.get("_lines", i))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     removed = F.coalesce(F.size("_gone"), F.lit(0)).cast("bigint")
