@@ -45,7 +45,9 @@ class TokenIds:
 
     def __call__(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        if "\0" in text or len(text.split()) != text.count(" ") + text.count("\n") + 1:
+        words, gaps = text.split(), text.count(" ") + text.count("\n")
+        only_single_gaps = len(words) == gaps + 1 and sum(map(len, words)) + gaps == len(text)
+        if "\0" in text or not only_single_gaps:
             return self._encode([text])[0]
         parts = text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
         ids = list(map(self.known.get, parts))
