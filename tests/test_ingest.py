@@ -123,6 +123,8 @@ def test_update_outcomes_writes_and_rerun(spark, scratch_dir):
     again = runs.update_prices(store, snaps, AS_OF)
     assert (again.stored_rows, again.blacklisted_hours, again.failed_hours) == (0, 0, 1)
     assert store.prices().count() == 4
+    kept = store.read("failed_payloads").collect()  # once each, after two runs
+    assert sorted(r["body"] for r in kept) == sorted(SNAPSHOT_ROWS[i][1] for i in (2, 4, 5))
 
 
 def test_empty_and_one_sided_hours_are_blacklisted_once(spark, scratch_dir):
@@ -200,6 +202,11 @@ def test_stream_matches_the_batch_update_across_restarts(spark, scratch_dir):
     assert stream.publish() == (2, 0)
     assert stream.publish() == (0, 0)
     assert store.prices().where(F.col("datetime") == F.lit(hour(2))).count() == 2
+    late = snapshots(spark, [(2, body({"1": quote(high=12), "7": quote(high=70)}), 30)])
+    late.write.parquet(os.path.join(source, "part9"))
+    stream.start(read_snapshot_stream(spark, files)).awaitTermination()
+    assert stream.publish() == (1, 0)  # the item that was missing from the published hour
+    assert store.prices().where("item_id = 7").count() == 1
 
 
 def test_fetch_lands_responses_and_failures(spark):

@@ -23,6 +23,7 @@ TABLES = {
     "blacklist": schemas.BLACKLIST,
     "snapshots": schemas.SNAPSHOTS,
     "mapping_pages": schemas.MAPPING_PAGES,
+    "failed_payloads": schemas.SNAPSHOTS,
 }
 
 

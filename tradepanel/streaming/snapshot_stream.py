@@ -115,12 +115,14 @@ class SnapshotStream:
     def publish(self) -> tuple[int, int]:
         """Append final quotes and empty hours to the store; returns (rows, hours) appended.
 
-        Only hours not yet stored or blacklisted are appended, so publishing
-        twice adds nothing.
+        Only quotes whose item and hour are not stored yet are appended, so
+        publishing twice adds nothing, and an item that lands after its hour
+        was published is still added.  The store is append-only: a stored
+        quote keeps its value when a newer one lands.
         """
         s = self.store
-        stored = I.stored_hours(s.prices())
-        rows = self.quotes().join(stored, "datetime", "left_anti").checkpoint(eager=True)
+        stored = s.prices().join(self.work_hours(), "datetime", "left_semi").select("item_id", "datetime")
+        rows = self.quotes().join(stored, ["item_id", "datetime"], "left_anti").checkpoint(eager=True)
         empty = (
             self.hour_outcomes()
             .where(F.col("outcome") == "blacklisted")
