@@ -279,3 +279,14 @@ def test_only_whole_json_bodies_count_and_bad_entries_cost_only_themselves(spark
     df = df.select("timestamp", "body", F.timestamp_seconds("t").alias("fetched_at"))
     found = {r["timestamp"]: (r["status"], r["n_quotes"], r["n_complete"]) for r in payloads.classify_payloads(df).collect()}
     assert found == {1: ("not_json", 0, 0), 2: ("ok", 2, 1), 3: ("error", 0, 0), 4: ("empty", 0, 0), 5: ("not_json", 0, 0)}
+
+
+def test_ordinals_do_not_depend_on_reused_shuffles(spark):
+    from tradepanel.operators.common import ordinal
+
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        numbered = ordinal(spark.range(1_500_000).selectExpr("id * 3 as value"), "value", "at")
+        assert numbered.where("value != 3 * at").count() == 0 and numbered.count() == 1_500_000
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

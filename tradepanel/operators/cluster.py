@@ -215,14 +215,19 @@ def kmeans_plus_plus(series: DataFrame, k: int, seed: int = SEED) -> list[np.nda
     The first seed is the item first in the seeded hash order; each next one
     is drawn with probability proportional to the squared distance to the
     nearest seed so far, by an exponential race (the smallest
-    -ln(u) / weight wins), a top-1 over all items.
+    -ln(u) / weight wins), a top-1 over all items.  A round measures the
+    newest seed only and keeps the distances to it for the later ones.
     """
     first = series.orderBy(sample_key(F.col("item_id"), seed), "item_id").select("values").limit(1).collect()
     if not first:
         return []
     seeds = [np.asarray(first[0]["values"], dtype=np.float64)]
+    measured = None
     for round_no in range(1, k):
-        nearest = assign_to(series, seeds).withColumn("_w", F.col("distance") * F.col("distance"))
+        latest = materialize(assign_to(series, seeds[-1:]).select("item_id", "distance"))
+        measured = measured.union(latest) if measured else latest
+        nearest = measured.groupBy("item_id").agg(F.min("distance").alias("distance"))
+        nearest = nearest.withColumn("_w", F.col("distance") * F.col("distance"))
         race = F.when(F.col("_w") > 0, -F.log(_uniform(seed, round_no)) / F.col("_w"))
         chosen = (
             nearest.withColumn("_key", race)

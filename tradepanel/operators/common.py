@@ -7,6 +7,8 @@ import json
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradepanel.session import materialize
+
 # Largest lookup table derived from the data (work hours of a run) that is
 # broadcast to every task; beyond it the join falls back to a shuffle.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -18,8 +20,10 @@ def ordinal(values: DataFrame, column: str, out: str) -> DataFrame:
     Distributed: the values are range-partitioned, numbered inside each
     partition, and shifted by the row counts of the earlier partitions (one
     small table with a row per partition).  No single task sees all values.
+    The partitioned values are written down, as both steps must see the same
+    ranges, and Spark samples the ranges anew when it repeats a shuffle.
     """
-    ranged = (
+    ranged = materialize(
         values.select(column)
         .distinct()
         .repartitionByRange(column)
