@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tradepanel.llm import packing, range_coder, token_files
+from tradepanel.llm.tokens import TokenIds
 from tradepanel.llm.tool_calls import link_tool_calls
 from tradepanel.session import scratch_path
 
@@ -34,6 +35,14 @@ def test_best_fit_decreasing_equals_the_plain_method():
     assert steps[:, 2].max() < len(rooms) <= -(-sum(lengths) // 100) + 20
 
 
+@needs_tokenizers
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_remembered_words_give_the_ids_of_the_whole_text(name):
+    encode = TokenIds(os.path.join(FOLDER, name))
+    for text in ("", " ", "a   b\xa0c\xa0d", "a  b\u3000c", "x. y, z.\nq", "it's, 5. á. É,", "a\tb  c", "one two\none"):
+        assert np.frombuffer(encode(text), "<u4").tolist() == expected_ids(name, text)
+
+
 @needs_tokenizers
 def test_packed_sequences_have_no_gaps(docs, rows):
     pieces = packing.pack(packing.token_pieces(docs, os.path.join(FOLDER, "byte_bpe_50k.json"), capacity=64), capacity=64).collect()
