@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tradepanel.llm import decontaminate, personal_data, quality, toxicity
@@ -85,3 +86,17 @@ def test_personal_data(spark):
     assert [listed[i] for i in range(5)] == ["email:2:11,ip:13:21", "card:5:24", "phone:0:17", "", ""]
     clean = {r.doc_id: r.text for r in personal_data.redact(docs, found).collect()}
     assert clean[0] == "é [email], [ip] and 300.1.1.1" and clean[2] == "[phone]!" and clean[3] is None
+
+
+@pytest.mark.parametrize("every", [1, 50])
+def test_loose_personal_data_is_found_however_common(spark, every):
+    """Addresses and numbers are made up for the test; every so many documents hold them."""
+    loose = ["ann (at) example (dot) org", "bo.li [at] example.com", "(212) 555-0100", "212-555-0101"]
+    other = ["4829301842", "2021-03-04", "52.5200066", "1234567890123456"]
+    text = lambda i: f"we saw {loose[i // every % 4]}. Then order {other[i % 4]} came" if i % every == 0 else f"order {other[i % 4]} came"
+    docs = spark.createDataFrame([(i, text(i)) for i in range(400)], "doc_id bigint, text string")
+    found = {r.doc_id: r.s for r in personal_data.find(docs).select("doc_id", personal_data.listed("spans").alias("s")).collect()}
+    for i in range(400):
+        span = loose[i // every % 4]
+        kind = "email" if "at" in span else "phone"
+        assert found[i] == (f"{kind}:7:{7 + len(span)}" if i % every == 0 else ""), text(i)

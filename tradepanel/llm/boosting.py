@@ -18,11 +18,11 @@ TREES, DEPTH, RATE = 12, 3, 0.5
 
 @dataclass(frozen=True)
 class Cell:
-    """Rows that share all features: how many there are, and how many of them are positive."""
+    """Rows that share all features: how many there are, or what they weigh, and how much of that is positive."""
 
     features: tuple[int, ...]
-    rows: int
-    positive: int
+    rows: float
+    positive: float
 
 
 def _leaf(cells: list[tuple[Cell, float]]) -> float:

@@ -1,12 +1,13 @@
 """Find e-mail addresses, IP addresses, card numbers and phone numbers.
 
 Strict patterns with their checks (digits, Luhn) find what is certain.
-Loose patterns then propose further, overlapping spans, such as addresses
-spelt "name (at) host (dot) org" or phone numbers without a country code.
-Boosted trees judge these by form and context.  They learn from the corpus:
-a proposal that the strict patterns confirm is a good one.  A proposal is
-taken from the score on at which nearly all were good in documents that the
-trees did not learn from.
+Loose patterns then propose further spans, such as addresses spelt
+"name (at) host (dot) org" or phone numbers without a country code.
+Boosted trees judge these by form and context.  They learn from certain spans
+of the corpus rewritten into such loose forms, and from proposals that look
+like none of these and that no word announces.  A few made-up examples join
+in, so every kind can be learnt from any corpus.  All sides weigh the same,
+so what is found does not depend on how common a form is.
 """
 
 from __future__ import annotations
@@ -26,15 +27,29 @@ STRICT = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-AT, DOT = r"\x20?(?:@|[(\[]at[)\]])\x20?", r"\x20?(?:\.|[(\[]dot[)\]])\x20?"
+AT = r"(?:\x20?@\x20?|\x20?[(\[](?i:at)[)\]]\x20?)"
+DOT = r"(?:\.|\x20\.\x20|\x20?[(\[](?i:dot)[)\]]\x20?)"
 LOOSE = {
     "email": rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++{AT}[A-Za-z0-9-]++(?:{DOT}[A-Za-z0-9-]++)++",
-    "number": r"(?<![A-Za-z0-9])[+(]?[0-9](?:[\x20().-]{0,2}+[0-9]){6,}+(?![A-Za-z0-9])",
+    # The first form keeps a phone number apart from a number behind it.
+    "number": r"(?<![A-Za-z0-9])(?:\(?[0-9]{3}(?:\)\x20?|[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![A-Za-z0-9]|[.-][0-9])"
+    r"|[+(]?[0-9](?:[\x20().-]{0,2}+[0-9]){6,}+(?![A-Za-z0-9]))",
 }
-# Words that announce personal data.
-CUES = r"(?i)(?:mail|contact|phone|tel|call|fax|mobile|card|visa|account|address|host|server|ip)\W{0,3}$"
+# Words that announce personal data of a kind.
+CUES = {
+    "email": r"(?i)(?:mail|contact|address)\W{0,3}$",
+    "card": r"(?i)\b(?:card|visa|mastercard)(?:\x20(?:number|no))?\W{0,3}$",
+    "phone": r"(?i)(?:phone|\b(?:contact|tel|call|fax|mobile))(?:\x20(?:number|no))?\W{0,3}$",
+}
+# Made up: certain spans of common forms, then text that only looks like personal data.
+EXAMPLES = (
+    "ann.lee@example.org bo7@mail.example.com 4111 1111 1111 1111, 5500-0000-0000-0004, 378282246310005, "
+    "+1 (212) 555-0100, +1 212-555-0101, +44 20 7946 0958, +49 30 1234567, +33 1 23 45 67 89, +12125550102",
+    "thanks @sam.lee, see you @ noon . then go @ 3.30 or look (at) fig.12, order 4829301842, 20210304117, 73920184, "
+    "2021-03-04 12:30, 2021-03-04, 04.03.2021, 1999-2005, 1 000 000, 12 500 000, 123-45-6789, 978-3-16-148410-0, "
+    "3.14159265358979, 2.71828182845904, 0.12345678, 1234567.89, 52.5200066, 4111.1111.1111.1112, 1234567890123456",
+)
 PRECISION = 0.98
-LEAST = 30  # held-out proposals that a threshold must rest on
 SPANS = "array<struct<start:int,end:int,match:string>>"
 
 
@@ -79,31 +94,54 @@ def _valid(kind: str, match: Column) -> Column:
 
 def _kind_of_number(match: Column) -> Column:
     """Index in KINDS of what a loosely matched number would be."""
-    return F.when(match.rlike(r"^[0-9]+(\.[0-9]+){3}$"), 1).when(F.length(_digits(match)) >= 14, 2).otherwise(3)
+    n = F.length(_digits(match))
+    return F.when((n <= 12) & match.rlike(r"^[0-9]+(\.[0-9]+){3}$"), 1).when(n >= 14, 2).otherwise(3)
+
+
+FEATURES = 6
 
 
-def _proposal(text: Column, span: Column, kind: Column) -> Column:
-    """A proposed span with its features, small integers."""
-    match, n = span["match"], F.length(_digits(span["match"]))
-    before = F.substring(text, F.greatest(span["start"] - 14, F.lit(0)) + 1, F.least(span["start"], F.lit(14)))
+def _proposal(text: Column, span: Column, kind: Column, match: Column | None = None) -> Column:
+    """A proposed span with its features, small integers; ``match`` replaces what the text holds there."""
+    match = span["match"] if match is None else match
+    before = F.substring(text, F.greatest(span["start"] - 20, F.lit(0)) + 1, F.least(span["start"], F.lit(20)))
+    cue = F.lit(False)
+    for name, words in CUES.items():
+        cue = cue | ((kind == KINDS.index(name)) & before.rlike(words))
+    email, n = kind == 0, F.length(_digits(match))
+    groups = F.split(F.regexp_replace(match, "^[^0-9]+", ""), "[^0-9]+")
+    at = F.when(~match.contains("@"), 3).when(match.contains(" @ "), 1).when(match.rlike(" @|@ "), 0).otherwise(2)
+    dot = F.when(match.rlike(r"(?i)[(\[]dot[)\]]"), 2).when(match.contains(" . "), 0).otherwise(1)
     features = [
-        kind,
-        F.least(n, F.lit(20)),
-        F.when(match.startswith("+"), 2).when(match.startswith("("), 1).otherwise(0),
-        F.least(F.length(match) - F.length(F.regexp_replace(match, r"[\x20().-]", "")), F.lit(6)),
-        match.contains("@").cast("int"),
-        ((kind != 2) | F.call_function("luhn_check", _digits(match))).cast("int"),
-        before.rlike(CUES).cast("int"),
+        cue.cast("int"),
+        F.when(email, at).otherwise(F.least(n, F.lit(20))),
+        F.when(email, dot).otherwise(F.least(F.size(groups), F.lit(6))),
+        F.when(email, match.rlike("[^A-Za-z0-9-](?:[a-z]{2,12}|[A-Z]{2,12})$").cast("int")).otherwise(
+            F.least(F.length(F.element_at(groups, 1)), F.lit(9))
+        ),
+        F.when(email, 0).otherwise(F.least(F.length(F.element_at(groups, -1)), F.lit(9))),
+        (((kind != 2) | F.call_function("luhn_check", _digits(match))) & (email | ~match.rlike(r"^[0-9]+\.[0-9]+$"))).cast("int"),
     ]
     named = [feature.alias(f"f{k}") for k, feature in enumerate(features)]
     return F.struct(span["start"].alias("start"), kind.alias("kind"), span["end"].alias("end"), *named)
 
 
-FEATURES = 7
+def _loose_forms(kind: str, match: Column) -> list[Column]:
+    """Other ways to write a certain span, which the strict patterns miss."""
+    if kind == "email":
+        name, host = F.substring_index(match, "@", 1), F.substring_index(match, "@", -1)
+        spelt = F.regexp_replace(host, r"\.", " (dot) ")
+        pairs = [(" (at) ", spelt), (" (at) ", host), ("@", spelt), (" @ ", spelt), (" @ ", host)]
+        return [F.concat(name, F.lit(at), rest) for at, rest in pairs]
+    if kind == "card":
+        return [F.regexp_replace(_digits(match), "([0-9]{4})(?=[0-9])", "$1.")]
+    national = F.regexp_replace(match, r"^\+(?:[0-9]{1,3}(?=[\x20(.-])[\x20.-]*|1?)", "")
+    dashed = F.regexp_replace(F.regexp_replace(national, r"^\(", ""), r"[\x20().-]+", "-")
+    return [national, dashed, F.concat(F.lit("0"), dashed)]
 
 
 def _spans(docs: DataFrame) -> DataFrame:
-    """``certain`` spans and ``proposed`` ones that may overlap them, for every document."""
+    """For every document: ``certain`` spans, ``proposed`` ones that may overlap them, ``rewritten`` certain ones."""
     text = F.coalesce("text", F.lit(""))
     matches = {f"strict_{kind}": _found(F.col("text"), STRICT[kind]) for kind in KINDS}
     matches |= {f"loose_{kind}": _found(F.col("text"), LOOSE[kind]) for kind in LOOSE}
@@ -115,12 +153,20 @@ def _spans(docs: DataFrame) -> DataFrame:
             lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), s["end"].alias("end")),
         )
 
+    def rewritten(kind: str) -> Column:
+        forms = lambda s: F.array(*[
+            _proposal(F.col("text"), s, F.lit(KINDS.index(kind)), form) for form in _loose_forms(kind, s["match"])
+        ])
+        return F.flatten(F.transform(F.filter(f"strict_{kind}", lambda s: _valid(kind, s["match"])), forms))
+
     emails = F.transform("loose_email", lambda s: _proposal(F.col("text"), s, F.lit(0)))
     numbers = F.transform("loose_number", lambda s: _proposal(F.col("text"), s, _kind_of_number(s["match"])))
     return found.select(
         "doc_id",
         F.sort_array(F.concat(*[certain(kind) for kind in KINDS])).alias("certain"),
-        F.concat(emails, numbers).alias("proposed"),
+        # Four numbers with dots that are no certain IP address are none at all.
+        F.filter(F.concat(emails, numbers), lambda p: p["kind"] != 1).alias("proposed"),
+        F.concat(*[rewritten(kind) for kind in CUES]).alias("rewritten"),
     )
 
 
@@ -130,32 +176,63 @@ def _overlaps(span: Column) -> Column:
 
 @dataclass(frozen=True)
 class Detector:
-    trees: list
-    thresholds: tuple[float, ...]  # by kind; infinite where nothing reaches the precision
+    trees: dict[int, list]  # by kind
+    thresholds: dict[int, float]
+
+
+def _weighed(groups: list[dict[tuple, int]], positive: bool) -> list[boosting.Cell]:
+    """Cells of one label; every group that holds any weighs the same, and all together 100."""
+    groups = [group for group in groups if group]
+    cells = []
+    for group in groups:
+        share = 100 / len(groups) / sum(group.values())
+        cells += [boosting.Cell(features, n * share, n * share * positive) for features, n in sorted(group.items())]
+    return cells
 
 
 def train(docs: DataFrame) -> Detector:
-    """Learn from all proposals of the corpus, counted by their features."""
-    held = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
-    proposed = _spans(docs).select(held.alias("held"), "certain", F.explode("proposed").alias("p"))
-    proposed = proposed.withColumn("good", _overlaps(F.col("p")).cast("int"))
-    names = [F.col(f"p.f{k}").alias(f"f{k}") for k in range(FEATURES)]
-    counts = proposed.groupBy("held", *names).agg(F.count(F.lit(1)).alias("n"), F.sum("good").alias("good")).collect()
-    cells = {held: [boosting.Cell(tuple(r[1 : 1 + FEATURES]), r["n"], r["good"]) for r in counts if r["held"] == held]
-             for held in (False, True)}
-    trees = boosting.fit(cells[False])
-
-    def threshold(kind: int) -> float:
-        best, rows, good = float("inf"), 0, 0
-        scored = sorted(((boosting.logit(trees, c.features), c) for c in cells[True] if c.features[0] == kind),
-                        key=lambda x: -x[0])
-        for value, cell in scored:
-            rows, good = rows + cell.rows, good + cell.positive
-            if rows >= LEAST and good >= PRECISION * rows:
-                best = value
-        return best
-
-    return Detector(trees, tuple(threshold(kind) for kind in range(len(KINDS))))
+    """Learn from all certain spans and proposals of the corpus, counted by their features."""
+    spark = docs.sparkSession
+    part = F.when(F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0, "held").otherwise("fit")
+    examples = spark.range(len(EXAMPLES), numPartitions=1).select(
+        F.col("id").alias("doc_id"), F.element_at(F.array(*map(F.lit, EXAMPLES)), F.col("id").cast("int") + 1).alias("text")
+    )
+    unsure = F.filter("proposed", lambda p: ~_overlaps(p) & (p["f0"] == 0))
+    labelled = lambda spans, good: F.transform(spans, lambda p: F.struct(F.lit(good).alias("good"), p.alias("p")))
+    seen = lambda table, part: _spans(table).select(
+        part.alias("part"), F.explode(F.concat(labelled("rewritten", True), labelled(unsure, False))).alias("x")
+    )
+    names = [F.col(f"x.p.f{k}").alias(f"f{k}") for k in range(FEATURES)]
+    rows = seen(docs, part).union(seen(examples, F.lit("example")))
+    counts = rows.groupBy("part", "x.good", "x.p.kind", *names).count().collect()
+
+    trees, thresholds = {}, {}
+    for kind in map(KINDS.index, CUES):
+        cells: dict = {(part, good): {} for part in ("fit", "held", "example") for good in (True, False)}
+        for row in counts:
+            if row["kind"] == kind:
+                features = tuple(row[3 : 3 + FEATURES])
+                if kind != 0 and row["good"] and features[2] == 1:
+                    features = (1, *features[1:])  # digits in a row need a word that announces them
+                group = cells[row["part"], row["good"]]
+                group[features] = group.get(features, 0) + row["count"]
+        # A proposal in the form of a rewritten span may well be personal data, so it is no counterexample.
+        known = {features for (_, good), group in cells.items() if good for features in group}
+        for (_, good), group in cells.items():
+            for features in () if good else known & set(group):
+                del group[features]
+        both = lambda part: [c for good in (True, False) for c in _weighed([cells[part, good], cells["example", good]], good)]
+        trees[kind] = boosting.fit(both("fit"))
+        thresholds[kind], rows, good = float("inf"), 0.0, 0.0
+        levels: dict = {}
+        for cell in both("held"):
+            levels.setdefault(boosting.logit(trees[kind], cell.features), []).append(cell)
+        for value in sorted(levels, reverse=True):
+            rows += sum(cell.rows for cell in levels[value])
+            good += sum(cell.positive for cell in levels[value])
+            if good >= PRECISION * rows:
+                thresholds[kind] = value
+    return Detector(trees, thresholds)
 
 
 def find(docs: DataFrame, detector: Detector | None = None) -> DataFrame:
@@ -168,9 +245,12 @@ def find(docs: DataFrame, detector: Detector | None = None) -> DataFrame:
     detector = detector or train(docs)
 
     def accepted(p: Column) -> Column:
-        value = boosting.expression(detector.trees, [p[f"f{k}"] for k in range(FEATURES)])
-        least = F.element_at(F.array(*[F.lit(float(t)) for t in detector.thresholds]), p["kind"] + 1)
-        return ~_overlaps(p) & (value >= least)
+        good = F.lit(False)
+        for kind, trees in detector.trees.items():
+            value = boosting.expression(trees, [p[f"f{k}"] for k in range(FEATURES)])
+            # The sum may differ from the threshold in its last digits.
+            good = good | ((p["kind"] == kind) & (value >= detector.thresholds[kind] - 1e-9))
+        return ~_overlaps(p) & good
 
     more = F.transform(
         F.filter("proposed", accepted),
