@@ -238,6 +238,24 @@ def test_mirror_fetcher_reads_one_body_per_line(scratch_dir):
     assert len(fetch(E0)) == 2 and fetch(E0 + 3600) == []
 
 
+def test_a_mirror_on_a_remote_file_system_is_read(spark, scratch_dir):
+    """The view file system has paths that only Spark's readers can open."""
+    from tradepanel.sources.fetch import mirror_fetcher, read_mirror
+
+    bodies = [(E0, body({})), (E0, body({"1": quote()})), (E0 + 3600, body({}))]
+    landed = spark.createDataFrame(bodies, "timestamp bigint, body string")
+    landed.write.partitionBy("timestamp").text(f"{scratch_dir}/mirror")
+    spark.conf.set("fs.viewfs.mounttable.mirrors.link./in", f"file://{scratch_dir}")
+    hours = spark.createDataFrame([(E0,), (E0 + 7200,)], "timestamp bigint")
+    found = read_mirror(hours, "viewfs://mirrors/in/mirror")
+    assert found.columns == schemas.SNAPSHOTS.names
+    assert sorted((r.timestamp, r.body) for r in found.collect()) == sorted(bodies[:2])
+    with pytest.raises(ValueError):
+        mirror_fetcher("viewfs://mirrors/in/mirror")
+    with pytest.raises(FileNotFoundError):
+        mirror_fetcher(f"{scratch_dir}/none")(E0)
+
+
 def test_a_part_file_of_another_shape_is_rejected(spark, scratch_dir):
     path = f"{scratch_dir}/prices.parquet"
     good = spark.createDataFrame([], schemas.PRICES)

@@ -18,6 +18,7 @@ from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tradepanel import schemas
 from tradepanel.session import ship_package
@@ -39,15 +40,20 @@ def http_fetcher(base_url: str, user_agent: str, timeout: float = 30.0) -> Fetch
 
 
 def mirror_fetcher(root: str) -> Fetcher:
-    """Read payloads from a mirror folder laid out as ``timestamp=<epoch>/*.txt``, one body per line.
+    """Read payloads from a local mirror folder laid out as ``timestamp=<epoch>/*.txt``, one body per line.
 
     Serves replays and offline runs; an hour missing from the mirror yields
-    no payload, like an hour never answered.
+    no payload, like an hour never answered.  A missing mirror is an error.
+    ``read_mirror`` reads mirrors on any file system.
     """
+    if "://" in root and not root.startswith("file:"):
+        raise ValueError(f"{root} is no local folder; read_mirror reads it")
     local_root = urllib.parse.urlparse(root).path if root.startswith("file:") else root
 
     def fetch(timestamp: int) -> list[str]:
         folder = os.path.join(local_root, f"timestamp={int(timestamp)}")
+        if not os.path.isdir(local_root):
+            raise FileNotFoundError(f"no mirror at {local_root}")
         if not os.path.isdir(folder):
             return []
         bodies: list[str] = []
@@ -61,6 +67,21 @@ def mirror_fetcher(root: str) -> Fetcher:
     return fetch
 
 
+def read_mirror(hours: DataFrame, root: str) -> DataFrame:
+    """The payloads that a mirror holds for ``hours``, in the landing table's schema.
+
+    The mirror is laid out as for ``mirror_fetcher``, but Spark reads it, so it
+    can lie on any file system that Spark knows.  Raises if there is none.
+    """
+    lines = hours.sparkSession.read.text(root)
+    if "timestamp" not in lines.columns:  # a mirror without any hour
+        lines = lines.where("false").withColumn("timestamp", F.lit(None))
+    bodies = lines.where(F.col("value").rlike(r"\S")).select(F.col("timestamp").cast("bigint"), F.col("value").alias("body"))
+    return hours.select("timestamp").join(bodies, "timestamp").select(
+        "timestamp", "body", F.current_timestamp().alias("fetched_at")
+    )
+
+
 def fetch_snapshots(hours: DataFrame, fetcher: Fetcher, max_concurrent: int = MAX_CONCURRENT_REQUESTS) -> DataFrame:
     """Fetch every hour of ``hours`` (column ``timestamp``) and land the responses.
 
