@@ -35,17 +35,34 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return cleaned.select(docs.columns)
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own in ``_row``, since ids can be missing or repeated.
+
+    Written down, so that the numbers stay the same however often they are read.
+    """
+    path = scratch_path(spark, "numbered-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle=3, distance=3)
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of every group of near copies: the one with the smallest id, or any if none has one."""
+    numbered = _numbered(spark, docs)
+    texts = numbered.select(F.col("_row").alias("doc_id"), "text")
+    groups = simhash.near_duplicates(texts, shingle=3, distance=3).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = numbered.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    kept = first.select("first._row")
+    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that do not repeat benchmark passages."""
-    found = decontaminate.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    numbered = _numbered(spark, docs)
+    texts = numbered.select(F.col("_row").alias("doc_id"), "text")
+    found = decontaminate.contamination(texts, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    contaminated = found.where("contaminated").select(F.col("doc_id").alias("_row"))
+    return numbered.join(contaminated, "_row", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
