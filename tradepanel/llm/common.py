@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,3 +53,12 @@ def computed_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
     kept = [name for name in rows.columns if name not in columns]
     return rows.select(*kept, F.explode_outer(F.array(values)).alias("_values")).select(*kept, "_values.*")
+
+
+def slices(batch: pa.RecordBatch, column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that the texts of each part have about ``size`` bytes, or are a single one."""
+    lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(lengths, dtype=np.int64) // size
+    cuts = np.r_[0, np.flatnonzero(np.diff(part)) + 1, batch.num_rows] if batch.num_rows else [0]
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        yield batch.slice(a, b - a)

@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradepanel.llm import decontaminate, line_dedup, packing, personal_data, quality, simhash, substring_dedup, token_files, toxicity
+from tradepanel.llm import (
+    centroid_clustering, decontaminate, line_dedup, packing, periodic_runs, personal_data, quality, quality_classifier,
+    simhash, substring_dedup, token_files, toxicity,
+)
 from tradepanel.session import scratch_path
 
 
@@ -92,3 +95,36 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[count(kind).cast("bigint").alias(f"n_{kind}") for kind in personal_data.KINDS],
         F.sha2(personal_data.listed("certain"), 256).alias("base_sha256"), personal_data.listed("spans").alias("spans"),
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; a fifth of the labels, by a checksum of the id, is held out for testing."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality_classifier.train(docs, labels.where(~held_out))
+    return quality_classifier.score(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("quality").alias("score"),
+        (F.col("quality") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs it has, the longest one, and digests of all runs and of what is kept."""
+    found = periodic_runs.collapse_runs(docs)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("shortness"), r["start"], r["period"])))
+    return found.select("*", longest.alias("longest")).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        F.col("longest.start").alias("start"),
+        (-F.col("longest.shortness")).alias("length"),
+        F.col("longest.period").alias("period"),
+        F.expr("-1000 * longest.shortness div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, its distance to the centroid, and how tight the cluster is."""
+    return centroid_clustering.cluster_vectors(_table(spark, folder, "embeddings"))
