@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tradepanel.llm import golay, line_dedup, simhash, substring_dedup
+from tradepanel.llm.common import possibly_in
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -87,3 +88,11 @@ def test_empty_tables(no_docs):
     assert substring_dedup.remove_repeated_passages(no_docs).count() == 0
     assert line_dedup.remove_repeated_lines(no_docs).count() == 0
     assert simhash.near_duplicates(no_docs).count() == 0
+
+
+def test_a_bitmap_drops_rows_that_cannot_match(spark):
+    wanted = spark.range(0, 3000, 7).withColumnRenamed("id", "doc_id")
+    rows = spark.range(5000).selectExpr("id as doc_id", "'x' as text").union(spark.sql("select null, 'y'"))
+    kept = {r.doc_id for r in possibly_in(rows, wanted, "doc_id").collect()}
+    assert set(range(0, 3000, 7)) <= kept and len(kept) < 450
+    assert possibly_in(rows, wanted.where("false"), "doc_id").count() == 0

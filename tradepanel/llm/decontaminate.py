@@ -14,13 +14,13 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradepanel.llm.common import attach, indexes
+from tradepanel.llm.common import attach, indexes, possibly_in
 from tradepanel.session import materialize
 
 WINDOW = 13
 RUN = 5  # words hashed together
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-BROADCAST_BYTES = 32 << 20  # benchmark text up to this size goes to every executor
+BROADCAST_BYTES = 64 << 20  # benchmark windows up to this size go to every executor
 
 
 def plain_words(text: Column) -> Column:
@@ -105,10 +105,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     share their hits.
     """
     counted = docs.select("doc_id", F.size(plain_words(F.col("text"))).cast("bigint").alias("n_words"))
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    small = (lambda df: F.broadcast(df)) if size <= BROADCAST_BYTES else (lambda df: df)
     windows = materialize(_benchmark_windows(benchmark, window))
-    lengths = sorted(row[0] for row in windows.select("length").distinct().collect())  # at most ``window`` of them
+    size = F.octet_length(F.array_join("words", " ")) + 16 * (F.size("words") + F.size("items")) + 64
+    sizes = dict(windows.groupBy("length").agg(F.sum(size)).collect())  # at most ``window`` rows
+    small = F.broadcast if sum(sizes.values()) <= BROADCAST_BYTES else (lambda df: df)
+    lengths = sorted(sizes)
     if not lengths:
         none = F.lit(0).cast("bigint")
         empty = F.array().cast("array<string>")
@@ -120,17 +121,20 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
         return _with_fingerprints(texts, lengths).select(*others, F.explode(prints).alias("of"))
 
     known = fingerprints(windows.select("words")).select("of.length", "of.print").distinct()
-    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", plain_words(F.col("text")).alias("words"))
-    shared = (
-        fingerprints(texts)
+    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    with_words = lambda df: df.withColumn("words", plain_words(F.col("text"))).drop("text")
+    shared = materialize(
+        fingerprints(with_words(texts))
         .select("doc_id", "of.length", "of.print")
         .join(small(known), ["length", "print"], "left_semi")
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("length", "print")).alias("prints"))
     )
 
-    # Extend: compare the words of the windows behind the shared fingerprints.
-    candidates = _with_fingerprints(texts.join(shared, "doc_id"), lengths)
+    # Extend: compare the words of the windows behind the shared fingerprints.  Few documents have any, so the
+    # texts of the others are left out before the join.
+    matching = possibly_in(texts, shared, "doc_id").join(shared, "doc_id")
+    candidates = _with_fingerprints(with_words(matching), lengths)
     spans = F.concat(*[_candidate_spans(n) for n in lengths])
     hits = (
         candidates.select("doc_id", F.explode(spans).alias("span"))

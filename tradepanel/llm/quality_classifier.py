@@ -59,11 +59,13 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     """One vector for every bucket, from the neighbours of its words in all texts.
 
     A task adds up its texts in a table of ``BUCKETS`` x ``SIZE`` numbers,
-    and the tables are added up in Spark.  Partitions are merged to a few
-    for every core, so that the tables stay small against the texts.  The
-    vectors have unit length around their common mean.
+    and the tables are added up in Spark.  Eight partitions are merged into
+    one, but for small inputs, so that the tables stay small against the
+    texts.  The vectors have unit length around their common mean.
     """
     spark = docs.sparkSession
+    texts = docs.select("text")
+    tasks = max(2 * spark.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // 8)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, signs = _directions()
@@ -90,8 +92,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
         yield pa.record_batch([pa.array([key[0].as_py()]), pa.array([total.astype(np.float32).tobytes()])], names=["stripe", "total"])
 
     ship_package(spark)
-    texts = docs.select("text").coalesce(2 * spark.sparkContext.defaultParallelism)
-    tables = texts.mapInArrow(add_up, "stripe bigint, total binary")
+    tables = texts.coalesce(tasks).mapInArrow(add_up, "stripe bigint, total binary")
     vectors = np.zeros((STRIPES, BUCKETS * SIZE // STRIPES), np.float32)
     for row in tables.groupBy("stripe").applyInArrow(join, "stripe bigint, total binary").collect():
         vectors[row[0]] = np.frombuffer(row[1], np.float32)
