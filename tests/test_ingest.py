@@ -205,7 +205,7 @@ def test_stream_matches_the_batch_update_across_restarts(spark, scratch_dir):
     late = snapshots(spark, [(2, body({"1": quote(high=12), "7": quote(high=70)}), 30)])
     late.write.parquet(os.path.join(source, "part9"))
     stream.start(read_snapshot_stream(spark, files)).awaitTermination()
-    assert stream.publish() == (1, 0)  # the item that was missing from the published hour
+    assert stream.publish() == (2, 0)  # a quote that the replayed batch had lost, and the item that was missing
     assert store.prices().where("item_id = 7").count() == 1
 
 

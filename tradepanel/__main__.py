@@ -2,6 +2,9 @@
 
     python -m tradepanel preprocess --store /data/store --n-hours 6 --out /data/panel
     python -m tradepanel update --store /data/store --landing /data/landing/snapshots.parquet --as-of 2022-08-01T23:00Z
+    python -m tradepanel fetch --store /data/store --url https://prices.example/1h --user-agent "me@example.org"
+    python -m tradepanel items --store /data/store --pages /data/landing/mapping_pages.parquet
+    python -m tradepanel repair --store /data/store --landing /data/landing/snapshots.parquet
     python -m tradepanel bootstrap --store /data/new-store --landing-dir /data/landing
     python -m tradepanel job item_quality_report --store /data/store --show 20
 """
@@ -16,6 +19,7 @@ from tradepanel.plans import ingest as runs
 from tradepanel.plans import jobs
 from tradepanel.schemas import MAPPING_PAGES, SNAPSHOTS
 from tradepanel.session import build_session, materialize
+from tradepanel.sources.fetch import fetch_snapshots, http_fetcher
 from tradepanel.sources.store import PriceStore, read_table, table_path
 
 
@@ -31,6 +35,13 @@ def _emit(df, out: str | None, show: int) -> None:
         df.show(show, truncate=False)
 
 
+def _tell(report: runs.IngestReport) -> None:
+    print(
+        f"stored {report.stored_rows} rows in {report.stored_hours} hours; "
+        f"blacklisted {report.blacklisted_hours} hours; {report.failed_hours} hours failed and will be retried"
+    )
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tradepanel")
     parser.add_argument("--master", default=None, help="Spark master; default: as configured by spark-submit")
@@ -47,6 +58,20 @@ def main(argv: list[str] | None = None) -> None:
     upd.add_argument("--landing", required=True, help="landed snapshots (Parquet)")
     upd.add_argument("--as-of", type=_time, default=datetime.now(timezone.utc))
 
+    get = sub.add_parser("fetch", help="request every missing hour from the price service and update the store")
+    get.add_argument("--store", required=True)
+    get.add_argument("--url", required=True, help="asked with ?timestamp=<epoch seconds> for every hour")
+    get.add_argument("--user-agent", required=True)
+    get.add_argument("--as-of", type=_time, default=datetime.now(timezone.utc))
+
+    items = sub.add_parser("items", help="bring the item dimension up to date with landed catalogue pages")
+    items.add_argument("--store", required=True)
+    items.add_argument("--pages", required=True, help="landed catalogue pages (Parquet)")
+
+    fix = sub.add_parser("repair", help="bring in lost and corrected quotes of stored hours")
+    fix.add_argument("--store", required=True)
+    fix.add_argument("--landing", required=True, help="landed snapshots (Parquet)")
+
     boot = sub.add_parser("bootstrap", help="create a new store from landed catalogue pages and payloads")
     boot.add_argument("--store", required=True)
     boot.add_argument("--landing-dir", required=True, help="folder with snapshots.parquet and mapping_pages.parquet")
@@ -65,11 +90,18 @@ def main(argv: list[str] | None = None) -> None:
         _emit(panel, args.out, args.show)
     elif args.command == "update":
         landed = read_table(spark, args.landing, SNAPSHOTS)
-        report = runs.update_prices(PriceStore(spark, args.store), landed, args.as_of)
-        print(
-            f"stored {report.stored_rows} rows in {report.stored_hours} hours; "
-            f"blacklisted {report.blacklisted_hours} hours; {report.failed_hours} hours failed and will be retried"
-        )
+        _tell(runs.update_prices(PriceStore(spark, args.store), landed, args.as_of))
+    elif args.command == "fetch":
+        service = http_fetcher(args.url, args.user_agent)
+        report = runs.fetch_and_update(PriceStore(spark, args.store), lambda hours: fetch_snapshots(hours, service), args.as_of)
+        _tell(report)
+        print(f"{report.unanswered.count()} hours got no answer")
+    elif args.command == "items":
+        pages = read_table(spark, args.pages, MAPPING_PAGES)
+        runs.update_items(PriceStore(spark, args.store), pages).groupBy("status").count().show()
+    elif args.command == "repair":
+        landed = read_table(spark, args.landing, SNAPSHOTS)
+        runs.repair_store(PriceStore(spark, args.store), landed).groupBy("change").count().show()
     elif args.command == "bootstrap":
         pages = read_table(spark, table_path(args.landing_dir, "mapping_pages"), MAPPING_PAGES)
         landed = read_table(spark, table_path(args.landing_dir, "snapshots"), SNAPSHOTS)

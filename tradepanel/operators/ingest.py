@@ -134,10 +134,10 @@ def payload_version() -> Column:
 
 
 def latest_quotes(decoded: DataFrame) -> DataFrame:
-    """Complete quotes, one per (item_id, datetime): latest landing, then greatest body."""
+    """Complete quotes, one per (item_id, datetime): latest landing, greatest body, last entry in the body."""
     versioned = decoded.where(F.col("n_complete") > 0).withColumn("_version", payload_version())
     quotes = P.drop_incomplete_quotes(P.explode_quotes(versioned, ("_version",))).where(F.col("item_id").isNotNull())
-    order = F.struct("fetched_at", "_version")
+    order = F.struct("fetched_at", "_version", "_place")
     winner = F.max_by(F.struct(*P.QUOTE_FIELDS), order)
     return (
         quotes.groupBy("item_id", "datetime")

@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradepanel.operators import clean, cluster, explore, forecast, ingest
+from tradepanel.operators import audit, clean, cluster, explore, forecast, ingest
 from tradepanel.operators.ingest import IngestPlan, plan_update
 from tradepanel.plans import ingest as ingest_runs
 from tradepanel.session import materialize
@@ -19,7 +19,6 @@ from tradepanel.session import scratch_path
 from tradepanel.sources import payloads
 from tradepanel.sources import store as store_io
 from tradepanel.sources.store import PriceStore
-from tradepanel.streaming.snapshot_stream import SnapshotStream, read_snapshot_stream
 
 SERVING_START = "2022-03-01T00:00:00+00:00"  # time window the serving example asks for
 SERVING_END = "2022-03-31T18:00:00+00:00"
@@ -285,6 +284,12 @@ def bootstrap_store(spark: SparkSession, root: str, target: str | None = None) -
     return created.catalogue()
 
 
+def audit_store(spark: SparkSession, root: str) -> DataFrame:
+    """Stored quotes that are missing from, differ from or lie beyond the landed payloads."""
+    s = _store(spark, root)
+    return audit.audit_store(s.prices(), s.snapshots())
+
+
 # -- clustering ----------------------------------------------------------------
 TARGET_ITEM = 9  # item whose look-alikes are searched
 
@@ -334,20 +339,6 @@ def cluster_series(spark: SparkSession, root: str) -> DataFrame:
     return cluster.cluster_series(scaled, sampled)
 
 
-# -- streaming -------------------------------------------------------------------
-def stream_ingest_snapshots(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
-    """Drain the landed payloads through the streaming ingest; return the upserted quotes.
-
-    The payload log and stream checkpoint live under ``state_root`` (default:
-    a new folder under the shared checkpoint folder); the store is only read.
-    """
-    state_root = state_root or scratch_path(spark, "stream")
-    stream = SnapshotStream(_store(spark, root), state_root, RUN_TIME)
-    query = stream.start(read_snapshot_stream(spark, _store(spark, root).path("snapshots")))
-    query.awaitTermination()
-    return stream.quotes()
-
-
 def ingest_hour_outcomes(spark: SparkSession, root: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """Per requested work hour: stored, blacklisted or failed, with payload, failure and row counts."""
     return _plan(spark, root, as_of).hour_outcomes

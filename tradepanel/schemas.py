@@ -36,6 +36,8 @@ SNAPSHOTS = T.StructType(
     ]
 )
 
+FAILED_PAYLOADS = T.StructType([*SNAPSHOTS, T.StructField("reason", T.StringType())])
+
 MAPPING_PAGES = T.StructType(
     [
         T.StructField("fetched_at", T.TimestampType()),

@@ -24,9 +24,15 @@ def _complete(quote: Column) -> Column:
 
 
 def _one_json_value(body: Column) -> Column:
-    """The body as it is if it holds one JSON value and nothing else, else null."""
+    """The body as it is if it holds one JSON value and nothing else, else null.
+
+    Spark's parser ignores what follows a value, so the body is parsed inside
+    an array and inside an object: text behind the value could close one of
+    them too early, but not both.
+    """
     values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
-    return F.when(F.size(values) == 1, body)
+    member = F.from_json(F.concat(F.lit('{"value":'), body, F.lit("}")), "value string, _corrupt_record string")
+    return F.when((F.size(values) == 1) & member["_corrupt_record"].isNull(), body)
 
 
 def decode_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -74,17 +80,18 @@ def classify_payloads(snapshots: DataFrame) -> DataFrame:
 def explode_quotes(decoded: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per data entry of the decoded payloads, stamped with the requested hour.
 
-    ``carry`` names extra payload columns copied onto each quote.
+    ``carry`` names extra payload columns copied onto each quote; with any,
+    ``_place`` tells where in its payload the entry stands.
     """
     entries = decoded.where(F.col("data").isNotNull()).select(
-        "timestamp", "fetched_at", *carry, F.explode("data").alias("_key", "_q")
+        "timestamp", "fetched_at", *carry, F.posexplode("data").alias("_place", "_key", "_q")
     )
     return entries.select(
         F.col("_key").try_cast("long").alias("item_id"),
         *[F.col("_q")[c].alias(c) for c in QUOTE_FIELDS],
         F.timestamp_seconds("timestamp").alias("datetime"),
         "fetched_at",
-        *carry,
+        *((*carry, "_place") if carry else ()),
     )
 
 
@@ -107,10 +114,12 @@ def parse_item_mapping(mapping_pages: DataFrame) -> DataFrame:
 
     When an id appears on several pages the object from the latest fetch
     wins, then the higher page, then the later position on the page.  Text
-    is kept exactly as decoded from JSON.
+    is kept exactly as decoded from JSON.  Bodies that are not JSON arrays
+    and objects without an id give no items.
     """
+    listed = F.when(F.ltrim("body").startswith("["), _one_json_value(F.col("body")))  # a lone object is no page
     objects = mapping_pages.dropDuplicates(["fetched_at", "page", "body"]).select(
-        "fetched_at", "page", F.posexplode(F.from_json("body", schemas.MAPPING_BODY)).alias("pos", "obj")
+        "fetched_at", "page", F.posexplode(F.from_json(listed, schemas.MAPPING_BODY)).alias("pos", "obj")
     )
     latest = (
         objects.where(F.col("obj.id").isNotNull())

@@ -1,10 +1,10 @@
-"""The quote store: three Parquet tables under one root folder.
+"""The quote store: Parquet tables under one root folder.
 
 ``prices`` holds hourly quotes, ``catalogue`` the item dimension and
-``blacklist`` the hours known to hold no data.  Each table is
-``<root>/<name>.parquet``, either one file or a folder of part files, so a
-store written by earlier tooling and one grown by appends read the same way.
-The store is append-only: an ingest run never rewrites a stored hour.
+``blacklist`` the hours known to hold no data.  A table starts as
+``<root>/<name>.parquet``, one file or a folder of part files.  Every run
+changes all its tables in one commit (:mod:`tradepanel.sources.commits`),
+and reading a table gives its first files together with all commits.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tradepanel import schemas
+from tradepanel.sources.commits import ADDED, REMOVED, Change, CommitLog
 
 TABLES = {
     "prices": schemas.PRICES,
@@ -23,9 +24,13 @@ TABLES = {
     "blacklist": schemas.BLACKLIST,
     "snapshots": schemas.SNAPSHOTS,
     "mapping_pages": schemas.MAPPING_PAGES,
-    "failed_payloads": schemas.SNAPSHOTS,
+    "responses": schemas.SNAPSHOTS,
+    "failed_payloads": schemas.FAILED_PAYLOADS,
 }
 
+# What identifies a row where a later commit replaces or removes earlier ones.
+KEYS = {"prices": ("item_id", "datetime"), "blacklist": ("timestamp",), "catalogue": ("id",)}
+
 
 class SchemaMismatch(ValueError):
     """A stored file's columns or types differ from the declared schema."""
@@ -77,11 +82,20 @@ class PriceStore:
     def path(self, name: str) -> str:
         return table_path(self.root, name)
 
+    @property
+    def log(self) -> CommitLog:
+        return CommitLog(self.spark, self.root)
+
     def exists(self, name: str) -> bool:
-        return _exists(self.spark, self.path(name))
+        return _exists(self.spark, self.path(name)) or self.log.holds(name)
 
-    def read(self, name: str, check: bool = True) -> DataFrame:
-        return read_table(self.spark, self.path(name), TABLES[name], check)
+    def read(self, name: str, check: bool = True, after: int = 0) -> DataFrame:
+        """A table as the newest commit leaves it; ``after`` gives only the rows of later commits."""
+        committed = self.log.holds(name)
+        first = None
+        if not committed or _exists(self.spark, self.path(name)):
+            first = read_table(self.spark, self.path(name), TABLES[name], check)
+        return self.log.read(name, first, TABLES[name], KEYS.get(name, ()), after) if committed else first
 
     # -- scans -------------------------------------------------------------
     def prices(self) -> DataFrame:
@@ -106,11 +120,15 @@ class PriceStore:
         """Landed raw catalogue pages."""
         return self.read("mapping_pages")
 
-    # -- appends -----------------------------------------------------------
+    # -- changes -----------------------------------------------------------
+    def commit(self, changes: list[Change], **notes) -> int:
+        """Change several tables at once, each in its declared column order."""
+        columns = lambda name, kind: KEYS[name] if kind == REMOVED else TABLES[name].names
+        return self.log.commit([(name, kind, rows.select(*columns(name, kind))) for name, kind, rows in changes], **notes)
+
     def append(self, name: str, rows: DataFrame) -> None:
-        """Append rows to a table in its declared column order."""
-        wanted = [f.name for f in TABLES[name].fields]
-        rows.select(*wanted).write.mode("append").parquet(self.path(name))
+        """Add rows to one table."""
+        self.commit([(name, ADDED, rows)])
 
 
 def register_views(store: PriceStore) -> None:

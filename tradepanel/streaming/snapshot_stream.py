@@ -11,8 +11,8 @@ Quotes are upserted by (item_id, datetime) with merge-on-read: the current
 rows are the latest-landing, greatest-body quote per key over the whole log,
 computed by the same functions as the batch update, so any order and batching
 of the payloads gives the batch result.  Hour outcomes are judged on every
-payload seen.  ``publish`` appends the current rows and empty hours to the
-store once the hours are final.
+payload seen.  ``publish`` brings the store in line with them, as often as
+wanted.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradepanel import schemas
 from tradepanel.operators import ingest as I
+from tradepanel.session import materialize
 from tradepanel.sources import payloads as P
+from tradepanel.sources.commits import ADDED, REMOVED, REPLACING
 from tradepanel.sources.store import PriceStore, _exists
 
 DECODED_SCHEMA = (
@@ -113,26 +115,29 @@ class SnapshotStream:
         return I.hour_outcomes(logged, I.latest_quotes(logged))
 
     def publish(self) -> tuple[int, int]:
-        """Append final quotes and empty hours to the store; returns (rows, hours) appended.
+        """Bring the store in line with all payloads seen; returns (quotes, hours) changed.
 
-        Only quotes whose item and hour are not stored yet are appended, so
-        publishing twice adds nothing, and an item that lands after its hour
-        was published is still added.  The store is append-only: a stored
-        quote keeps its value when a newer one lands.
+        In one commit, new quotes are added, quotes that a later payload
+        corrects are replaced, hours found empty are blacklisted, and hours
+        that a late payload proves otherwise leave the blacklist.  Publishing
+        twice changes nothing, and the store then equals one batch update.
         """
-        s = self.store
-        stored = s.prices().join(self.work_hours(), "datetime", "left_semi").select("item_id", "datetime")
-        rows = self.quotes().join(stored, ["item_id", "datetime"], "left_anti").checkpoint(eager=True)
-        empty = (
-            self.hour_outcomes()
-            .where(F.col("outcome") == "blacklisted")
-            .select("datetime", "timestamp")
-            .join(s.blacklist().select("timestamp"), "timestamp", "left_anti")
-            .checkpoint(eager=True)
+        s, quote = self.store, F.struct(*schemas.QUOTE_FIELDS)
+        key = ["item_id", "datetime"]
+        stored = s.prices().join(F.broadcast(self.work_hours()), "datetime", "left_semi").select(*key, quote.alias("old"))
+        current = self.quotes().select(*key, quote.alias("new"))
+        differs = F.col("old").isNull() | ~F.col("old").eqNullSafe(F.col("new"))
+        rows = materialize(
+            current.join(stored.distinct(), key, "left").where(differs)
+            .select(*key, "new.*", F.col("old").isNotNull().alias("known")).distinct()
         )
-        n_rows, n_hours = rows.count(), empty.count()
-        if n_rows:
-            s.append("prices", rows)
-        if n_hours:
-            s.append("blacklist", empty)
+        outcomes = materialize(self.hour_outcomes())
+        empty = outcomes.where("outcome = 'blacklisted'").select("datetime", "timestamp")
+        listed = s.blacklist().select("timestamp").distinct()
+        wrong = materialize(listed.join(outcomes.where("outcome != 'blacklisted'"), "timestamp", "left_semi"))
+        empty = materialize(empty.join(listed, "timestamp", "left_anti"))
+        n_rows, n_hours = rows.count(), empty.count() + wrong.count()
+        if n_rows or n_hours:
+            kind = ADDED if rows.where("known").isEmpty() else REPLACING
+            s.commit([("prices", kind, rows), ("blacklist", REMOVED, wrong), ("blacklist", ADDED, empty)])
         return n_rows, n_hours
