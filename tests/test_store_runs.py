@@ -30,7 +30,7 @@ def rows_of(df):
 def test_commits_add_replace_remove_and_restart(spark, scratch_dir):
     table = lambda *rows: spark.createDataFrame(rows, "k int, v string")
     log, schema = CommitLog(spark, scratch_dir), table((1, "a")).schema
-    read = lambda after=0: rows_of(log.read("t", table((1, "a"), (1, "a"), (2, "b")), schema, ["k"], after))
+    read = lambda after=None: rows_of(log.read("t", table((1, "a"), (1, "a"), (2, "b")), schema, ["k"], after))
     assert read() == [(1, "a"), (1, "a"), (2, "b")]
     log.commit([("t", ADDED, table((3, "c"))), ("other", ADDED, table((9, "z")))])
     log.commit([("t", REPLACING, table((1, "A"), (4, "d")))])

@@ -83,10 +83,10 @@ class CommitLog:
     def holds(self, table: str) -> bool:
         return table in self.state()["tables"]
 
-    def read(self, table: str, first: DataFrame | None, schema: T.StructType, key: Sequence[str], after: int = 0) -> DataFrame:
+    def read(self, table: str, first: DataFrame | None, schema: T.StructType, key: Sequence[str], after: int | None = None) -> DataFrame:
         """The rows of a table: ``first`` (what it held before any commit) and all changes since.
 
-        ``after`` leaves out the rows of commits up to that number.
+        ``after`` leaves out the rows of commits up to that number; the first rows have 0.
         """
         parts = self.state()["tables"].get(table, [])
         folders = lambda *kinds: [os.path.join(self.root, path) for kind, path in parts if kind in kinds]
@@ -99,6 +99,6 @@ class CommitLog:
         if outdated := folders(REPLACING, REMOVED):
             newest = read(outdated).groupBy(*key).agg(F.max(NUMBER).alias("_newest"))
             rows = rows.join(newest, list(key), "left").where(f"_newest is null or {NUMBER} >= _newest")
-        if after:
+        if after is not None:
             rows = rows.where(F.col(NUMBER) > after)
         return rows.select(*schema.names)

@@ -89,7 +89,7 @@ class PriceStore:
     def exists(self, name: str) -> bool:
         return _exists(self.spark, self.path(name)) or self.log.holds(name)
 
-    def read(self, name: str, check: bool = True, after: int = 0) -> DataFrame:
+    def read(self, name: str, check: bool = True, after: int | None = None) -> DataFrame:
         """A table as the newest commit leaves it; ``after`` gives only the rows of later commits."""
         committed = self.log.holds(name)
         first = None
