@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tradepanel.operators import audit, clean, cluster, explore, forecast, ingest
+from tradepanel.operators import direct_forecast as learned
 from tradepanel.operators.ingest import IngestPlan, plan_update
 from tradepanel.plans import ingest as ingest_runs
 from tradepanel.session import materialize
@@ -215,6 +216,21 @@ def backtest_five_items(spark: SparkSession, root: str) -> DataFrame:
     return mape
 
 
+def direct_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Backtest of the forecast learned across items, beside the baseline."""
+    return learned.direct_forecast(materialize(_panel(spark, root)))
+
+
+def forecast_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Mean percentage error per step ahead, of the learned forecast and of the baseline."""
+    return learned.forecast_errors(direct_forecast(spark, root))
+
+
+def next_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The learned forecast of the seven steps after the panel's last, for every item."""
+    return learned.next_prices(materialize(_panel(spark, root)))
+
+
 # -- ingest ------------------------------------------------------------------
 RUN_TIME = datetime(2022, 8, 1, 23, 0, tzinfo=timezone.utc)  # run time of the landed batch
 
