@@ -9,6 +9,7 @@ import pytest
 
 import support
 from tradepanel.operators import clean, explore, forecast
+from tradepanel.operators.common import possibly_in
 from tradepanel.plans import jobs
 from tradepanel.sources.store import PriceStore
 
@@ -21,11 +22,6 @@ def plan_text(df, capsys) -> str:
     return capsys.readouterr().out
 
 
-def shuffles(text: str) -> int:
-    """Shuffle exchanges (not broadcasts) among the plan's node details."""
-    return len(re.findall(r"^\(\d+\) Exchange$", text, flags=re.MULTILINE))
-
-
 @pytest.fixture(scope="module")
 def store(spark):
     return PriceStore(spark, support.data_dir("sf0.001"))
@@ -38,12 +34,15 @@ def test_flagship_has_no_cartesian_product_and_no_python(spark, store, capsys):
         assert not any(node in text for node in CARTESIAN_NODES + PYTHON_NODES)
 
 
-def test_loader_shuffles_twice_and_prunes_the_catalogue(spark, store, capsys):
+def test_loader_shuffles_whole_rows_once_and_only_those_of_kept_items(spark, store, capsys):
     text = plan_text(clean.load_price_data(store.prices(), store.catalogue()), capsys)
-    main = text.split("===== Subqueries =====")[0]
-    assert shuffles(main) == 2
-    assert "hashpartitioning(item_id" in main
-    assert "ReadSchema: struct<id:bigint,name:string>" in main
+    widths = re.findall(r"^\(\d+\) Exchange\nInput \[(\d+)\]", text, flags=re.MULTILINE)
+    assert len([width for width in widths if int(width) > 4]) == 1  # a whole row has six columns
+    assert "ReadSchema: struct<id:bigint,name:string>" in text
+
+    items = clean.kept_items(store.prices())
+    few = possibly_in(store.prices(), items, "item_id").select("item_id").distinct()
+    assert few.count() == items.count() < store.prices().select("item_id").distinct().count()
 
 
 def test_grid_deals_out_the_panel_once(spark, store, capsys):

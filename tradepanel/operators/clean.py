@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradepanel.functions import measures as M
+from tradepanel.operators.common import possibly_in
 from tradepanel.schemas import PANEL_COLUMNS, QUOTE_FIELDS
+from tradepanel.session import materialize
 
 LIQUIDITY_THRESHOLD = 10_000_000.0  # mean high-side value traded per hour
 COVERAGE_SHARE = 0.95  # share of observed hours an item must be quoted in
@@ -113,6 +115,34 @@ def price_measures(quotes: DataFrame) -> DataFrame:
     return quotes.select(*keep, M.mid_price(), M.margin(), M.total_volume())
 
 
+def kept_items(prices: DataFrame, threshold: float = LIQUIDITY_THRESHOLD, share: float = COVERAGE_SHARE) -> DataFrame:
+    """Ids of the items that both filters keep, found without moving whole rows.
+
+    Copies are merged on item, hour and traded value alone.  Every item then
+    has its turnover, its number of hours, and a bitmap of these hours; the
+    bitmaps of the liquid items together count the hours that coverage is
+    measured against.
+    """
+    hour = F.floor(M.epoch_seconds() / M.SECONDS_PER_HOUR)
+    traded = prices.select("item_id", "datetime", M.high_side_value().alias("_value"))
+    once = traded.groupBy("item_id", "datetime").agg(F.max("_value").alias("_value"))
+    parts = once.groupBy("item_id", F.bitmap_bucket_number(hour).alias("_bucket")).agg(
+        F.sum("_value").alias("_total"),
+        F.count("_value").alias("_n_values"),
+        F.count(F.lit(1)).alias("_n_hours"),
+        F.bitmap_construct_agg(F.bitmap_bit_position(hour)).alias("_hours"),
+    )
+    items = parts.groupBy("item_id").agg(
+        (F.sum("_total") / F.nullif(F.sum("_n_values"), F.lit(0))).alias("_turnover"),
+        F.sum("_n_hours").alias("_n_hours"),
+        F.collect_list(F.struct("_bucket", "_hours")).alias("_parts"),
+    )
+    liquid = materialize(items.where(F.col("_turnover") > F.lit(float(threshold))))  # one row per item, read three times
+    observed = liquid.select(F.inline("_parts")).groupBy("_bucket").agg(F.bitmap_count(F.bitmap_or_agg("_hours")).alias("_n"))
+    least = observed.select(F.bround(F.lit(float(share)) * F.coalesce(F.sum("_n"), F.lit(0)), 0)).scalar()
+    return liquid.where(F.col("_n_hours") >= least).select("item_id")
+
+
 def load_price_data(
     prices: DataFrame,
     catalogue: DataFrame,
@@ -121,18 +151,14 @@ def load_price_data(
 ) -> DataFrame:
     """Hourly panel of liquid, well-covered items with names and measures.
 
-    One shuffle on (item, hour) removes copies, one on the item computes
-    turnover and row count as window aggregates; the hour count for coverage
-    is a scalar subquery over the liquid rows.  No item or time filter may act
-    before this: both thresholds depend on every stored row.
+    The items to keep are found first, from narrow rows; rows of most other
+    items are then dropped before any shuffle, and whole rows are shuffled
+    once, to remove copies.  No item or time filter may act before this: both
+    thresholds depend on every stored row.
     """
-    quotes = distinct_quotes(prices)
-    liquid = quotes.select(
-        "*", _turnover_over_item().alias("_turnover"), F.count(F.lit(1)).over(by_item()).alias("_n_rows")
-    ).where(F.col("_turnover") > F.lit(float(threshold)))
-    covered = liquid.where(F.col("_n_rows") >= coverage_threshold(liquid, share)).select(*quotes.columns)
-    named = attach_names(covered, catalogue)
-    return price_measures(named).select(*PANEL_COLUMNS)
+    items = kept_items(prices, threshold, share)
+    quotes = distinct_quotes(possibly_in(prices, items, "item_id")).join(items, "item_id", "left_semi")
+    return price_measures(attach_names(quotes, catalogue)).select(*PANEL_COLUMNS)
 
 
 def price_change() -> Column:
