@@ -55,21 +55,6 @@ def computed_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return rows.select(*kept, F.explode_outer(F.array(values)).alias("_values")).select(*kept, "_values.*")
 
 
-def possibly_in(rows: DataFrame, wanted: DataFrame, key: str, buckets: int = 4096) -> DataFrame:
-    """Drop most rows whose ``key`` isn't in ``wanted``, without a shuffle and without losing any that is.
-
-    The keys of ``wanted`` set bits in ``buckets`` bitmaps of 4 KB, by a hash.
-    These go to every executor, 16 MB at most however many keys there are.
-    A row stays if its bit is set; more keys than bits let all rows through.
-    """
-    place = F.pmod(F.xxhash64(key), F.lit(buckets * 32768))
-    bucket, bit = F.floor(place / 32768).alias("_bucket"), (place % 32768).alias("_bit")
-    bitmaps = wanted.select(bucket, bit).groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
-    byte = F.conv(F.hex(F.substring("_bits", (F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    is_set = F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1
-    return rows.select("*", bucket, bit).join(F.broadcast(bitmaps), "_bucket").where(is_set).select(rows.columns)
-
-
 def slices(batch: pa.RecordBatch, column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that the texts of each part have about ``size`` bytes, or are a single one."""
     lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False)
