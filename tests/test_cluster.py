@@ -187,3 +187,16 @@ def test_centroid_distances(spark):
     centroids = [np.array(x, float) for x in ([0, 1], [0, 1, 1], [3])]
     found = {(r.cluster_a, r.cluster_b): r.distance for r in cluster.centroid_distances(spark, centroids).collect()}
     assert found == {(0, 1): 0.0, (0, 2): pytest.approx(13**0.5), (1, 2): pytest.approx(17**0.5)}
+
+
+def test_nearest_centroid_skips_distances_without_changing_labels():
+    """Made-up series around three shapes of different range, with a tie, an empty one and uneven lengths."""
+    draw = np.random.default_rng(4)
+    shapes = [np.sin(np.linspace(0, 9, 90)), 3 * np.cos(np.linspace(0, 5, 70)), np.linspace(-6, 9, 120)]
+    xs = [shapes[i % 3][: 50 + i % 40] + draw.normal(0, 0.2, len(shapes[i % 3][: 50 + i % 40])) for i in range(60)]
+    xs += [shapes[2].copy(), np.zeros(0)]
+    centroids = [*shapes, shapes[2].copy(), draw.normal(0, 2, 80)]
+    every = np.vstack([dtw.dtw_distances(xs, c) for c in centroids])
+    cluster, distance, finished = dtw.nearest(xs, centroids)
+    assert np.array_equal(cluster, every.argmin(0)) and np.array_equal(distance, every.min(0))
+    assert finished < 0.6 * len(xs) * len(centroids)

@@ -28,24 +28,34 @@ def _padded(series: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def dtw_distances(xs: list[np.ndarray], y: np.ndarray) -> np.ndarray:
-    """DTW distance of every series in ``xs`` to ``y`` (no warping band).
+    """DTW distance of every series in ``xs`` to ``y`` (no warping band); infinity for empty series."""
+    return np.sqrt(dtw_costs(xs, y))
+
+
+LOOK_EVERY = 32  # diagonals between two looks for series that can stop
+
+
+def dtw_costs(xs: list[np.ndarray], y: np.ndarray, limits: np.ndarray | None = None) -> np.ndarray:
+    """Squared DTW distance of every series in ``xs`` to ``y``; infinity where it is found to exceed the limit.
 
     Series may differ in length; shorter ones are padded, which cannot change
     their result because a cell depends only on cells with smaller indexes.
-    Empty series give infinity.
 
     Three diagonal buffers are reused in turn.  A diagonal reads its two
     predecessors only inside their own cells and one cell on either side, so
-    only those two edge cells are reset; every step works on slices.
+    only those two edge cells are reset; every step works on slices.  Every
+    path crosses one of two neighbouring diagonals and costs never fall
+    along it, so a series stops once both lie above its limit.
     """
     y = np.asarray(y, dtype=np.float64)
     m = len(y)
     out = np.full(len(xs), np.inf)
     if m == 0 or not xs:
         return out
+    limits = np.full(len(xs), np.inf) if limits is None else limits
     rows = max(1, DISTANCE_BYTES // (40 * (max(len(x) for x in xs) + 1)))  # five row-sized buffers of doubles
     if len(xs) > rows:
-        return np.concatenate([dtw_distances(xs[at : at + rows], y) for at in range(0, len(xs), rows)])
+        return np.concatenate([dtw_costs(xs[at : at + rows], y, limits[at : at + rows]) for at in range(0, len(xs), rows)])
     batch, lengths = _padded(xs)
     n = batch.shape[1]
     if n == 0:
@@ -55,7 +65,9 @@ def dtw_distances(xs: list[np.ndarray], y: np.ndarray) -> np.ndarray:
     prev2, prev1, cur = (np.full((len(xs), n + 1), inf) for _ in range(3))
     prev2[:, 0] = 0.0  # diagonal 0 holds D[0, 0]; diagonal 1 is all boundary
     best = np.empty((len(xs), n))
-    finish = lengths + m  # diagonal holding D[n_b, m]
+    finish = np.where(lengths > 0, lengths + m, 0)  # diagonal holding D[n_b, m]
+    series = np.arange(len(xs))
+    bounded = np.isfinite(limits).any()
     for k in range(2, n + m + 1):
         lo, hi = max(1, k - m), min(n, k - 1)
         cur[:, lo - 1] = inf
@@ -68,11 +80,52 @@ def dtw_distances(xs: list[np.ndarray], y: np.ndarray) -> np.ndarray:
         np.subtract(batch[:, lo - 1 : hi], y_rev[m - k + lo : m - k + hi + 1], out=cell)
         np.multiply(cell, cell, out=cell)
         cell += w
-        done = np.nonzero((finish == k) & (lengths > 0))[0]
+        done = np.nonzero(finish == k)[0]
         if len(done):
-            out[done] = cur[done, lengths[done]]
+            out[series[done]] = cur[done, lengths[done]]
         prev2, prev1, cur = prev1, cur, prev2
-    return np.sqrt(out)
+        if bounded and k % LOOK_EVERY == 0:
+            before = prev2[:, max(1, k - 1 - m) : min(n, k - 2) + 1].min(1, initial=inf)
+            going = (np.minimum(before, cell.min(1)) <= limits) & (finish > k)
+            if not going.any():
+                break
+            if going.mean() < 0.75:  # worth moving the others together
+                batch, lengths, finish, series, limits = (a[going] for a in (batch, lengths, finish, series, limits))
+                prev2, prev1, cur, best = (a[going] for a in (prev2, prev1, cur, best))
+    return out
+
+
+def _range_bound(xs: list[np.ndarray], y: np.ndarray) -> np.ndarray:
+    """At most the squared DTW distance to ``y``: every point of one series meets some point within the other's range."""
+    def outside(points: np.ndarray, low: float, high: float) -> float:
+        over = np.maximum(points - high, low - points)
+        return float(np.square(np.maximum(over, 0)).sum())
+
+    if not len(y):
+        return np.full(len(xs), np.inf)
+    low, high = y.min(), y.max()
+    bounds = [max(outside(x, low, high), outside(y, x.min(), x.max())) if len(x) else np.inf for x in xs]
+    return np.array(bounds) * (1 - 1e-9)  # summed in another order than along a path
+
+
+def nearest(xs: list[np.ndarray], centroids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, int]:
+    """Nearest centroid of every series, its distance, and how many distances were computed to the end.
+
+    Ties go to the lowest number.  A centroid is passed over where the range
+    of its values alone puts it farther away than the best so far, and left
+    midway where the path does.
+    """
+    cluster, cost, finished = np.zeros(len(xs), np.int64), np.full(len(xs), np.inf), 0
+    bounds = [_range_bound(xs, c) for c in centroids]
+    for c in sorted(range(len(centroids)), key=lambda c: bounds[c].sum()):
+        possible = np.flatnonzero(bounds[c] <= cost)
+        if not len(possible):
+            continue
+        found = dtw_costs([xs[i] for i in possible], centroids[c], cost[possible])
+        finished += int(np.isfinite(found).sum())
+        better = (found < cost[possible]) | ((found == cost[possible]) & (c < cluster[possible]))
+        cost[possible[better]], cluster[possible[better]] = found[better], c
+    return cluster, np.sqrt(cost), finished
 
 
 def dtw_distance(x: np.ndarray, y: np.ndarray) -> float:

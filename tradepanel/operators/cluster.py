@@ -59,14 +59,12 @@ def _assigner(centroids: list[np.ndarray]):
         for pdf in batches:
             if pdf.empty:
                 continue
-            xs = _arrays(pdf["values"])
-            dist = np.vstack([dtw.dtw_distances(xs, c) for c in centroids])
-            best = dist.argmin(axis=0)  # first minimum: ties go to the lowest cluster
+            best, distance, _ = dtw.nearest(_arrays(pdf["values"]), centroids)
             yield pd.DataFrame(
                 {
                     "item_id": pdf["item_id"].astype("int64"),
                     "cluster": best.astype("int32"),
-                    "distance": dist[best, np.arange(len(xs))],
+                    "distance": distance,
                 }
             )
 
@@ -250,8 +248,7 @@ def _relabeler(centroids: list[np.ndarray]):
         for pdf in batches:
             if pdf.empty:
                 continue
-            dist = np.vstack([dtw.dtw_distances(_arrays(pdf["values"]), c) for c in centroids])
-            best = dist.argmin(axis=0)  # first minimum: ties go to the lowest cluster
+            best, distance, _ = dtw.nearest(_arrays(pdf["values"]), centroids)
             before = pd.to_numeric(pdf["cluster"], errors="coerce").to_numpy(dtype=np.float64)
             yield pd.DataFrame(
                 {
@@ -259,7 +256,7 @@ def _relabeler(centroids: list[np.ndarray]):
                     "name": pdf["name"],
                     "values": pdf["values"],
                     "cluster": best.astype("int32"),
-                    "distance": dist[best, np.arange(len(pdf))],
+                    "distance": distance,
                     "moved": np.isnan(before) | (before != best),
                 }
             )
