@@ -62,12 +62,29 @@ def test_packed_sequences_have_no_gaps(docs, rows):
 def test_range_coder_round_trip():
     draw = np.random.default_rng(4)
     ids = np.concatenate([draw.integers(0, 50_000, (3, 500)), draw.integers(0, 4, (3, 500)), np.zeros((1, 500), int)])
-    words, sizes = range_coder.encode(ids, 50_000)
-    assert (range_coder.decode(words, sizes, 500, 50_000) == ids).all()
+    counts = np.bincount(ids.ravel(), minlength=50_000)
+    words, sizes = range_coder.encode(ids, counts)
+    assert (range_coder.decode(words, sizes, 500, counts) == ids).all()
     assert sizes[6] < 10  # one id only
     assert sizes[3:6].max() < sizes[:3].min() / 2  # few ids against any
 
 
+def test_large_vocabularies_and_fewer_bits_than_the_counts_alone():
+    draw = np.random.default_rng(6)
+    counts = np.zeros(262_144, int)
+    ids = draw.choice([0, 7, 262_143], (2, 300))
+    assert (range_coder.decode(*range_coder.encode(ids, counts), 300, counts) == ids).all()  # the counts may be off
+    with pytest.raises(ValueError):
+        range_coder.encode(ids, np.zeros(262_145, int))
+    chance = 1 / np.arange(1, 5001)
+    phrases = draw.choice(5000, (400, 4), p=chance / chance.sum())
+    ids = phrases[draw.integers(0, 400, 64 * 256)].reshape(64, 1024)
+    counts = np.bincount(ids.ravel(), minlength=50_000)
+    share = counts[counts > 0] / ids.size
+    _, sizes = range_coder.encode(ids, counts)
+    assert 32 * sizes.sum() / ids.size < -(share * np.log2(share)).sum()
+
+
 @needs_tokenizers
 def test_token_files_round_trip(spark, docs, rows):
     path = scratch_path(spark, "token-files")
@@ -99,4 +116,18 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert found[1, "f"].problem == "missing argument q" and found[1, "z"].problem == "result without a call"
     assert found[2, "a"].problem == "unknown tool" and "circular" in found[1, "d"].problem
     assert found[1, "a"].message == '{"call":{"arguments":{"q":"x"},"id":"a","name":"ask"},"result":"A"}'
-    assert len(linked) == 8
+    assert len(linked) == 8 and found[1, "a"].copies == 2 and found[1, "z"].copies == 0
+
+
+def test_tool_calls_without_a_conversation_and_with_odd_arguments(spark):
+    """Made-up calls, one holding half of a surrogate pair."""
+    arguments = {"a": '{"q": "\\ud800", "n": null}', "b": '{"n": 1.5}', "c": '{"deep": {"x": "no"}}', "d": '{"any": [1, "x"]}'}
+    calls = spark.createDataFrame([(None, k, i, "t", v) for i, (k, v) in enumerate(arguments.items())], "conv_id bigint, call_id string, turn bigint, name string, arguments string")
+    results = calls.selectExpr("conv_id", "turn", "call_id", "'R' as content")
+    schema = {"properties": {"q": {}, "n": {"type": ["integer", "null"]}, "any": {"items": {"type": "integer"}},
+                             "deep": {"properties": {"x": {"enum": ["yes"]}}}}}
+    found = {r.call_id: r for r in link_tool_calls(calls, results, {"t": schema}).collect()}
+    assert [found[k].problem for k in "abcd"] == [
+        None, "argument n is no integer or null", "argument deep.x is none of the listed values", "argument any[1] is no integer"
+    ]
+    assert '"q":"\\ud800"' in found["a"].message

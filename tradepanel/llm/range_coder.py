@@ -3,34 +3,34 @@
 Three predictors guess the next id of a block: the id that followed the last
 two ids before (order 2), the one that followed the last id (order 1), and
 the one that led so far (order 0).  How often each was right lately sets its
-share of the coding interval; the rest is spread over all ids, common (low)
-ids getting more.  A block starts with empty predictors, so it decodes
-without any other.  NumPy advances all blocks together, one id per step.
+share of the coding interval; the rest is spread over all ids by how often
+each occurs in the whole segment.  A block starts with empty predictors, so
+it decodes without any other.  NumPy advances all blocks together, one id per step.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
 BLOCK = 1024  # ids in a block
 SLOTS = 1024  # remembered contexts per block and order, a power of two
-SHARE_BITS = 13
+SHARE_BITS, PRIOR_BITS = 13, 18  # a width of 31 bits or more must hold both
 U64 = np.uint64
 WORD = U64(32)  # bits written at a time
 TOP, LOW = U64(1 << 32), U64(1 << 31)
 
 
-@lru_cache(maxsize=2)
-def _prior(vocabulary: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Cumulative shares of all ids, the id at every point of them, and their bits."""
-    bits = max(vocabulary.bit_length() + 1, 12)
-    weight = 1 / (np.arange(vocabulary) + 500.0)
-    shares = 1 + np.floor(weight / weight.sum() * ((1 << bits) - vocabulary)).astype(np.int64)
-    shares[0] += (1 << bits) - shares.sum()
-    starts = np.concatenate([[0], np.cumsum(shares)])
-    return starts.astype(np.uint64), np.repeat(np.arange(vocabulary, dtype=np.uint32), shares), bits
+class Prior:
+    """Shares of all ids in what the guesses leave, from their counts; every id has one."""
+
+    def __init__(self, counts: np.ndarray):
+        room = (1 << PRIOR_BITS) - len(counts)
+        if room < 0:
+            raise ValueError(f"at most {1 << PRIOR_BITS} different ids can be coded")
+        shares = 1 + (counts * (room / max(counts.sum(), 1))).astype(np.int64)
+        shares[shares.argmax()] += (1 << PRIOR_BITS) - shares.sum()
+        self.starts = np.concatenate([[0], np.cumsum(shares)]).astype(np.uint64)
+        self.at = np.repeat(np.arange(len(counts), dtype=np.uint32), shares)  # the id at every point
 
 
 class Predictors:
@@ -94,12 +94,16 @@ def _settle(low: np.ndarray, width: np.ndarray) -> np.ndarray:
     return np.flatnonzero(same)
 
 
-def encode(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
-    """Encode rows of ids, one block a row; returns the 32-bit words of all blocks and the words per block."""
+def encode(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Encode rows of ids, one block a row; returns the 32-bit words of all blocks and the words per block.
+
+    ``counts`` tells how often each id of the vocabulary occurs; ``decode``
+    needs the same.
+    """
     blocks, steps = ids.shape
-    starts, _, prior_bits = _prior(vocabulary)
+    starts = Prior(counts).starts
     columns = np.ascontiguousarray(ids.T).astype(np.int32)
-    model, prior = Predictors(blocks), U64(prior_bits)
+    model, prior = Predictors(blocks), U64(PRIOR_BITS)
     low, width = np.zeros(blocks, U64), np.full(blocks, (1 << 64) - 1, U64)
     out, sizes = np.zeros((blocks, steps + 2), "<u4"), np.zeros(blocks, np.int64)
     with np.errstate(over="ignore"):
@@ -115,7 +119,7 @@ def encode(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
             start[free] += share[free] * first
             size = share << prior
             size[free] = share[free] * (starts[now[free] + 1] - first)
-            unit = width >> U64(SHARE_BITS + prior_bits)
+            unit = width >> U64(SHARE_BITS + PRIOR_BITS)
             low += unit * start
             width = unit * size
             ready = _settle(low, width)
@@ -131,11 +135,12 @@ def encode(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
     return out[np.arange(out.shape[1]) < sizes[:, None]], sizes
 
 
-def decode(words: np.ndarray, sizes: np.ndarray, steps: int, vocabulary: int) -> np.ndarray:
+def decode(words: np.ndarray, sizes: np.ndarray, steps: int, counts: np.ndarray) -> np.ndarray:
     """The rows of ids that ``encode`` was given."""
     blocks = len(sizes)
-    starts, at, prior_bits = _prior(vocabulary)
-    model, prior = Predictors(blocks), U64(prior_bits)
+    shares = Prior(counts)
+    starts, at = shares.starts, shares.at
+    model, prior = Predictors(blocks), U64(PRIOR_BITS)
     columns = np.zeros((steps, blocks), np.uint32)
     words = np.concatenate([words, np.zeros(2, "<u4")]).astype(U64)
     next_word = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
@@ -145,7 +150,7 @@ def decode(words: np.ndarray, sizes: np.ndarray, steps: int, vocabulary: int) ->
     with np.errstate(over="ignore"):
         for column in columns:
             model.guess()
-            unit = width >> U64(SHARE_BITS + prior_bits)
+            unit = width >> U64(SHARE_BITS + PRIOR_BITS)
             point = (code - low) // unit
             kind = (model.ends[1:4] <= (point >> prior).astype(np.int32)).sum(0)
             start, share = model.interval(kind)

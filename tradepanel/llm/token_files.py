@@ -1,8 +1,9 @@
 """Store a corpus as compressed token ids, and read it back by document.
 
 A token folder holds Parquet files in ascending ``doc_id`` order.  Each row is
-a segment of whole documents: their ids and lengths, and the token ids cut
-into blocks that decode independently of each other, each with its checksum.
+a segment of whole documents: their ids and lengths, how often each token id
+occurs, and the token ids cut into blocks that decode independently of each
+other, each with its checksum.
 Parquet brings atomic commits and any file system that Spark can reach.
 """
 
@@ -23,7 +24,7 @@ from tradepanel.session import ship_package
 
 SEGMENT = 2 << 20  # ids after which a segment is closed
 FORMAT = (
-    "part int, before bigint, doc_ids array<bigint>, lengths array<bigint>, vocabulary int, "
+    "part int, before bigint, doc_ids array<bigint>, lengths array<bigint>, counts array<int>, "
     "sizes array<bigint>, checksums array<bigint>, payload binary"
 )
 
@@ -33,10 +34,11 @@ def _segment(part: int, before: int, doc_ids: list, texts: list[bytes], vocabula
     if len(ids) and ids.max() >= vocabulary:
         raise ValueError("a token id lies outside the vocabulary")
     blocks = np.pad(ids, (0, -len(ids) % range_coder.BLOCK)).reshape(-1, range_coder.BLOCK)
-    words, sizes = range_coder.encode(blocks, vocabulary)
+    counts = np.bincount(ids, minlength=vocabulary).astype(np.int32)
+    words, sizes = range_coder.encode(blocks, counts)
     return {
         "part": part, "before": before, "doc_ids": doc_ids, "lengths": [len(x) // 4 for x in texts],
-        "vocabulary": vocabulary, "sizes": sizes.tolist(), "checksums": [zlib.crc32(b) for b in blocks],
+        "counts": counts, "sizes": sizes.tolist(), "checksums": [zlib.crc32(b) for b in blocks],
         "payload": words.tobytes(),
     }
 
@@ -72,7 +74,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 
 def _row(segment: dict) -> pa.RecordBatch:
     many = pa.list_(pa.int64())
-    types = [pa.int32(), pa.int64(), many, many, pa.int32(), many, many, pa.binary()]
+    types = [pa.int32(), pa.int64(), many, many, pa.list_(pa.int32()), many, many, pa.binary()]
     return pa.record_batch([pa.array([v], t) for v, t in zip(segment.values(), types)], names=list(segment))
 
 
@@ -86,7 +88,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 words = np.frombuffer(row["payload"], "<u4")
-                blocks = range_coder.decode(words, np.array(row["sizes"]), range_coder.BLOCK, row["vocabulary"])
+                blocks = range_coder.decode(words, np.array(row["sizes"]), range_coder.BLOCK, np.array(row["counts"]))
                 if [zlib.crc32(block) for block in blocks] != row["checksums"]:
                     raise ValueError(f"damaged token block in part {row['part']}")
                 lengths = np.array(row["lengths"], np.int64)
