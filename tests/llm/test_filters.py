@@ -84,7 +84,7 @@ def test_personal_data(spark):
     found = personal_data.find(docs)
     listed = {r.doc_id: r.s for r in found.select("doc_id", personal_data.listed("certain").alias("s")).collect()}
     assert [listed[i] for i in range(5)] == ["email:2:11,ip:13:21", "card:5:24", "phone:0:17", "", ""]
-    clean = {r.doc_id: r.text for r in personal_data.redact(docs, found).collect()}
+    clean = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
     assert clean[0] == "é [email], [ip] and 300.1.1.1" and clean[2] == "[phone]!" and clean[3] is None
 
 
@@ -100,3 +100,22 @@ def test_loose_personal_data_is_found_however_common(spark, every):
         span = loose[i // every % 4]
         kind = "email" if "at" in span else "phone"
         assert found[i] == (f"{kind}:7:{7 + len(span)}" if i % every == 0 else ""), text(i)
+
+
+def test_words_before_a_number_decide(spark):
+    """Numbers are made up; one form stands for a phone number or for something else."""
+    other = ["order 415-203-9981 shipped", "ref 030-555-1234 ok", "isbn 978-316-1484", "batch 800-100-2000 and lot 300-400-5000"]
+    phones = ["call 212-555-0100", "please phone (212) 555-0100 now"]
+    docs = spark.createDataFrame(list(enumerate(other + phones)), "doc_id bigint, text string")
+    found = {r.doc_id: len(r.spans) for r in personal_data.find(docs).collect()}
+    assert found == {0: 0, 1: 0, 2: 0, 3: 0, 4: 1, 5: 1}
+
+
+def test_redaction_takes_missing_and_repeated_ids(spark):
+    """Made-up addresses in rows without an id, with the same one, and beside a column named like the spans."""
+    rows = [(None, "to a.b@c.org"), (1, "see 10.0.0.1 there"), (1, "x@y.org and z@y.org"), (1, None), (None, "none")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "'kept' as spans")
+    clean = personal_data.redact(docs)
+    assert clean.columns == docs.columns
+    expected = [(1, "[email] and [email]"), (1, "see [ip] there"), (1, None), (None, "none"), (None, "to [email]")]
+    assert sorted(((r.doc_id, r.text) for r in clean.collect()), key=str) == sorted(expected, key=str)

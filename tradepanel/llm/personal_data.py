@@ -4,10 +4,12 @@ Strict patterns with their checks (digits, Luhn) find what is certain.
 Loose patterns then propose further spans, such as addresses spelt
 "name (at) host (dot) org" or phone numbers without a country code.
 Boosted trees judge these by form and context.  They learn from certain spans
-of the corpus rewritten into such loose forms, and from proposals that look
-like none of these and that no word announces.  A few made-up examples join
-in, so every kind can be learnt from any corpus.  All sides weigh the same,
-so what is found does not depend on how common a form is.
+of the corpus rewritten into such loose forms, and from two kinds of
+counterexamples: numbers that a word announces as something else, whatever
+their form, and proposals in none of these forms that no word announces.  A
+few made-up examples join in, so every kind can be learnt from any corpus.
+All sides weigh the same, so what is found does not depend on how common a
+form is.
 """
 
 from __future__ import annotations
@@ -41,6 +43,11 @@ CUES = {
     "card": r"(?i)\b(?:card|visa|mastercard)(?:\x20(?:number|no))?\W{0,3}$",
     "phone": r"(?i)(?:phone|\b(?:contact|tel|call|fax|mobile))(?:\x20(?:number|no))?\W{0,3}$",
 }
+# Words that announce a number of another kind.
+OTHER = (
+    r"(?i)\b(?:order|ref|reference|isbn|issn|batch|lot|serial|part|item|model|version|invoice|ticket|tracking|account|id|sku)"
+    r"(?:\x20(?:number|no|id))?\W{0,3}$"
+)
 # Made up: certain spans of common forms, then text that only looks like personal data.
 EXAMPLES = (
     "ann.lee@example.org bo7@mail.example.com 4111 1111 1111 1111, 5500-0000-0000-0004, 378282246310005, "
@@ -48,6 +55,8 @@ EXAMPLES = (
     "thanks @sam.lee, see you @ noon . then go @ 3.30 or look (at) fig.12, order 4829301842, 20210304117, 73920184, "
     "2021-03-04 12:30, 2021-03-04, 04.03.2021, 1999-2005, 1 000 000, 12 500 000, 123-45-6789, 978-3-16-148410-0, "
     "3.14159265358979, 2.71828182845904, 0.12345678, 1234567.89, 52.5200066, 4111.1111.1111.1112, 1234567890123456",
+    "order 212-555-0100 ref (212) 555-0101 lot 020-7946-0958 isbn 978-316-1484 serial 0212-555-0102 item 4111.1111.1111.1111 "
+    "invoice 5500.0000.0000.0004 batch 30 1234567 ticket 212 555 0103 part 1 23 45 67 89 tracking 7946 0958 id 0-30-1234567",
 )
 PRECISION = 0.98
 SPANS = "array<struct<start:int,end:int,match:string>>"
@@ -109,11 +118,12 @@ def _proposal(text: Column, span: Column, kind: Column, match: Column | None = N
     for name, words in CUES.items():
         cue = cue | ((kind == KINDS.index(name)) & before.rlike(words))
     email, n = kind == 0, F.length(_digits(match))
+    context = F.when(cue, 2).when(~email & before.rlike(OTHER), 0).otherwise(1)
     groups = F.split(F.regexp_replace(match, "^[^0-9]+", ""), "[^0-9]+")
     at = F.when(~match.contains("@"), 3).when(match.contains(" @ "), 1).when(match.rlike(" @|@ "), 0).otherwise(2)
     dot = F.when(match.rlike(r"(?i)[(\[]dot[)\]]"), 2).when(match.contains(" . "), 0).otherwise(1)
     features = [
-        cue.cast("int"),
+        context,
         F.when(email, at).otherwise(F.least(n, F.lit(20))),
         F.when(email, dot).otherwise(F.least(F.size(groups), F.lit(6))),
         F.when(email, match.rlike("[^A-Za-z0-9-](?:[a-z]{2,12}|[A-Z]{2,12})$").cast("int")).otherwise(
@@ -140,12 +150,15 @@ def _loose_forms(kind: str, match: Column) -> list[Column]:
     return [national, dashed, F.concat(F.lit("0"), dashed)]
 
 
-def _spans(docs: DataFrame) -> DataFrame:
-    """For every document: ``certain`` spans, ``proposed`` ones that may overlap them, ``rewritten`` certain ones."""
+def _spans(docs: DataFrame, kept: str = "doc_id") -> DataFrame:
+    """For every document: ``certain`` spans, ``proposed`` ones that may overlap them, ``rewritten`` certain ones.
+
+    ``kept`` names the column that tells the documents apart.
+    """
     text = F.coalesce("text", F.lit(""))
     matches = {f"strict_{kind}": _found(F.col("text"), STRICT[kind]) for kind in KINDS}
     matches |= {f"loose_{kind}": _found(F.col("text"), LOOSE[kind]) for kind in LOOSE}
-    found = docs.select("doc_id", text.alias("text")).withColumns(matches)
+    found = docs.select(kept, text.alias("text")).withColumns(matches)
 
     def certain(kind: str) -> Column:
         return F.transform(
@@ -162,7 +175,7 @@ def _spans(docs: DataFrame) -> DataFrame:
     emails = F.transform("loose_email", lambda s: _proposal(F.col("text"), s, F.lit(0)))
     numbers = F.transform("loose_number", lambda s: _proposal(F.col("text"), s, _kind_of_number(s["match"])))
     return found.select(
-        "doc_id",
+        kept,
         F.sort_array(F.concat(*[certain(kind) for kind in KINDS])).alias("certain"),
         # Four numbers with dots that are no certain IP address are none at all.
         F.filter(F.concat(emails, numbers), lambda p: p["kind"] != 1).alias("proposed"),
@@ -197,7 +210,7 @@ def train(docs: DataFrame) -> Detector:
     examples = spark.range(len(EXAMPLES), numPartitions=1).select(
         F.col("id").alias("doc_id"), F.element_at(F.array(*map(F.lit, EXAMPLES)), F.col("id").cast("int") + 1).alias("text")
     )
-    unsure = F.filter("proposed", lambda p: ~_overlaps(p) & (p["f0"] == 0))
+    unsure = F.filter("proposed", lambda p: ~_overlaps(p) & (p["f0"] < 2))
     labelled = lambda spans, good: F.transform(spans, lambda p: F.struct(F.lit(good).alias("good"), p.alias("p")))
     seen = lambda table, part: _spans(table).select(
         part.alias("part"), F.explode(F.concat(labelled("rewritten", True), labelled(unsure, False))).alias("x")
@@ -213,13 +226,14 @@ def train(docs: DataFrame) -> Detector:
             if row["kind"] == kind:
                 features = tuple(row[3 : 3 + FEATURES])
                 if kind != 0 and row["good"] and features[2] == 1:
-                    features = (1, *features[1:])  # digits in a row need a word that announces them
+                    features = (2, *features[1:])  # digits in a row need a word that announces them
                 group = cells[row["part"], row["good"]]
                 group[features] = group.get(features, 0) + row["count"]
-        # A proposal in the form of a rewritten span may well be personal data, so it is no counterexample.
-        known = {features for (_, good), group in cells.items() if good for features in group}
+        # A proposal in the form of a rewritten span may well be personal data, so it is no counterexample, unless a
+        # word says that it is something else.  What such a word stands before is no example of personal data.
+        known = {features for (_, good), group in cells.items() if good for features in group if features[0]}
         for (_, good), group in cells.items():
-            for features in () if good else known & set(group):
+            for features in [f for f in group if not f[0]] if good else known & set(group):
                 del group[features]
         both = lambda part: [c for good in (True, False) for c in _weighed([cells[part, good], cells["example", good]], good)]
         trees[kind] = boosting.fit(both("fit"))
@@ -235,8 +249,8 @@ def train(docs: DataFrame) -> Detector:
     return Detector(trees, thresholds)
 
 
-def find(docs: DataFrame, detector: Detector | None = None) -> DataFrame:
-    """``doc_id`` with ``certain`` and ``spans``: arrays of (start, kind, end) in text order.
+def find(docs: DataFrame, detector: Detector | None = None, kept: str = "doc_id") -> DataFrame:
+    """``doc_id`` (or another column to keep) with ``certain`` and ``spans``: arrays of (start, kind, end) in text order.
 
     Places count characters, ends are exclusive, and a kind is its index in
     ``KINDS``.  ``spans`` holds the certain spans and the accepted proposals
@@ -256,7 +270,7 @@ def find(docs: DataFrame, detector: Detector | None = None) -> DataFrame:
         F.filter("proposed", accepted),
         lambda p: F.struct(p["start"].alias("start"), p["kind"].alias("kind"), p["end"].alias("end")),
     )
-    return _spans(docs).select("doc_id", "certain", F.sort_array(F.concat("certain", more)).alias("spans"))
+    return _spans(docs, kept).select(kept, "certain", F.sort_array(F.concat("certain", more)).alias("spans"))
 
 
 def listed(spans: str) -> Column:
@@ -266,18 +280,24 @@ def listed(spans: str) -> Column:
     return F.array_join(F.transform(spans, one), ",")
 
 
-def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The documents with every span replaced by its kind in brackets."""
+def redact(docs: DataFrame, detector: Detector | None = None) -> DataFrame:
+    """The documents with every span that ``find`` gives replaced by its kind in brackets.
+
+    Every row is taken by itself, so ids may be missing or repeated.
+    """
+    detector = detector or train(docs)
     names = F.array(*[F.lit(f"[{kind}]") for kind in KINDS])
-    joined = docs.join(found.select("doc_id", "spans"), "doc_id", "left")
+    rows = docs.select("text", F.struct(*docs.columns).alias("_row"))
+    text = F.col("_row.text")
     changed = F.aggregate(
         "spans",
         F.struct(F.lit("").alias("done"), F.lit(0).alias("at")),
         lambda seen, s: F.when(s["start"] < seen["at"], seen).otherwise(F.struct(
-            F.concat(seen["done"], F.substring(F.col("text"), seen["at"] + 1, s["start"] - seen["at"]),
+            F.concat(seen["done"], F.substring(text, seen["at"] + 1, s["start"] - seen["at"]),
                      F.element_at(names, s["kind"] + 1)).alias("done"),
             s["end"].alias("at"),
         )),
-        lambda seen: F.concat(seen["done"], F.substring(F.col("text"), seen["at"] + 1, F.length("text"))),
+        lambda seen: F.concat(seen["done"], F.substring(text, seen["at"] + 1, F.length(text))),
     )
-    return joined.withColumn("text", F.when(F.size("spans") > 0, changed).otherwise(F.col("text"))).select(*docs.columns)
+    clean = find(rows, detector, "_row").withColumn("_text", F.when(F.size("spans") > 0, changed).otherwise(text))
+    return clean.select(*[F.col("_text").alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])
