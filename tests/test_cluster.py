@@ -200,3 +200,15 @@ def test_nearest_centroid_skips_distances_without_changing_labels():
     cluster, distance, finished = dtw.nearest(xs, centroids)
     assert np.array_equal(cluster, every.argmin(0)) and np.array_equal(distance, every.min(0))
     assert finished < 0.6 * len(xs) * len(centroids)
+
+
+def test_cluster_sizes_and_series_of_the_sampled_members(spark):
+    labels = spark.createDataFrame([(i, 2 if i < 12 else 0) for i in range(15)], "item_id bigint, cluster int")
+    assert [tuple(r) for r in cluster.cluster_sizes(labels).collect()] == [(2, 12), (0, 3)]
+    sampled = cluster.sample_per_cluster(labels)
+    chosen = {r.item_id: r.cluster for r in sampled.collect()}
+    assert list(chosen.values()).count(2) == 7 and list(chosen.values()).count(0) == 3
+    scaled = labels.selectExpr("item_id", "'n' as name", "timestamp_seconds(item_id) as datetime", "item_id / 2 as price_scaled")
+    series = cluster.cluster_series(scaled, sampled).collect()
+    assert {r.item_id: r.cluster for r in series} == chosen and all(r.price_scaled == r.item_id / 2 for r in series)
+    assert {r.cluster for r in cluster.cluster_series(scaled, sampled, cluster=0).collect()} == {0}
