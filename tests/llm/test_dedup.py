@@ -27,9 +27,23 @@ def test_repeated_passages_go_whatever_the_blocks(docs, rows, monkeypatch, block
         left = " ".join(w for w, k in zip(words, keep) if k)
         row = found[doc_id]
         assert (row.text, row.n_words, row.n_removed) == (None if text is None else left, len(words), keep.count(False))
+        assert (row._lines, row.source) == ("kept", dict((r[0], r[2]) for r in rows)[doc_id])
     assert len(found) == len(rows)
 
 
+@pytest.mark.parametrize("block_bytes", [300, 6 << 20])
+def test_of_a_passage_in_rows_without_an_id_one_stays(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", block_bytes)
+    passage = " ".join(f"w{i}" for i in range(30))
+    texts = [(None, f"{passage} end{i}", i) for i in range(12)] + [(7, f"{passage} seven{i}", i) for i in range(12)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string, n_words int").repartition(3)
+    for ids, kept_in in (("doc_id is null", 1), ("true", 1), ("doc_id = 7", 1)):
+        left = substring_dedup.remove_repeated_passages(docs.where(ids)).collect()
+        assert len(left) == docs.where(ids).count() and {r.n_words for r in left} == {31}
+        assert sum("w5" in (r.text or "") for r in left) == kept_in
+    assert {r.doc_id for r in left if "w5" in r.text} == {7}
+
+
 def test_repeated_lines_keep_their_first_place(docs, rows):
     result = line_dedup.remove_repeated_lines(docs)
     assert sorted(result.columns) == sorted(docs.columns)

@@ -71,7 +71,7 @@ def stored_token_ids(spark: SparkSession, folder: str, tokenizers: str | None =
 
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, how many lie in 20-word passages seen earlier, and a digest of the rest."""
-    cleaned = substring_dedup.remove_repeated_passages(_table(spark, folder, "documents"))
+    cleaned = substring_dedup.remove_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
     kept = F.sha2(F.coalesce("text", F.lit("")), 256)
     return cleaned.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
 

@@ -1,17 +1,18 @@
 """Remove passages that occur earlier in the corpus, by relative Lempel-Ziv factors.
 
-The corpus is dealt into reference blocks of whole documents.  Each document
-is parsed into factors, stretches copied from an earlier place in its own or
-any other block, as long as one source goes on.  A factor of ``window`` words
-or more is a duplicate span.  Where a factor ends, the windows across its end
-are looked up for themselves, so a copy that continues from another source is
-still found.
-
-The index of the blocks is built in two steps, to move little data.  Every
-window of words has an anchor: the smallest hash of the short runs in it.
-Only stretches of windows whose anchor occurs in several blocks leave their
-block, and there each window at its first place only.  So a passage that very
-many documents share meets once per block, not once per document.
+The corpus is dealt into reference blocks of whole documents.  A block is
+indexed by the suffixes of its texts, and each document is parsed greedily
+into factors: the longest stretches copied from earlier text.  A factor of
+``window`` words or more is a duplicate span.  Where one ends, the parse goes
+on with the first window across its end, so a copy that continues from
+another source is still found.
+
+Between blocks, text meets by anchor: the smallest hash of the short runs in
+a window.  Only stretches of windows whose anchor occurs in several blocks
+leave their block, and there each window at its first place only.  So a
+passage that very many documents share meets once per block, not once per
+document.  The stretches under an anchor are indexed and parsed in the same
+way; a long copy between blocks thus comes as one factor per anchor.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradepanel.llm import word_hashes
+from tradepanel.llm.factors import greedy_factors
 from tradepanel.session import ship_package
 
 WINDOW = 20
@@ -55,6 +58,12 @@ class Block:
             width += step
         self.anchor = least[self.start]
 
+    def factors(self, window: int) -> tuple[np.ndarray, np.ndarray]:
+        """First word and length of each stretch copied from earlier in this block."""
+        begins = np.r_[True, np.diff(self.start) != 1][: len(self.start)]
+        at, n_windows, _ = greedy_factors(self.hash, begins)
+        return self.start[at], n_windows + window - 1
+
     def repeated(self) -> np.ndarray:
         """Windows that start earlier in this block."""
         order = np.argsort(self.hash, kind="stable")
@@ -87,33 +96,22 @@ def _shared_stretches(table: pa.Table, anchors: pa.Table, window: int) -> pa.Tab
 
 
 def _factors(table: pa.Table, window: int) -> pa.RecordBatch:
-    """Parse stretches into factors: windows that follow one earlier source without a gap."""
-    column = lambda name: table[name].to_numpy()
+    """Parse stretches of windows into the longest copies of earlier documents' stretches under the same anchor."""
+    table = table.sort_by([(name, "ascending") for name in ("anchor", "doc_order", "block", "row", "start")])
     hashes = table["hashes"].combine_chunks()
-    data = np.frombuffer(b"".join(hashes.to_pylist()), np.uint64)
     sizes = pc.binary_length(hashes).to_numpy() // 8
     head = np.cumsum(sizes) - sizes
-    stretch = np.repeat(np.arange(len(sizes)), sizes)
-    start = column("start")[stretch] + np.arange(len(data)) - head[stretch]
-    document, row = column("doc_order")[stretch], column("row")[stretch]
-    order = np.lexsort((start, row, document, data, column("anchor")[stretch]))
-    new = np.r_[True, data[order][1:] != data[order][:-1]][: len(data)]
-    source = np.empty(len(data), np.int64)
-    source[order] = order[np.flatnonzero(new)][np.cumsum(new) - 1]
-    copied = np.flatnonzero(source != np.arange(len(data)))
-    s = source[copied]
-    goes_on = (np.diff(copied) == 1) & (stretch[copied][1:] == stretch[copied][:-1])
-    goes_on &= (document[s][1:] == document[s][:-1]) & (np.diff(start[s]) == 1)
-    first = np.flatnonzero(np.r_[True, ~goes_on][: len(copied)])
-    words = np.diff(np.r_[first, len(copied)]) + window - 1
-    at = copied[first]
-    return pa.record_batch(
-        [
-            pa.array(column("block")[stretch[at]]), pa.array(row[at]), pa.array(start[at]), pa.array(words),
-            pa.array(document[source[at]]), pa.array(start[source[at]]),
-        ],
-        names=["block", "row", "start", "n_words", "source_doc", "source_start"],
-    )
+    begins = np.zeros(int(sizes.sum()), bool)
+    begins[head] = True
+    at, n_windows, source = greedy_factors(np.frombuffer(b"".join(hashes.to_pylist()), np.uint64), begins)
+    stretch = lambda places: np.searchsorted(head, places, "right") - 1
+    copied, origin = stretch(at), stretch(source)
+    column = lambda name, rows: table[name].to_numpy()[rows]
+    return pa.record_batch({
+        "block": column("block", copied), "row": column("row", copied),
+        "start": column("start", copied) + at - head[copied], "n_words": n_windows + window - 1,
+        "source_doc": column("doc_order", origin), "source_start": column("start", origin) + source - head[origin],
+    })
 
 
 def _factor_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -134,12 +132,10 @@ def _without_spans(table: pa.Table, factors: pa.Table, window: int) -> pa.Table:
     """The documents of a block without the words that its own repeats and the factors cover."""
     block = Block(table, window)
     change = np.zeros(block.first[-1] + 1, np.int32)
-    later = block.start[block.repeated()]
-    np.add.at(change, later, 1)
-    np.add.at(change, later + window, -1)
-    start = block.first[factors["row"].to_numpy()] + factors["start"].to_numpy()
-    np.add.at(change, start, 1)
-    np.add.at(change, start + factors["n_words"].to_numpy(), -1)
+    elsewhere = block.first[factors["row"].to_numpy()] + factors["start"].to_numpy()
+    for start, n_words in (block.factors(window), (elsewhere, factors["n_words"].to_numpy())):
+        np.add.at(change, start, 1)
+        np.add.at(change, start + n_words, -1)
     keep = np.cumsum(change)[:-1] == 0
     texts = []
     for text, a, b in zip(block.table["text"].cast(pa.large_binary()), block.first, block.first[1:]):
@@ -152,6 +148,7 @@ def _without_spans(table: pa.Table, factors: pa.Table, window: int) -> pa.Table:
     return pa.table({
         "doc_id": block.table["doc_id"], "text": pa.array(texts, pa.binary()).cast(pa.string()),
         "n_words": pa.array(block.counts.astype(np.int64)), "n_removed": pa.array((block.counts - kept).astype(np.int64)),
+        "others": block.table["others"],
     })
 
 
@@ -161,8 +158,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     Earlier means in a document of smaller ``doc_id``, or before it in the
     same one.  All windows are judged on the texts as given.  Returns
     ``doc_id``, ``text`` (the words that stay, joined by single spaces),
-    ``n_words`` and ``n_removed``.  A null text stays null and has no words.
-    Documents without a ``doc_id`` count as last.
+    ``n_words``, ``n_removed``, and the other columns as they are; they give
+    way to these names.  A null text stays null and has no words.  Documents
+    without a ``doc_id`` count as last.  Rows that share a ``doc_id``, or
+    have none, each stay a row; of equal passages in them, one is kept.
     """
     if window < RUN:
         raise ValueError(f"a window has {RUN} words at least")
@@ -170,8 +169,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
     # All steps read the same shuffle of the texts, so they are dealt out once.
-    name = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("bigint")
-    dealt = docs.select(name.alias("block"), "doc_id", "text")
+    name = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("bigint")
+    further = [c for c in docs.columns if c.lower() not in ("doc_id", "text", "n_words", "n_removed")]
+    others = F.struct(*further) if further else F.lit(None).cast("boolean")
+    dealt = docs.select(name.alias("block"), F.col("doc_id").cast("bigint").alias("doc_id"), "text", others.alias("others"))
 
     def anchors(table: pa.Table) -> pa.Table:
         found = np.unique(Block(table, window).anchor).view(np.int64)
@@ -197,11 +198,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
             "block bigint, row int, start bigint, n_words bigint, source_doc bigint, source_start bigint",
         )
     )
-    return (
+    cleaned = (
         dealt.groupBy("block")
         .cogroup(factors.groupBy("block"))
         .applyInArrow(
             lambda texts, found: _without_spans(texts, found, window),
-            "doc_id bigint, text string, n_words bigint, n_removed bigint",
+            T.StructType.fromDDL("doc_id bigint, text string, n_words bigint, n_removed bigint").add(dealt.schema["others"]),
         )
     )
+    return cleaned.select("doc_id", "text", "n_words", "n_removed", *(["others.*"] if further else []))
