@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +56,27 @@ def test_contamination_matches_every_window(spark, docs, rows):
     assert decontaminate.contamination(docs, benchmark.where("false")).where("n_hit > 0").count() == 0
 
 
+def test_contamination_by_row_where_ids_are_missing_or_repeated(spark):
+    """Made-up texts: the same benchmark passage in rows without an id and in one of two that share an id."""
+    passage = " ".join(f"p{i}" for i in range(20))
+    rows = [(None, passage), (None, "clean one"), (4, passage + " more"), (4, "clean two"), (None, passage), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    benchmark = spark.createDataFrame([(1, passage)], "item_id bigint, text string")
+    found = sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in decontaminate.contamination(docs, benchmark).collect())
+    assert found == [(0, 0, 0), (0, 2, 0), (0, 20, 20), (0, 20, 20), (4, 2, 0), (4, 21, 20)]
+
+
+def test_thresholds_follow_each_language():
+    """Counts made up for the test: toxic texts score above 1 in the first language and above -2 in the second."""
+    logits = {0: (0.5, 1.5), 1: (-2.5, -1.5)}
+    counts = [(k, pair[label], label, 1_000) for k, pair in logits.items() for label in (0, 1)]
+    model = toxicity.ToxicityModel.untrained()
+    model.calibrate(np.array(counts, float))
+    assert 0.5 < model.thresholds[0] < 1.5 and -2.5 < model.thresholds[1] < -1.5
+    model.calibrate(np.zeros((0, 4)))
+    assert not model.thresholds.any()
+
+
 def test_toxicity_learns_held_out_texts(spark):
     """Invented texts: those with an insult from a made-up list are toxic."""
     text = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(40)), lambda i: F.concat(F.lit("w"), F.pmod(F.xxhash64("doc_id", i), F.lit(300)))))

@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradepanel.llm.common import attach, indexes
+from tradepanel.llm.common import indexes
 from tradepanel.operators.common import possibly_in
 from tradepanel.session import materialize
 
@@ -102,10 +102,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     any window), ``item_ids`` (as strings, sorted; items without an id count
     for ``n_hit`` only) and ``contaminated``: a twentieth of the words or
     more are hit.  Null and empty texts have no words; an empty benchmark
-    hits nothing.  Rows that share a ``doc_id`` are measured as they are and
-    share their hits.
+    hits nothing.  Rows that share a ``doc_id``, or have none, are each
+    measured by their own text.
     """
-    counted = docs.select("doc_id", F.size(plain_words(F.col("text"))).cast("bigint").alias("n_words"))
+    # A row is known by its id and text, so that missing and repeated ids find their own hits.
+    key = ["_id", "_text"]
+    docs = docs.select(
+        "doc_id", "text",
+        F.coalesce("doc_id", F.xxhash64(F.lit("no id"), "text")).alias("_id"), F.xxhash64("text").alias("_text"),
+    )
+    counted = docs.select("doc_id", *key, F.size(plain_words(F.col("text"))).cast("bigint").alias("n_words"))
     windows = materialize(_benchmark_windows(benchmark, window))
     size = F.octet_length(F.array_join("words", " ")) + 16 * (F.size("words") + F.size("items")) + 64
     sizes = dict(windows.groupBy("length").agg(F.sum(size)).collect())  # at most ``window`` rows
@@ -122,27 +128,27 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
         return _with_fingerprints(texts, lengths).select(*others, F.explode(prints).alias("of"))
 
     known = fingerprints(windows.select("words")).select("of.length", "of.print").distinct()
-    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    texts = docs.select(*key, "text")
     with_words = lambda df: df.withColumn("words", plain_words(F.col("text"))).drop("text")
     shared = materialize(
         fingerprints(with_words(texts))
-        .select("doc_id", "of.length", "of.print")
+        .select(*key, "of.length", "of.print")
         .join(small(known), ["length", "print"], "left_semi")
-        .groupBy("doc_id")
+        .groupBy(*key)
         .agg(F.collect_set(F.struct("length", "print")).alias("prints"))
     )
 
     # Extend: compare the words of the windows behind the shared fingerprints.  Few documents have any, so the
     # texts of the others are left out before the join.
-    matching = possibly_in(texts, shared, "doc_id").join(shared, "doc_id")
+    matching = possibly_in(texts, shared, "_id").join(shared, key)
     candidates = _with_fingerprints(with_words(matching), lengths)
     spans = F.concat(*[_candidate_spans(n) for n in lengths])
     hits = (
-        candidates.select("doc_id", F.explode(spans).alias("span"))
-        .select("doc_id", "span.at", "span.words")
+        candidates.select(*key, F.explode(spans).alias("span"))
+        .select(*key, "span.at", "span.words")
         .join(small(windows.select("words", "length", "items")), "words")
     )
-    by_doc = hits.groupBy("doc_id").agg(
+    by_doc = hits.groupBy(*key).agg(
         F.collect_set(F.struct("at", "length")).alias("spans"),
         F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"),
     )
@@ -150,13 +156,14 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
         F.transform("spans", lambda s: F.sequence(s["at"], s["at"] + s["length"] - 1))
     )
     found = by_doc.select(
-        "doc_id",
+        *key,
         F.size(F.array_distinct(word_positions)).cast("bigint").alias("n_hit"),
         F.sort_array(F.transform("items", lambda item: item.cast("string"))).alias("item_ids"),
     )
     none = F.coalesce(F.col("n_hit"), F.lit(0).cast("bigint"))
     return (
-        attach(counted, found)
+        counted.join(found, key, "left")
+        .drop(*key)
         .withColumns({"n_hit": none, "item_ids": F.coalesce("item_ids", F.array().cast("array<string>"))})
         .withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
     )

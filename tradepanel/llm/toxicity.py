@@ -4,7 +4,9 @@ A word's embedding is the sum of those of its hash and of the hash of its
 first letters, so unseen endings of a known stem still count.  Filters of
 one, two and three words run over the text, each keeps its maximum, and a
 logistic layer turns the maxima into a score.  A threshold per language,
-recognised from common words in the text, is then moved to 0.5.
+recognised from common words in the text, is then moved to 0.5.  The network
+learns from a bounded sample; the thresholds rest on all labels of a fifth of
+the documents, which it never sees while learning.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 14, 12, 16, (1, 2, 3)
 STEM_BYTES = 4
 SAMPLE = 3_000  # labelled texts of each class that the network learns from, at most
 STEP_WORDS = 40_000
+BINS = 64  # logits are counted in steps of one part in so many
+POOLED = 50  # texts that the counts of all languages together stand for beside each language's own
 
 # Frequent function words by language.
 COMMON_WORDS = {
@@ -125,11 +129,10 @@ class ToxicityModel:
         rows, first, language = _word_rows(texts)
         return 1 / (1 + np.exp(-np.clip(self.logits(rows, first) - self.thresholds[language], -30, 30)))
 
-    def fit(self, texts: pa.Array, toxic: np.ndarray, weights: np.ndarray, steps: int = 600, batch: int = 48) -> None:
-        """Learn from a sample; a fifth of it only sets the thresholds.  ``weights`` undo the sampling of a class."""
-        rows, first, language = _word_rows(texts)
-        order = np.random.default_rng(11).permutation(len(toxic))
-        held, order = order[: len(order) // 5], order[len(order) // 5 :]
+    def fit(self, texts: pa.Array, toxic: np.ndarray, steps: int = 600, batch: int = 48) -> None:
+        """Learn the weights from a sample of labelled texts."""
+        rows, first, _ = _word_rows(texts)
+        order = np.arange(len(toxic))
         parts = [self.embeddings, self.filters, self.bias, self.output]
         squares = [np.full(p.shape, 1e-6, np.float32) for p in parts]
         self.learning = True
@@ -164,12 +167,13 @@ class ToxicityModel:
                     part -= 0.05 * grad / np.sqrt(square)
                 self.offset -= 0.5 * float(error.sum())
         self.learning = False
-        logits = self.logits(rows, first)
+
+    def calibrate(self, counts: np.ndarray) -> None:
+        """Set each language's threshold from rows of language, logit, label and number of texts."""
+        language, logits, toxic, n = counts.T
+        pooled = n * POOLED / max(n.sum(), 1)
         for k in range(len(COMMON_WORDS)):
-            own = held[language[held] == k]
-            if len(own) < 50 or len(np.unique(toxic[own])) < 2:
-                own = held  # too few to tell this language apart
-            self.thresholds[k] = _threshold(logits[own], toxic[own], weights[own])
+            self.thresholds[k] = _threshold(logits, toxic, pooled + n * (language == k))
 
 
 def _threshold(logits: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> float:
@@ -186,25 +190,44 @@ def _threshold(logits: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> fl
     return float(logits[at] - gaps[at] / 2)
 
 
+def _logit_counts(texts: DataFrame, model: ToxicityModel) -> np.ndarray:
+    """How many texts have which language, logit (rounded) and label: a few thousand rows, however many texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                rows, first, language = _word_rows(part["text"])
+                steps = np.round(np.clip(model.logits(rows, first), -30, 30) * BINS).astype(np.int64)
+                yield pa.record_batch({"language": language, "step": steps, "toxic": part["toxic"].cast(pa.int64())})
+
+    ship_package(texts.sparkSession)
+    rows = texts.select("text", "toxic").mapInArrow(run, "language bigint, step bigint, toxic bigint")
+    counts = rows.groupBy("language", "step", "toxic").count().collect()
+    return np.array([(r.language, r.step / BINS, r.toxic, r["count"]) for r in counts], float).reshape(-1, 4)
+
+
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
-    """Fit the network on whole labelled texts: up to ``sample`` toxic and as many other ones.
+    """Fit the network on whole labelled texts, up to ``sample`` of each class, then set the thresholds.
 
     ``labels`` has ``doc_id`` and ``toxic``; a document labelled more than
-    once is toxic if one label says so.  The sample is drawn by a hash of the
-    id.  With labels of one class only, every score is that class.
+    once is toxic if one label says so.  A hash of the id sets a fifth of the
+    labels aside for the thresholds and draws the sample from the others.
+    With labels of one class only to learn from, every score is that class.
     """
     one = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sizes = {row[0]: row[1] for row in one.groupBy("toxic").count().collect()}
+    aside = F.pmod(F.xxhash64(F.lit("aside"), "doc_id"), F.lit(5)) == 0
+    learnt = one.where(~aside)
+    classes = [row[0] for row in learnt.select("toxic").distinct().collect()]
     model = ToxicityModel.untrained()
-    if len(sizes) < 2:
-        model.output[:], model.offset = 0, 30.0 if 1 in sizes else -30.0
+    if len(classes) < 2:
+        model.output[:], model.offset = 0, 30.0 if 1 in classes else -30.0
         return model
-    drawn = [one.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for k in sizes]
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").select("text", "toxic")
-    table = texts.toArrow()
-    toxic = table["toxic"].to_numpy().astype(np.float32)
-    weights = np.array([sizes[k] / min(sizes[k], sample) for k in (0, 1)])[toxic.astype(int)]
-    model.fit(table["text"].combine_chunks(), toxic, weights)
+    drawn = [learnt.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for k in classes]
+    texts = docs.select("doc_id", "text")
+    table = texts.join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").select("text", "toxic").toArrow()
+    model.fit(table["text"].combine_chunks(), table["toxic"].to_numpy().astype(np.float32))
+    model.calibrate(_logit_counts(texts.join(one.where(aside), "doc_id"), model))
     return model
 
 
