@@ -5,7 +5,7 @@ first letters, so unseen endings of a known stem still count.  Filters of
 one, two and three words run over the text, each keeps its maximum, and a
 logistic layer turns the maxima into a score.  A threshold per language,
 recognised from common words in the text, is then moved to 0.5.  The network
-learns from a bounded sample; the thresholds rest on all labels of a fifth of
+learns from a bounded sample; the thresholds rest on all labels of a tenth of
 the documents, which it never sees while learning.
 """
 
@@ -27,8 +27,9 @@ BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 14, 12, 16, (1, 2, 3)
 STEM_BYTES = 4
 SAMPLE = 3_000  # labelled texts of each class that the network learns from, at most
 STEP_WORDS = 40_000
-BINS = 64  # logits are counted in steps of one part in so many
+BINS = 16  # logits are counted in steps of one part in so many
 POOLED = 50  # texts that the counts of all languages together stand for beside each language's own
+UNSURE = 0.5  # how far a text's logit may be off when thresholds are set
 
 # Frequent function words by language.
 COMMON_WORDS = {
@@ -177,17 +178,13 @@ class ToxicityModel:
 
 
 def _threshold(logits: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> float:
-    """The middle of the widest gap between neighbouring logits at which the weighted F1 is best."""
-    order = np.argsort(-logits)
-    logits, toxic, weights = logits[order], toxic[order], weights[order]
-    if not len(logits) or not toxic.any():
+    """The logit at which F1 is best if every text's own logit is a little unsure, so that no single text decides."""
+    if not (weights * toxic).any():
         return 0.0
-    hits = np.cumsum(toxic * weights)
-    f1 = 2 * hits / (np.cumsum(weights) + hits[-1])
-    gaps = logits - np.r_[logits[1:], logits[-1] - 1]
-    best = np.flatnonzero(f1 >= f1.max() - 1e-9)
-    at = best[gaps[best].argmax()]
-    return float(logits[at] - gaps[at] / 2)
+    cuts = np.arange(-30, 30, 1 / 8)
+    above = 1 / (1 + np.exp(np.clip((cuts[:, None] - logits) / UNSURE, -50, 50)))
+    f1 = 2 * above @ (weights * toxic) / (above @ weights + weights @ toxic)
+    return float(np.median(cuts[f1 >= f1.max() - 1e-3]))
 
 
 def _logit_counts(texts: DataFrame, model: ToxicityModel) -> np.ndarray:
@@ -211,12 +208,12 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
     """Fit the network on whole labelled texts, up to ``sample`` of each class, then set the thresholds.
 
     ``labels`` has ``doc_id`` and ``toxic``; a document labelled more than
-    once is toxic if one label says so.  A hash of the id sets a fifth of the
+    once is toxic if one label says so.  A hash of the id sets a tenth of the
     labels aside for the thresholds and draws the sample from the others.
     With labels of one class only to learn from, every score is that class.
     """
     one = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    aside = F.pmod(F.xxhash64(F.lit("aside"), "doc_id"), F.lit(5)) == 0
+    aside = F.pmod(F.xxhash64(F.lit("aside"), "doc_id"), F.lit(10)) == 0
     learnt = one.where(~aside)
     classes = [row[0] for row in learnt.select("toxic").distinct().collect()]
     model = ToxicityModel.untrained()
