@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -99,6 +101,24 @@ def test_distances_in_memory_bounded_chunks_are_unchanged(monkeypatch):
     assert np.array_equal(dtw.dtw_distances(xs, y), whole)
 
 
+def test_paths_cross_kept_diagonals_and_batches_unchanged(monkeypatch):
+    rng = np.random.default_rng(5)
+    xs, ys = ([rng.integers(0, 4, int(k)).astype(float) for k in rng.integers(1, 150, 30)] for _ in range(2))
+    monkeypatch.setattr(dtw, "DISTANCE_BYTES", 40 * 150 * 7)  # about seven pairs per batch
+    found = sorted(zip(*(a.tolist() for a in dtw.aligned_points(xs, ys))))
+    assert found == sorted((b, i, ys[b][j]) for b in range(30) for i, j in dtw.warping_path(xs[b], ys[b]))
+
+
+def test_distances_of_many_series_need_a_few_megabytes():
+    """Batches that leave the processor's cache made every distance slower the more series a task had."""
+    xs = [np.linspace(0, i, 100) for i in range(8_000)]
+    tracemalloc.start()
+    dtw.dtw_distances(xs, np.linspace(0, 5, 10))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 << 20
+
+
 def test_alignment_batches_shrink_with_the_history():
     assert cluster.align_batch(800) == cluster.ALIGN_BATCH
     assert cluster.align_batch(20_000) == 1

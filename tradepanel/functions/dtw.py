@@ -7,26 +7,61 @@ Recurrence, for x of length n and y of length m (1-based)::
     dtw(x, y) = sqrt(D[n, m])
 
 Cells on one anti-diagonal (i + j constant) depend only on the two previous
-anti-diagonals, so each diagonal is one vectorised NumPy step; a batch of
-series against the same ``y`` is processed together along a second axis.
+anti-diagonals, so each diagonal is one vectorised NumPy step for a batch of
+pairs.  Points are stored next to each other across the batch, so a diagonal
+is one unbroken stretch of memory, and batches are small enough for the
+processor's cache.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-DISTANCE_BYTES = 256 << 20  # working memory of one batch of distances
+DISTANCE_BYTES = 2 << 20  # working memory of one batch of distances, about a processor core's cache
 
 
 def _padded(series: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Series as rows of one zero-padded matrix, with their lengths."""
+    """Series as columns of one zero-padded matrix, with their lengths."""
     lengths = np.array([len(x) for x in series], dtype=np.int64)
-    batch = np.zeros((len(series), int(lengths.max()) if len(series) else 0))
+    batch = np.zeros((int(lengths.max()) if len(series) else 0, len(series)))
     for b, x in enumerate(series):
-        batch[b, : len(x)] = x
+        batch[: len(x), b] = x
     return batch, lengths
 
 
+def _batch_rows(longest: int) -> int:
+    """Pairs that one batch of distances can hold within DISTANCE_BYTES."""
+    return max(1, DISTANCE_BYTES // (40 * (longest + 1)))  # five buffers of doubles
+
+
+def _fill_diagonal(k: int, x, y_rev, prev2, prev1, cur, best) -> None:
+    """Write the costs of diagonal ``k`` of every pair's matrix into ``cur``.
+
+    All arrays have one column per pair.  ``y_rev`` is upside down, so the y
+    values of a diagonal, in increasing i, are one slice of it.  A diagonal
+    reads its two predecessors only inside their own cells and one cell on
+    either side, so only those two edge cells are reset.
+    """
+    n, m = len(x), len(y_rev)
+    lo, hi = max(1, k - m), min(n, k - 1)
+    cur[lo - 1] = np.inf
+    cur[hi + 1 : hi + 2] = np.inf
+    w = best[: hi - lo + 1]
+    np.minimum(prev1[lo - 1 : hi], prev1[lo : hi + 1], out=w)
+    np.minimum(w, prev2[lo - 1 : hi], out=w)
+    cell = cur[lo : hi + 1]
+    np.subtract(x[lo - 1 : hi], y_rev[m - k + lo : m - k + hi + 1], out=cell)
+    np.multiply(cell, cell, out=cell)
+    cell += w
+
+
+def _first_diagonals(n: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Diagonal 0, which holds D[0, 0], diagonal 1, which is all boundary, and room for the next."""
+    prev2, prev1, cur = (np.full((n + 1, size), np.inf) for _ in range(3))
+    prev2[0] = 0.0
+    return prev2, prev1, cur
+
+
 def dtw_distances(xs: list[np.ndarray], y: np.ndarray) -> np.ndarray:
     """DTW distance of every series in ``xs`` to ``y`` (no warping band); infinity for empty series."""
     return np.sqrt(dtw_costs(xs, y))
@@ -41,11 +76,9 @@ def dtw_costs(xs: list[np.ndarray], y: np.ndarray, limits: np.ndarray | None = N
     Series may differ in length; shorter ones are padded, which cannot change
     their result because a cell depends only on cells with smaller indexes.
 
-    Three diagonal buffers are reused in turn.  A diagonal reads its two
-    predecessors only inside their own cells and one cell on either side, so
-    only those two edge cells are reset; every step works on slices.  Every
-    path crosses one of two neighbouring diagonals and costs never fall
-    along it, so a series stops once both lie above its limit.
+    Three diagonal buffers are reused in turn.  Every path crosses one of two
+    neighbouring diagonals and costs never fall along it, so a series stops
+    once both lie above its limit.
     """
     y = np.asarray(y, dtype=np.float64)
     m = len(y)
@@ -53,45 +86,37 @@ def dtw_costs(xs: list[np.ndarray], y: np.ndarray, limits: np.ndarray | None = N
     if m == 0 or not xs:
         return out
     limits = np.full(len(xs), np.inf) if limits is None else limits
-    rows = max(1, DISTANCE_BYTES // (40 * (max(len(x) for x in xs) + 1)))  # five row-sized buffers of doubles
+    rows = _batch_rows(max(len(x) for x in xs))
     if len(xs) > rows:
         return np.concatenate([dtw_costs(xs[at : at + rows], y, limits[at : at + rows]) for at in range(0, len(xs), rows)])
     batch, lengths = _padded(xs)
-    n = batch.shape[1]
+    n = len(batch)
     if n == 0:
         return out
-    inf = np.inf
-    y_rev = y[::-1].copy()  # the y values of a diagonal, in increasing i, are one slice of y reversed
-    prev2, prev1, cur = (np.full((len(xs), n + 1), inf) for _ in range(3))
-    prev2[:, 0] = 0.0  # diagonal 0 holds D[0, 0]; diagonal 1 is all boundary
-    best = np.empty((len(xs), n))
+    y_rev = np.repeat(y[::-1, None], len(xs), axis=1)
+    prev2, prev1, cur = _first_diagonals(n, len(xs))
+    best = np.empty((n, len(xs)))
     finish = np.where(lengths > 0, lengths + m, 0)  # diagonal holding D[n_b, m]
+    ends = set(finish.tolist())
     series = np.arange(len(xs))
     bounded = np.isfinite(limits).any()
     for k in range(2, n + m + 1):
-        lo, hi = max(1, k - m), min(n, k - 1)
-        cur[:, lo - 1] = inf
-        if hi < n:
-            cur[:, hi + 1] = inf
-        w = best[:, : hi - lo + 1]
-        np.minimum(prev1[:, lo - 1 : hi], prev1[:, lo : hi + 1], out=w)
-        np.minimum(w, prev2[:, lo - 1 : hi], out=w)
-        cell = cur[:, lo : hi + 1]
-        np.subtract(batch[:, lo - 1 : hi], y_rev[m - k + lo : m - k + hi + 1], out=cell)
-        np.multiply(cell, cell, out=cell)
-        cell += w
-        done = np.nonzero(finish == k)[0]
-        if len(done):
-            out[series[done]] = cur[done, lengths[done]]
+        _fill_diagonal(k, batch, y_rev, prev2, prev1, cur, best)
+        if k in ends:
+            done = np.nonzero(finish == k)[0]
+            out[series[done]] = cur[lengths[done], done]
         prev2, prev1, cur = prev1, cur, prev2
         if bounded and k % LOOK_EVERY == 0:
-            before = prev2[:, max(1, k - 1 - m) : min(n, k - 2) + 1].min(1, initial=inf)
-            going = (np.minimum(before, cell.min(1)) <= limits) & (finish > k)
+            before = prev2[max(1, k - 1 - m) : min(n, k - 2) + 1].min(0, initial=np.inf)
+            latest = prev1[max(1, k - m) : min(n, k - 1) + 1].min(0)
+            going = (np.minimum(before, latest) <= limits) & (finish > k)
             if not going.any():
                 break
             if going.mean() < 0.75:  # worth moving the others together
-                batch, lengths, finish, series, limits = (a[going] for a in (batch, lengths, finish, series, limits))
-                prev2, prev1, cur, best = (a[going] for a in (prev2, prev1, cur, best))
+                lengths, finish, series, limits = (a[going] for a in (lengths, finish, series, limits))
+                batch, y_rev, prev2, prev1, cur, best = (
+                    np.ascontiguousarray(a[:, going]) for a in (batch, y_rev, prev2, prev1, cur, best)
+                )
     return out
 
 
@@ -208,6 +233,9 @@ def batch_barycenter_sums(centroid: np.ndarray, members: list[np.ndarray]) -> tu
     return np.bincount(point, weights=value, minlength=n), np.bincount(point, minlength=n).astype(np.float64)
 
 
+KEEP_EVERY = 32  # diagonals from one kept pair of them to the next
+
+
 def aligned_points(xs: list[np.ndarray], ys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every cell of the optimal warping path of each pair (xs[b], ys[b]).
 
@@ -215,60 +243,88 @@ def aligned_points(xs: list[np.ndarray], ys: list[np.ndarray]) -> tuple[np.ndarr
     the value ys[b][j] aligned to it, one entry per path cell (the cells of
     ``warping_path``).  Pairs with an empty side have no cells.
 
-    The forward pass runs along anti-diagonals for all pairs at once and
-    keeps only the step each cell came from (one byte: 0 diagonal, 1 in x, 2
-    in y, with the tie order of ``warping_path``); the paths are then traced
-    back for all pairs together.  Each pair may have its own x, so members of
-    different clusters share one batch.
+    The forward pass runs along anti-diagonals and keeps two neighbouring
+    ones in every KEEP_EVERY.  The paths are then traced back from one kept
+    two to the next: a path moves at most one i per diagonal, so only a few
+    cells before its present one are computed again.  Each pair may have its
+    own x, so members of different clusters share one batch.
     """
-    kept = [b for b in range(len(xs)) if len(xs[b]) and len(ys[b])]
-    if not kept:
-        nothing = np.zeros(0, dtype=np.int64)
-        return nothing, nothing, np.zeros(0)
-    x, x_len = _padded([np.asarray(xs[b], dtype=np.float64) for b in kept])
-    y, y_len = _padded([np.asarray(ys[b], dtype=np.float64) for b in kept])
-    size, n = x.shape
-    m = y.shape[1]
-    inf = np.inf
-    y_rev = y[:, ::-1].copy()  # y values of a diagonal, in increasing i, are one slice of each reversed row
-    prev2, prev1, cur = (np.full((size, n + 1), inf) for _ in range(3))
-    prev2[:, 0] = 0.0
-    steps = np.zeros((n + m + 1, size, n + 1), dtype=np.int8)
-    best = np.empty((size, n))
-    flag = np.empty((size, n), dtype=bool)
+    kept = np.array([b for b in range(len(xs)) if len(xs[b]) and len(ys[b])], dtype=np.int64)
+    found = [(kept[:0], kept[:0], np.zeros(0))]
+    n = max((len(xs[b]) for b in kept), default=0)
+    m = max((len(ys[b]) for b in kept), default=0)
+    rows = min(_batch_rows(n), max(1, len(kept)))
+    room = np.empty(((n + m) // KEEP_EVERY + 1) * 2 * (n + 1) * rows)  # used again by every batch
+    for at in range(0, len(kept), rows):
+        part = kept[at : at + rows]
+        x, x_len = _padded([np.asarray(xs[b], dtype=np.float64) for b in part])
+        y, y_len = _padded([np.asarray(ys[b], dtype=np.float64) for b in part])
+        for owner, point, value in _traced_back(x, x_len, y, y_len, _kept_diagonals(x, y, room)):
+            found.append((part[owner], point, value))
+    owner, point, value = (np.concatenate(column) for column in zip(*found))
+    return owner, point, value
+
+
+def _kept_diagonals(x: np.ndarray, y: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """Costs on diagonals s - 1 and s of every pair, for s = 1, 1 + KEEP_EVERY, ..."""
+    (n, size), m = x.shape, len(y)
+    shape = ((n + m - 2) // KEEP_EVERY + 1, 2, n + 1, size)
+    diagonals = room[: np.prod(shape)].reshape(shape)
+    y_rev = y[::-1].copy()
+    prev2, prev1, cur = _first_diagonals(n, size)
+    best = np.empty((n, size))
     for k in range(2, n + m + 1):
-        lo, hi = max(1, k - m), min(n, k - 1)
-        cur[:, lo - 1] = inf
-        if hi < n:
-            cur[:, hi + 1] = inf
-        diag, up, left = prev2[:, lo - 1 : hi], prev1[:, lo - 1 : hi], prev1[:, lo : hi + 1]
-        w = hi - lo + 1
-        side, low = best[:, :w], flag[:, :w]
-        np.minimum(up, left, out=side)
-        step = steps[k, :, lo : hi + 1]
-        np.greater(up, left, out=low)  # 1 + this: the step when the diagonal is not taken
-        np.add(low, 1, out=step, casting="unsafe")
-        np.greater(diag, side, out=low)  # the diagonal is taken unless another step is strictly lower
-        step *= low
-        cell = cur[:, lo : hi + 1]
-        np.subtract(x[:, lo - 1 : hi], y_rev[:, m - k + lo : m - k + hi + 1], out=cell)
-        np.multiply(cell, cell, out=cell)
-        np.minimum(side, diag, out=side)
-        cell += side
+        if (k - 2) % KEEP_EVERY == 0:
+            diagonals[(k - 2) // KEEP_EVERY] = prev2, prev1
+        _fill_diagonal(k, x, y_rev, prev2, prev1, cur, best)
         prev2, prev1, cur = prev1, cur, prev2
-    rows = np.arange(size)
-    i = x_len.copy()
-    j = y_len.copy()
-    owners, points, values = [rows], [i - 1], [y[rows, j - 1]]
-    live = (i != 1) | (j != 1)
-    while live.any():
-        b, bi, bj = rows[live], i[live], j[live]
-        step = steps[bi + bj, b, bi]
-        bi = bi - (step != 2)
-        bj = bj - (step != 1)
-        i[live], j[live] = bi, bj
-        owners.append(b)
-        points.append(bi - 1)
-        values.append(y[b, bj - 1])
-        live = (i != 1) | (j != 1)
-    return np.asarray(kept)[np.concatenate(owners)], np.concatenate(points), np.concatenate(values)
+    return diagonals
+
+
+def _traced_back(x, x_len, y, y_len, diagonals):
+    """The path cells of all pairs (pair, index into x, y value), from the last kept diagonals to the first.
+
+    A stretch holds the costs of KEEP_EVERY diagonals after two kept ones,
+    for the window of i that a path can reach from its present cell, which
+    is the window's last.  Every cell has the distance in memory to the cell
+    before it on the path; in the two kept diagonals this is 0, so paths wait there.
+    """
+    size, depth = x.shape[1], KEEP_EVERY
+    width = depth + 2
+    margin = np.full((width, size), np.inf)  # points before the first: no path comes from there
+    after = np.zeros((2 * width, size))
+    x, y_back = np.concatenate([margin, x]), np.concatenate([margin, y, after])
+    pairs = np.arange(size)
+    window = np.arange(width)[:, None]
+    i, k = x_len.copy(), x_len + y_len  # present cell of each path: its i and its diagonal
+    costs = np.full((depth + 2, width, size), np.inf)
+    back = np.zeros(costs.shape, dtype=np.int64)
+    row, column = width * size, size
+    path = np.empty((depth, size), dtype=np.int64)
+    for q in range(len(diagonals) - 1, -1, -1):
+        s = 1 + q * depth
+        active = k > s
+        first = i - width + 1  # the window's first i
+        at = first + window
+        costs[:2] = np.take_along_axis(diagonals[q], np.maximum(at, 0)[None], axis=1)
+        mine = np.take_along_axis(x, at - 1 + width, axis=0)
+        last = s + depth - first  # j of the window's first i on the last diagonal
+        other = np.take_along_axis(y_back, np.clip(last - 1 + width - np.arange(depth + width - 1)[:, None], 0, len(y_back) - 1), axis=0)
+        for t in range(2, depth + 2):
+            cell = costs[t, 1:]
+            np.subtract(mine[1:], other[depth + 2 - t : depth + 1 - t + width], out=cell)
+            np.multiply(cell, cell, out=cell)
+            cell += np.minimum(np.minimum(costs[t - 1, :-1], costs[t - 1, 1:]), costs[t - 2, :-1])
+        diag, up, left = costs[:-2, :-1], costs[1:-1, :-1], costs[1:-1, 1:]
+        back[2:, 1:] = np.where(diag <= np.minimum(up, left), 2 * row + column, np.where(up <= left, row + column, row))
+        place = np.where(active, (k - s + 1) * row + (width - 1) * column, 0) + pairs
+        for step in range(depth):
+            path[step] = place
+            place = place - back.take(place)
+        step, owner = np.nonzero(path >= 2 * row)
+        cells = path[step, owner]
+        point = first[owner] + cells % row // column
+        diagonal = cells // row + s - 1
+        yield owner, point - 1, y[diagonal - point - 1, owner]
+        i = np.where(active, first + place % row // column, i)
+        k = np.where(active, place // row + s - 1, k)

@@ -112,16 +112,16 @@ def dtw_distance_to_item(series: DataFrame, item_id: int) -> DataFrame:
     return spread(series).select("item_id", "values").mapInPandas(distances, "item_id bigint, dtw double")
 
 
-ALIGN_BATCH = 32  # most members aligned together
-ALIGN_BYTES = 256 << 20  # budget of a batch's step table, one byte per cell of every member's cost matrix
+ALIGN_BATCH = 128  # most members aligned together
+ALIGN_BYTES = 256 << 20  # budget of the costs kept for a batch, at most one byte per cell of a matrix of diagonals
 
 
 def align_batch(length: int) -> int:
     """Members aligned together to a centroid of ``length`` points, within ALIGN_BYTES.
 
-    A member's step table has about (2 x length) x length cells for members
-    as long as the centroid, so long histories align fewer members at once
-    (at least one).
+    A member's costs are kept for some of its 2 x length diagonals, in less
+    than one byte for every cell of all of them, so long histories align
+    fewer members at once (at least one).
     """
     return max(1, min(ALIGN_BATCH, ALIGN_BYTES // max(1, (2 * length + 1) * (length + 1))))
 
