@@ -48,9 +48,10 @@ def test_loader_shuffles_whole_rows_once_and_only_those_of_kept_items(spark, sto
 def test_grid_deals_out_the_panel_once(spark, store, capsys):
     panel = jobs._panel(spark, support.data_dir("sf0.001"))
     text = plan_text(panel, capsys)
-    dealt = re.findall(r"^Arguments: (\w+).*ENSURE_REQUIREMENTS", text, flags=re.MULTILINE)
-    # The others gather the set of observed times into one row.
-    assert dealt.count("hashpartitioning") == 1 and set(dealt) <= {"hashpartitioning", "SinglePartition"}
+    dealt = re.findall(r"^Arguments: (\w+).*(ENSURE_REQUIREMENTS|REPARTITION_BY_\w+)", text, flags=re.MULTILINE)
+    # Once by item, over a number of tasks set from the rows; the others gather the set of observed times into one row.
+    by_item = ("hashpartitioning", "REPARTITION_BY_NUM")
+    assert dealt.count(by_item) == 1 and set(dealt) <= {by_item, ("SinglePartition", "ENSURE_REQUIREMENTS")}
     assert not any(node in text for node in CARTESIAN_NODES)
 
 
@@ -104,3 +105,11 @@ def test_serving_panel_filters_the_finished_panel(spark):
     assert names == sorted(names) and served.series_by_name(names[:1]).count() > 0
     with pytest.raises(ValueError):
         PricePanel(spark, support.data_dir("sf0.001"), n_hours=1)
+
+
+def test_tasks_per_item_grow_with_the_rows_not_the_bytes(spark, monkeypatch):
+    monkeypatch.setattr(clean, "ROWS_PER_TASK", 10)
+    apart = clean.whole_items_apart(spark.range(400).selectExpr("id % 40 as item_id", "id"))
+    places = apart.selectExpr("item_id", "spark_partition_id() as task").distinct().collect()
+    assert apart.rdd.getNumPartitions() == 40  # 400 rows, 10 to a task
+    assert len(places) == 40  # every item whole in one task

@@ -28,7 +28,7 @@ COVERAGE_SHARE = 0.95  # share of observed hours an item must be quoted in
 OUTLIER_Z = 3.0  # z-score of an upward price change that drops the row
 ANOMALY_Z = 5.0  # z-score of an upward price change that flags the row
 RESAMPLE_HOURS = 6  # width of the analysis buckets
-
+ROWS_PER_TASK = 500_000  # hourly rows whose items one task fills and resamples
 
 
 def by_item():
@@ -201,6 +201,17 @@ def remove_outliers(panel: DataFrame, z: float = OUTLIER_Z) -> DataFrame:
     return scored.where(~F.coalesce(F.col("zscore") > F.lit(float(z)), F.lit(False))).select(*panel.columns)
 
 
+def whole_items_apart(panel: DataFrame) -> DataFrame:
+    """Deal a panel out by item, with about ROWS_PER_TASK rows to a task; counts them, so best given a checkpoint.
+
+    The number of tasks comes from the number of rows: narrow rows compress
+    so well that partitions merged by their size in bytes would hold many
+    times more than one task should sort.  Later steps per item stay on it.
+    """
+    tasks = -(-panel.count() // ROWS_PER_TASK)
+    return panel.repartition(max(tasks, panel.sparkSession.sparkContext.defaultParallelism), "item_id")
+
+
 def dense_grid(panel: DataFrame) -> DataFrame:
     """Every item of the panel at every time the panel observes.
 
@@ -215,7 +226,7 @@ def dense_grid(panel: DataFrame) -> DataFrame:
     observed = panel.agg(F.sort_array(F.collect_set("datetime")).alias("times"))
     times = observed.scalar()
     numbered = observed.select(F.posexplode("times").alias("_k", "datetime"))
-    placed = panel.join(F.broadcast(numbered), "datetime").select(
+    placed = whole_items_apart(panel).join(F.broadcast(numbered), "datetime").select(
         "*",
         F.coalesce(F.lead("_k").over(by_item_in_time()), F.size(times)).alias("_next"),
         F.lag("_k").over(by_item_in_time()).isNull().alias("_first"),
