@@ -45,6 +45,16 @@ def test_loader_shuffles_whole_rows_once_and_only_those_of_kept_items(spark, sto
     assert few.count() == items.count() < store.prices().select("item_id").distinct().count()
 
 
+def test_stored_rows_are_dealt_out_by_their_number(spark, store, capsys, monkeypatch):
+    monkeypatch.setattr(clean, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(clean, "materialize", lambda df: df)  # shows the plan behind the items to keep
+    quotes = "id % 40 as item_id, 9L avgHighPrice, 9L highPriceVolume, 7L avgLowPrice, 7L lowPriceVolume"
+    prices = spark.range(400).selectExpr(*quotes.split(", "), "timestamp_seconds(3600 * (id div 40)) as datetime")
+    for df in (clean.kept_items(prices), clean.load_price_data(prices, store.catalogue())):
+        tasks = re.findall(r"hashpartitioning\(item_id#\d+L, (\d+)\), REPARTITION_BY_NUM", plan_text(df, capsys))
+        assert set(tasks) == {"40"}  # 400 rows, 10 to a task
+
+
 def test_grid_deals_out_the_panel_once(spark, store, capsys):
     panel = jobs._panel(spark, support.data_dir("sf0.001"))
     text = plan_text(panel, capsys)
@@ -109,7 +119,7 @@ def test_serving_panel_filters_the_finished_panel(spark):
 
 def test_tasks_per_item_grow_with_the_rows_not_the_bytes(spark, monkeypatch):
     monkeypatch.setattr(clean, "ROWS_PER_TASK", 10)
-    apart = clean.whole_items_apart(spark.range(400).selectExpr("id % 40 as item_id", "id"))
+    apart = clean.whole_items_apart(spark.range(400).selectExpr("id % 40 as item_id", "id"), 400)
     places = apart.selectExpr("item_id", "spark_partition_id() as task").distinct().collect()
     assert apart.rdd.getNumPartitions() == 40  # 400 rows, 10 to a task
     assert len(places) == 40  # every item whole in one task

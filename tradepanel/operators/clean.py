@@ -6,9 +6,9 @@ statistics are window aggregates over ``item_id`` so that, after the first
 shuffle on the item key, the later windows and the per-item aggregation reuse
 the same partitioning instead of joining statistics back.  An item's rows are
 bounded by the number of hours in the history, so an item partition stays
-small whatever the number of items; repeated copies of a hot item are removed
-by the distinct step, which shuffles on (item, hour) after a map-side
-de-duplication, before anything is keyed on the item alone.
+small whatever the number of items.  The panel loader deals stored rows out by
+item at once, with tasks set from the number of rows: the copies of a quote
+meet in one task, which keeps one of them as they come in.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ COVERAGE_SHARE = 0.95  # share of observed hours an item must be quoted in
 OUTLIER_Z = 3.0  # z-score of an upward price change that drops the row
 ANOMALY_Z = 5.0  # z-score of an upward price change that flags the row
 RESAMPLE_HOURS = 6  # width of the analysis buckets
-ROWS_PER_TASK = 500_000  # hourly rows whose items one task fills and resamples
+ROWS_PER_TASK = 500_000  # rows whose items one task cleans, fills and resamples
 
 
 def by_item():
@@ -118,14 +118,14 @@ def price_measures(quotes: DataFrame) -> DataFrame:
 def kept_items(prices: DataFrame, threshold: float = LIQUIDITY_THRESHOLD, share: float = COVERAGE_SHARE) -> DataFrame:
     """Ids of the items that both filters keep, found without moving whole rows.
 
-    Copies are merged on item, hour and traded value alone.  Every item then
-    has its turnover, its number of hours, and a bitmap of these hours; the
-    bitmaps of the liquid items together count the hours that coverage is
-    measured against.
+    Items are dealt out once, with hour and traded value alone, and copies
+    merged there.  Every item then has its turnover, its number of hours, and
+    a bitmap of these hours; the bitmaps of the liquid items together count
+    the hours that coverage is measured against.
     """
     hour = F.floor(M.epoch_seconds() / M.SECONDS_PER_HOUR)
     traded = prices.select("item_id", "datetime", M.high_side_value().alias("_value"))
-    once = traded.groupBy("item_id", "datetime").agg(F.max("_value").alias("_value"))
+    once = whole_items_apart(traded, prices.count()).groupBy("item_id", "datetime").agg(F.max("_value").alias("_value"))
     parts = once.groupBy("item_id", F.bitmap_bucket_number(hour).alias("_bucket")).agg(
         F.sum("_value").alias("_total"),
         F.count("_value").alias("_n_values"),
@@ -153,11 +153,13 @@ def load_price_data(
 
     The items to keep are found first, from narrow rows; rows of most other
     items are then dropped before any shuffle, and whole rows are shuffled
-    once, to remove copies.  No item or time filter may act before this: both
-    thresholds depend on every stored row.
+    once, by item: copies are removed there, and later steps per item stay
+    there.  No item or time filter may act before this: both thresholds
+    depend on every stored row.
     """
     items = kept_items(prices, threshold, share)
-    quotes = distinct_quotes(possibly_in(prices, items, "item_id")).join(items, "item_id", "left_semi")
+    stored = whole_items_apart(possibly_in(prices, items, "item_id"), prices.count())
+    quotes = distinct_quotes(stored).join(items, "item_id", "left_semi")
     return price_measures(attach_names(quotes, catalogue)).select(*PANEL_COLUMNS)
 
 
@@ -201,15 +203,15 @@ def remove_outliers(panel: DataFrame, z: float = OUTLIER_Z) -> DataFrame:
     return scored.where(~F.coalesce(F.col("zscore") > F.lit(float(z)), F.lit(False))).select(*panel.columns)
 
 
-def whole_items_apart(panel: DataFrame) -> DataFrame:
-    """Deal a panel out by item, with about ROWS_PER_TASK rows to a task; counts them, so best given a checkpoint.
+def whole_items_apart(rows: DataFrame, count: int) -> DataFrame:
+    """Deal ``count`` rows, or fewer, out by item, with about ROWS_PER_TASK to a task.
 
     The number of tasks comes from the number of rows: narrow rows compress
     so well that partitions merged by their size in bytes would hold many
     times more than one task should sort.  Later steps per item stay on it.
     """
-    tasks = -(-panel.count() // ROWS_PER_TASK)
-    return panel.repartition(max(tasks, panel.sparkSession.sparkContext.defaultParallelism), "item_id")
+    tasks = -(-count // ROWS_PER_TASK)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), "item_id")
 
 
 def dense_grid(panel: DataFrame) -> DataFrame:
@@ -226,7 +228,7 @@ def dense_grid(panel: DataFrame) -> DataFrame:
     observed = panel.agg(F.sort_array(F.collect_set("datetime")).alias("times"))
     times = observed.scalar()
     numbered = observed.select(F.posexplode("times").alias("_k", "datetime"))
-    placed = whole_items_apart(panel).join(F.broadcast(numbered), "datetime").select(
+    placed = whole_items_apart(panel, panel.count()).join(F.broadcast(numbered), "datetime").select(
         "*",
         F.coalesce(F.lead("_k").over(by_item_in_time()), F.size(times)).alias("_next"),
         F.lag("_k").over(by_item_in_time()).isNull().alias("_first"),
