@@ -45,6 +45,12 @@ def test_loader_shuffles_whole_rows_once_and_only_those_of_kept_items(spark, sto
     assert few.count() == items.count() < store.prices().select("item_id").distinct().count()
 
 
+def test_cleaning_keeps_whole_rows_where_the_loader_dealt_them(spark, store, capsys):
+    text = plan_text(clean.remove_outliers(clean.load_price_data(store.prices(), store.catalogue())), capsys)
+    widths = re.findall(r"^\(\d+\) Exchange\nInput \[(\d+)\]", text, flags=re.MULTILINE)
+    assert len([width for width in widths if int(width) > 4]) == 1
+
+
 def test_stored_rows_are_dealt_out_by_their_number(spark, store, capsys, monkeypatch):
     monkeypatch.setattr(clean, "ROWS_PER_TASK", 10)
     monkeypatch.setattr(clean, "materialize", lambda df: df)  # shows the plan behind the items to keep
