@@ -71,6 +71,14 @@ def test_grid_deals_out_the_panel_once(spark, store, capsys):
     assert not any(node in text for node in CARTESIAN_NODES)
 
 
+@pytest.mark.parametrize("query", [jobs.item_key])
+def test_steps_after_the_grid_stay_in_its_tasks(spark, capsys, query):
+    """A further exchange by item would be merged by its size in bytes, and one task would hold ever more rows."""
+    text = plan_text(query(spark, support.data_dir("sf0.001")), capsys)
+    dealt = re.findall(r"^Arguments: hashpartitioning.*(ENSURE_REQUIREMENTS|REPARTITION_BY_\w+)", text, flags=re.MULTILINE)
+    assert set(dealt) == {"REPARTITION_BY_NUM"}
+
+
 def test_backtest_plan_has_no_python_and_no_cartesian_product(spark, store, capsys):
     panel = clean.preprocess(store.prices(), store.catalogue())
     pairs, mape = forecast.backtest(panel)
