@@ -71,7 +71,7 @@ def test_grid_deals_out_the_panel_once(spark, store, capsys):
     assert not any(node in text for node in CARTESIAN_NODES)
 
 
-@pytest.mark.parametrize("query", [jobs.item_key, jobs.sample_items, jobs.series_arrays])
+@pytest.mark.parametrize("query", [jobs.item_key, jobs.sample_items, jobs.series_arrays, jobs.standardize])
 def test_steps_after_the_grid_stay_in_its_tasks(spark, capsys, query):
     """A further exchange by item would be merged by its size in bytes, and one task would hold ever more rows."""
     text = plan_text(query(spark, support.data_dir("sf0.001")), capsys)
