@@ -119,6 +119,10 @@ def test_distances_of_many_series_need_a_few_megabytes():
     assert peak < 8 << 20
 
 
+def test_few_long_series_are_aligned_without_spare_columns():
+    assert [dtw._columns(pairs) for pairs in (1, 7, 9, 61, 64)] == [1, 8, 9, 64, 64]
+
+
 def test_alignment_batches_shrink_with_the_history():
     assert cluster.align_batch(800) == cluster.ALIGN_BATCH
     assert cluster.align_batch(20_000) == 1
@@ -220,6 +224,11 @@ def test_nearest_centroid_skips_distances_without_changing_labels():
     cluster, distance, finished = dtw.nearest(xs, centroids)
     assert np.array_equal(cluster, every.argmin(0)) and np.array_equal(distance, every.min(0))
     assert finished < 0.6 * len(xs) * len(centroids)
+    again, same_distance, fewer = dtw.nearest(xs, centroids, cluster.astype(float))
+    assert np.array_equal(again, cluster) and np.array_equal(same_distance, distance) and fewer < finished
+    wrong = np.where(np.arange(len(xs)) % 2, np.nan, (cluster + 1) % len(centroids))
+    again, same_distance, _ = dtw.nearest(xs, centroids, wrong)
+    assert np.array_equal(again, cluster) and np.array_equal(same_distance, distance)
 
 
 def test_cluster_sizes_and_series_of_the_sampled_members(spark):

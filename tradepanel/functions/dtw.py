@@ -15,15 +15,34 @@ processor's cache.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 DISTANCE_BYTES = 2 << 20  # working memory of one batch of distances, about a processor core's cache
+LINE = 8  # doubles in a cache line
+
+
+def _room(*shape: int) -> np.ndarray:
+    """Doubles starting on a cache line, so that slices of rows of whole cache lines are read faster."""
+    size = int(np.prod(shape))
+    room = np.empty(size + LINE)
+    start = -(room.ctypes.data // 8) % LINE
+    return room[start : start + size].reshape(shape)
+
+
+def _columns(pairs: int) -> int:
+    """Columns for so many pairs: whole cache lines, unless that takes over a quarter more memory."""
+    full = -(-pairs // LINE) * LINE
+    return full if 4 * full <= 5 * pairs else pairs
 
 
 def _padded(series: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Series as columns of one zero-padded matrix, with their lengths."""
-    lengths = np.array([len(x) for x in series], dtype=np.int64)
-    batch = np.zeros((int(lengths.max()) if len(series) else 0, len(series)))
+    """Series as columns of one zero-padded matrix, with their lengths; empty series may fill up its last columns."""
+    lengths = np.zeros(_columns(len(series)), dtype=np.int64)
+    lengths[: len(series)] = [len(x) for x in series]
+    batch = _room(int(lengths.max(initial=0)), len(lengths))
+    batch[:] = 0.0
     for b, x in enumerate(series):
         batch[: len(x), b] = x
     return batch, lengths
@@ -31,7 +50,8 @@ def _padded(series: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 def _batch_rows(longest: int) -> int:
     """Pairs that one batch of distances can hold within DISTANCE_BYTES."""
-    return max(1, DISTANCE_BYTES // (40 * (longest + 1)))  # five buffers of doubles
+    rows = DISTANCE_BYTES // (40 * (longest + 1))  # five buffers of doubles
+    return rows // LINE * LINE if rows > LINE else max(1, rows)
 
 
 def _fill_diagonal(k: int, x, y_rev, prev2, prev1, cur, best) -> None:
@@ -57,7 +77,9 @@ def _fill_diagonal(k: int, x, y_rev, prev2, prev1, cur, best) -> None:
 
 def _first_diagonals(n: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Diagonal 0, which holds D[0, 0], diagonal 1, which is all boundary, and room for the next."""
-    prev2, prev1, cur = (np.full((n + 1, size), np.inf) for _ in range(3))
+    prev2, prev1, cur = (_room(n + 1, size) for _ in range(3))
+    for diagonal in (prev2, prev1, cur):
+        diagonal[:] = np.inf
     prev2[0] = 0.0
     return prev2, prev1, cur
 
@@ -93,12 +115,14 @@ def dtw_costs(xs: list[np.ndarray], y: np.ndarray, limits: np.ndarray | None = N
     n = len(batch)
     if n == 0:
         return out
-    y_rev = np.repeat(y[::-1, None], len(xs), axis=1)
-    prev2, prev1, cur = _first_diagonals(n, len(xs))
-    best = np.empty((n, len(xs)))
+    width = len(lengths)
+    y_rev, best = _room(m, width), _room(n, width)
+    y_rev[:] = y[::-1, None]
+    prev2, prev1, cur = _first_diagonals(n, width)
+    limits = np.concatenate([limits, np.full(width - len(xs), -np.inf)])
     finish = np.where(lengths > 0, lengths + m, 0)  # diagonal holding D[n_b, m]
     ends = set(finish.tolist())
-    series = np.arange(len(xs))
+    series = np.arange(width)
     bounded = np.isfinite(limits).any()
     for k in range(2, n + m + 1):
         _fill_diagonal(k, batch, y_rev, prev2, prev1, cur, best)
@@ -112,11 +136,13 @@ def dtw_costs(xs: list[np.ndarray], y: np.ndarray, limits: np.ndarray | None = N
             going = (np.minimum(before, latest) <= limits) & (finish > k)
             if not going.any():
                 break
-            if going.mean() < 0.75:  # worth moving the others together
-                lengths, finish, series, limits = (a[going] for a in (lengths, finish, series, limits))
-                batch, y_rev, prev2, prev1, cur, best = (
-                    np.ascontiguousarray(a[:, going]) for a in (batch, y_rev, prev2, prev1, cur, best)
-                )
+            width = _columns(int(going.sum()))
+            if width < 0.75 * len(going):  # worth moving the others together
+                keep = np.argsort(~going, kind="stable")[:width]
+                finish = np.where(going, finish, 0)
+                lengths, finish, series, limits = (a[keep] for a in (lengths, finish, series, limits))
+                batch, y_rev, prev2, prev1 = (np.take(a, keep, 1, out=_room(len(a), width), mode="clip") for a in (batch, y_rev, prev2, prev1))
+                cur, best = _room(n + 1, width), _room(n, width)
     return out
 
 
@@ -133,17 +159,22 @@ def _range_bound(xs: list[np.ndarray], y: np.ndarray) -> np.ndarray:
     return np.array(bounds) * (1 - 1e-9)  # summed in another order than along a path
 
 
-def nearest(xs: list[np.ndarray], centroids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, int]:
+def nearest(
+    xs: list[np.ndarray], centroids: list[np.ndarray], likely: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, int]:
     """Nearest centroid of every series, its distance, and how many distances were computed to the end.
 
     Ties go to the lowest number.  A centroid is passed over where the range
     of its values alone puts it farther away than the best so far, and left
-    midway where the path does.
+    midway where the path does.  ``likely`` names a centroid for each series to
+    be measured first (any other number: none); it saves work and changes no result.
     """
     cluster, cost, finished = np.zeros(len(xs), np.int64), np.full(len(xs), np.inf), 0
     bounds = [_range_bound(xs, c) for c in centroids]
-    for c in sorted(range(len(centroids)), key=lambda c: bounds[c].sum()):
-        possible = np.flatnonzero(bounds[c] <= cost)
+    likely = np.full(len(xs), -1) if likely is None else likely
+    order = sorted(range(len(centroids)), key=lambda c: bounds[c].sum())
+    for c, first in [(c, True) for c in order] + [(c, False) for c in order]:
+        possible = np.flatnonzero((bounds[c] <= cost) & ((likely == c) == first))
         if not len(possible):
             continue
         found = dtw_costs([xs[i] for i in possible], centroids[c], cost[possible])
@@ -236,6 +267,12 @@ def batch_barycenter_sums(centroid: np.ndarray, members: list[np.ndarray]) -> tu
 KEEP_EVERY = 32  # diagonals from one kept pair of them to the next
 
 
+@lru_cache(maxsize=1)
+def _room_to_keep(size: int) -> np.ndarray:
+    """Room for kept diagonals, used again by every batch; what is never written takes no memory."""
+    return _room(size)
+
+
 def aligned_points(xs: list[np.ndarray], ys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every cell of the optimal warping path of each pair (xs[b], ys[b]).
 
@@ -254,7 +291,8 @@ def aligned_points(xs: list[np.ndarray], ys: list[np.ndarray]) -> tuple[np.ndarr
     n = max((len(xs[b]) for b in kept), default=0)
     m = max((len(ys[b]) for b in kept), default=0)
     rows = min(_batch_rows(n), max(1, len(kept)))
-    room = np.empty(((n + m) // KEEP_EVERY + 1) * 2 * (n + 1) * rows)  # used again by every batch
+    needed = ((n + m) // KEEP_EVERY + 1) * 2 * (n + 1) * _columns(rows)
+    room = _room_to_keep(1 << needed.bit_length())
     for at in range(0, len(kept), rows):
         part = kept[at : at + rows]
         x, x_len = _padded([np.asarray(xs[b], dtype=np.float64) for b in part])
@@ -270,9 +308,9 @@ def _kept_diagonals(x: np.ndarray, y: np.ndarray, room: np.ndarray) -> np.ndarra
     (n, size), m = x.shape, len(y)
     shape = ((n + m - 2) // KEEP_EVERY + 1, 2, n + 1, size)
     diagonals = room[: np.prod(shape)].reshape(shape)
-    y_rev = y[::-1].copy()
+    y_rev, best = _room(m, size), _room(n, size)
+    y_rev[:] = y[::-1]
     prev2, prev1, cur = _first_diagonals(n, size)
-    best = np.empty((n, size))
     for k in range(2, n + m + 1):
         if (k - 2) % KEEP_EVERY == 0:
             diagonals[(k - 2) // KEEP_EVERY] = prev2, prev1
@@ -286,8 +324,8 @@ def _traced_back(x, x_len, y, y_len, diagonals):
 
     A stretch holds the costs of KEEP_EVERY diagonals after two kept ones,
     for the window of i that a path can reach from its present cell, which
-    is the window's last.  Every cell has the distance in memory to the cell
-    before it on the path; in the two kept diagonals this is 0, so paths wait there.
+    is the window's last.  Every cell has the number of the move that leads to it
+    from the cell before it on the path; in the two kept diagonals there is none, so paths wait there.
     """
     size, depth = x.shape[1], KEEP_EVERY
     width = depth + 2
@@ -298,8 +336,10 @@ def _traced_back(x, x_len, y, y_len, diagonals):
     window = np.arange(width)[:, None]
     i, k = x_len.copy(), x_len + y_len  # present cell of each path: its i and its diagonal
     costs = np.full((depth + 2, width, size), np.inf)
-    back = np.zeros(costs.shape, dtype=np.int64)
     row, column = width * size, size
+    moves = np.full(costs.shape, 3, dtype=np.int8)
+    back = np.array([row, row + column, 2 * row + column, 0])  # by move, the distance in memory: in y, in x, in both, none
+    best = np.empty((width, size))
     path = np.empty((depth, size), dtype=np.int64)
     for q in range(len(diagonals) - 1, -1, -1):
         s = 1 + q * depth
@@ -308,19 +348,22 @@ def _traced_back(x, x_len, y, y_len, diagonals):
         at = first + window
         costs[:2] = np.take_along_axis(diagonals[q], np.maximum(at, 0)[None], axis=1)
         mine = np.take_along_axis(x, at - 1 + width, axis=0)
-        last = s + depth - first  # j of the window's first i on the last diagonal
-        other = np.take_along_axis(y_back, np.clip(last - 1 + width - np.arange(depth + width - 1)[:, None], 0, len(y_back) - 1), axis=0)
-        for t in range(2, depth + 2):
-            cell = costs[t, 1:]
-            np.subtract(mine[1:], other[depth + 2 - t : depth + 1 - t + width], out=cell)
+        j = s - 1 - first - window[:depth]  # met by the first i in reach and those behind it, on every diagonal
+        other = np.take_along_axis(y_back, np.clip(j - 1 + width, 0, len(y_back) - 1), axis=0)
+        for t in range(2, depth + 2):  # the window's first t points are out of reach from there on
+            cell, move, least = costs[t, t:], moves[t, t:], best[t:]
+            diag, up, left = costs[t - 2, t - 1 : -1], costs[t - 1, t - 1 : -1], costs[t - 1, t:]
+            np.minimum(up, left, out=least)
+            both = diag <= least
+            np.add((up <= left) | both, both, out=move, dtype=np.int8)
+            np.minimum(least, diag, out=least)
+            np.subtract(mine[t:], other[: width - t], out=cell)
             np.multiply(cell, cell, out=cell)
-            cell += np.minimum(np.minimum(costs[t - 1, :-1], costs[t - 1, 1:]), costs[t - 2, :-1])
-        diag, up, left = costs[:-2, :-1], costs[1:-1, :-1], costs[1:-1, 1:]
-        back[2:, 1:] = np.where(diag <= np.minimum(up, left), 2 * row + column, np.where(up <= left, row + column, row))
+            cell += least
         place = np.where(active, (k - s + 1) * row + (width - 1) * column, 0) + pairs
         for step in range(depth):
             path[step] = place
-            place = place - back.take(place)
+            place = place - back.take(moves.take(place))
         step, owner = np.nonzero(path >= 2 * row)
         cells = path[step, owner]
         point = first[owner] + cells % row // column

@@ -248,8 +248,8 @@ def _relabeler(centroids: list[np.ndarray]):
         for pdf in batches:
             if pdf.empty:
                 continue
-            best, distance, _ = dtw.nearest(_arrays(pdf["values"]), centroids)
             before = pd.to_numeric(pdf["cluster"], errors="coerce").to_numpy(dtype=np.float64)
+            best, distance, _ = dtw.nearest(_arrays(pdf["values"]), centroids, before)
             yield pd.DataFrame(
                 {
                     "item_id": pdf["item_id"].astype("int64"),
