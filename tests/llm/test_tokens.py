@@ -43,6 +43,24 @@ def test_remembered_words_give_the_ids_of_the_whole_text(name):
         assert np.frombuffer(encode(text), "<u4").tolist() == expected_ids(name, text)
 
 
+@needs_tokenizers
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_are_encoded_together_and_keep_their_ids(name):
+    """Made-up words; some letters come apart into a letter and a mark, which joins the stop behind it."""
+    encode, handed = TokenIds(os.path.join(FOLDER, name)), []
+
+    class Counting:
+        def encode_batch_fast(self, texts, tokenizer=encode.tokenizer, **options):
+            handed.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encode.tokenizer = Counting()
+    letters = np.random.default_rng(8).choice(list("abcdeéßñλж"), (300, 7))
+    text = " ".join(["".join(word) for word in letters] + ["aİ.", "\u0958.", "ab***", "x1"])
+    assert np.frombuffer(encode(text), "<u4").tolist() == expected_ids(name, text)
+    assert len(handed) < 20
+
+
 @needs_tokenizers
 def test_packed_sequences_have_no_gaps(docs, rows):
     pieces = packing.pack(packing.token_pieces(docs, os.path.join(FOLDER, "byte_bpe_50k.json"), capacity=64), capacity=64).collect()
